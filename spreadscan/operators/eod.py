@@ -16,13 +16,15 @@ VERSION_ORDER = ["loaded_at", "volume", "close"]
 
 
 def latest_version(bars: DataFrame, key=BAR_KEY, order=VERSION_ORDER) -> DataFrame:
-    """One row per key: the greatest ``order`` tuple (nulls lowest). A null key value is
+    """One row per key: the greatest ``order`` tuple (nulls lowest). A column written
+    ``-name`` counts ascending (the lowest wins; numeric columns). A null key value is
     a key of its own. Map-side partial aggregation collapses copies within a split."""
-    rest = [c for c in bars.columns if c not in key and c not in order]
-    pick = F.max(F.struct(*order, *rest)).alias("_v")
-    return bars.groupBy(*key).agg(pick).select(*key, *[F.col(f"_v.{c}").alias(c) for c in order + rest]).select(
-        *bars.columns
-    )
+    rank = [(-F.col(o[1:])).alias(f"_o{i}") if o.startswith("-") else F.col(o).alias(f"_o{i}")
+            for i, o in enumerate(order)]
+    rest = [c for c in bars.columns if c not in key]
+    pick = F.max(F.struct(*rank, *rest)).alias("_v")
+    out = bars.groupBy(*key).agg(pick).select(*key, *[F.col(f"_v.{c}").alias(c) for c in rest])
+    return out.select(*bars.columns)
 
 
 def in_period(bars: DataFrame, start: str, end: str) -> DataFrame:

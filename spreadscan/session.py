@@ -1,6 +1,5 @@
 """Spark session settings and shared work folders."""
 
-import os
 import tempfile
 import uuid
 
@@ -45,8 +44,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for one run of a job, under the shared checkpoint folder."""
-    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file://", "").replace("file:", ""), exist_ok=True)
-    return path
+    """A fresh, not yet existing path for one run of a job, under the shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -8,6 +8,7 @@ within a slot assigned at write time.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spreadscan.schemas import TOPIC_RECORD_SCHEMA
 
@@ -28,7 +29,11 @@ def read_topics(spark: SparkSession, store: str, topics=None, kafka: dict | None
 
 def stream_topics(spark: SparkSession, store: str, topics=None, kafka: dict | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same records as an unbounded stream."""
+    """The same records as an unbounded stream.
+
+    On the file transport each named topic is read from its own ``topic=<name>``
+    folder, so a subscriber lists only its topic's files.
+    """
     if kafka:
         r = spark.readStream.format("kafka").options(**kafka).option("startingOffsets", "earliest")
         r = r.option("subscribe", ",".join(topics)) if topics else r.option("subscribePattern", ".*")
@@ -37,11 +42,24 @@ def stream_topics(spark: SparkSession, store: str, topics=None, kafka: dict | No
             F.col("partition").alias("slot"), F.col("offset").alias("msg_offset"),
             F.col("timestamp").alias("msg_ts"),
         )
-    r = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = r.parquet(store)
-    return df.where(F.col("topic").isin(list(topics))) if topics else df
+    schema = T.StructType([f for f in TOPIC_RECORD_SCHEMA.fields if f.name != "topic"])
+
+    def one(path):
+        r = spark.readStream.schema(schema)
+        if max_files_per_trigger:
+            r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+        return r.parquet(path)
+
+    if not topics:
+        r = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
+        if max_files_per_trigger:
+            r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+        return r.parquet(store)
+    parts = [one(f"{store.rstrip('/')}/topic={t}").withColumn("topic", F.lit(t)) for t in topics]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(*TOPIC_RECORD_SCHEMA.fieldNames())
 
 
 def as_records(df: DataFrame, n_slots: int = 8, order_col: str | None = None) -> DataFrame:

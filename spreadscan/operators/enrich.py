@@ -17,21 +17,31 @@ from spreadscan.functions.columns import blank_to_null
 from spreadscan.schemas import BASE_TYPE, PRICE_TYPE, RATE_TYPE
 
 
+def _unambiguous(lookup: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """One row per key; a key whose rows still differ after removing identical ones keeps
+    null values, so nothing is converted with a guessed currency or rate."""
+    g = lookup.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), *[F.max(v).alias(v) for v in values])
+    return g.select(key, *[F.when(F.col("_n") == 1, F.col(v)).alias(v) for v in values])
+
+
 def currency_lookup(exchange_currencies: DataFrame) -> DataFrame:
-    """Trimmed MIC -> (country, currency); identical rows count once."""
-    return exchange_currencies.select(
+    """Trimmed MIC -> (country, currency); identical rows count once, conflicting MICs get
+    no currency."""
+    rows = exchange_currencies.select(
         blank_to_null("mic").alias("mic"),
         blank_to_null("country").alias("country"),
         blank_to_null("currency").alias("currency"),
     ).distinct()
+    return _unambiguous(rows, "mic", ["country", "currency"])
 
 
 def rate_lookup(fx_rates: DataFrame) -> DataFrame:
-    """Trimmed currency -> exact rate; identical rows count once."""
-    return fx_rates.select(
+    """Trimmed currency -> exact rate; identical rows count once, conflicting rates none."""
+    rows = fx_rates.select(
         blank_to_null("currency").alias("currency"),
         F.col("rate").cast(RATE_TYPE).alias("rate"),
     ).distinct()
+    return _unambiguous(rows, "currency", ["rate"])
 
 
 def conflicting_keys(lookup: DataFrame, key: str) -> DataFrame:

@@ -23,12 +23,16 @@ WITH rec AS (
 ), quotes AS (
   SELECT * FROM parsed
   WHERE ts IS NOT NULL AND symbol IS NOT NULL AND exchange IS NOT NULL AND price > 0
-), cur AS (
+), cur0 AS (
   SELECT DISTINCT NULLIF(trim(mic), '') AS mic, NULLIF(trim(country), '') AS country,
          NULLIF(trim(currency), '') AS currency
   FROM exchange_currencies
-), fx AS (
+), cur AS (
+  SELECT mic, CASE WHEN count(*) = 1 THEN max(currency) END AS currency FROM cur0 GROUP BY mic
+), fx0 AS (
   SELECT DISTINCT NULLIF(trim(currency), '') AS currency, CAST(rate AS DECIMAL(18,6)) AS rate FROM fx_rates
+), fx AS (
+  SELECT currency, CASE WHEN count(*) = 1 THEN max(rate) END AS rate FROM fx0 GROUP BY currency
 ), conv AS (
   SELECT q.*, c.currency, f.rate,
          CAST(q.price AS DECIMAL(18,6)) * CAST(f.rate AS DECIMAL(38,6)) AS price_base
@@ -163,10 +167,15 @@ WITH m AS (
   FROM good
   UNION ALL
   SELECT topic, false, NULL, NULL, NULL FROM t2 WHERE NOT ok
+), cur0 AS (
+  SELECT DISTINCT NULLIF(trim(mic), '') AS mic, NULLIF(trim(country), '') AS country,
+         NULLIF(trim(currency), '') AS currency FROM exchange_currencies
 ), cur AS (
-  SELECT DISTINCT NULLIF(trim(mic), '') AS mic, NULLIF(trim(currency), '') AS currency FROM exchange_currencies
-), fx AS (
+  SELECT mic, CASE WHEN count(*) = 1 THEN max(currency) END AS currency FROM cur0 GROUP BY mic
+), fx0 AS (
   SELECT DISTINCT NULLIF(trim(currency), '') AS currency, rate FROM fx_rates
+), fx AS (
+  SELECT currency, CASE WHEN count(*) = 1 THEN max(rate) END AS rate FROM fx0 GROUP BY currency
 ), r AS (
   SELECT p.topic,
          CASE WHEN NOT obj THEN 'not_json' WHEN ts IS NULL THEN 'bad_time'

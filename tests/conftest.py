@@ -44,3 +44,13 @@ def small_dir():
 @pytest.fixture(scope="session")
 def duck(data_dir):
     return duck_views(data_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    return os.path.join(_data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_dir):
+    return duck_views(odd_dir)

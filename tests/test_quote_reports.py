@@ -27,3 +27,9 @@ CASES = [
 def test_matches_reference_sql(spark, data_dir, duck, name, query):
     df = getattr(qr, name)(spark, data_dir)
     assert_matches_sql(df, duck, query, rel=1e-6)
+
+
+@pytest.mark.parametrize("name,query", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_duck, name, query):
+    df = getattr(qr, name)(spark, odd_dir)
+    assert_matches_sql(df, odd_duck, query, rel=1e-6)

@@ -67,7 +67,7 @@ def is_single_json(text) -> Column:
 
 def is_json_object(text) -> Column:
     """True when the text is exactly one JSON value and that value is an object."""
-    return is_single_json(text) & F.json_object_keys(col_(text)).isNotNull()
+    return is_single_json(text) & F.ltrim(col_(text)).startswith("{")
 
 
 def json_data_is_array(text) -> Column:

@@ -24,13 +24,17 @@ def quote_records(feed: DataFrame, prefix: str = QUOTE_TOPIC_PREFIX) -> DataFram
 
 
 def decode_quotes(records: DataFrame) -> DataFrame:
-    """Add ``q``: the message parsed by name into the quote fields, and ``is_object``."""
+    """Add ``q`` (the message parsed by name into the quote fields) and ``is_object``.
+
+    Each message is parsed once: the parse sits inside a one-row generator, so the
+    optimizer cannot copy it into every later predicate on its fields.
+    """
     text = utf8("msg_value")
-    return records.select(
-        "*",
+    parsed = F.struct(
         (is_utf8("msg_value") & is_json_object(text)).alias("is_object"),
         F.from_json(text, QUOTE_MESSAGE_SCHEMA).alias("q"),
     )
+    return records.select("*", F.inline(F.array(parsed)))
 
 
 def usable_quotes(records: DataFrame) -> DataFrame:

@@ -5,4 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``{data_dir}/{name}.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_input(df) if name in PARSED_TABLES else df
+
+
+# Tables whose rows are parsed (JSON bodies and messages) before the first shuffle.
+PARSED_TABLES = {"feed_messages", "api_responses"}
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives as fewer splits than the cluster has cores.
+
+    A large table scans as many splits and is returned unchanged. A small file with
+    one row group scans as one task, which would then parse every row alone; a
+    round-robin exchange over the cores lets the parsing run in parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -25,7 +25,7 @@ def prepare(bars: DataFrame, date_col: str = "date") -> tuple[DataFrame, DataFra
 
 def write(bars: DataFrame, path: str) -> None:
     """Append rows (with trade_date) to the lake, partitioned by exchange and trade date."""
-    bars.write.mode("append").partitionBy(*PARTITIONS).parquet(path)
+    bars.hint("rebalance", *PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(path)
 
 
 def lake_schema(data_schema: T.StructType) -> T.StructType:

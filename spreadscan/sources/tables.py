@@ -84,6 +84,8 @@ def append(df: DataFrame, target: TableTarget) -> int:
             w = w.option("createTableColumnTypes", target.column_types)
         w.jdbc(target.url, target.table, properties=_jdbc_props(target))
     else:
+        if target.partition_by:
+            observed = observed.hint("rebalance", *target.partition_by)
         w = observed.write.mode("append")
         if target.partition_by:
             w = w.partitionBy(*target.partition_by)
@@ -147,6 +149,9 @@ def merge(df: DataFrame, target: TableTarget, key: list[str], order: list[str])
     staging = work_dir(spark, "merge-stage")
     merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(rows.schema).parquet(staging)
+    if target.partition_by:
+        # Few files per partition folder; adaptive execution splits a skewed partition.
+        staged = staged.hint("rebalance", *target.partition_by)
     w = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if target.partition_by:
         w = w.partitionBy(*target.partition_by)

@@ -8,13 +8,15 @@ from spreadscan.schemas import RATE_TYPE
 
 
 def fail_on_conflicts(lookup: DataFrame, key: str, what: str) -> DataFrame:
-    """Raise at run time if a key still has two different rows (identical rows removed first)."""
-    n = F.count(F.lit(1)).over(Window.partitionBy(key))
-    checked = lookup.withColumn(
-        "_n", F.when(n > 1, F.raise_error(F.concat(F.lit(f"conflicting {what} rows for "), F.col(key).cast("string"))))
-        .otherwise(n)
-    )
-    return checked.drop("_n")
+    """Raise at run time if a key still has two different rows (identical rows removed first).
+
+    The check is a filter, so column pruning cannot drop it.
+    """
+    counted = lookup.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    ok = F.when(F.col("_n") > 1,
+                F.raise_error(F.concat(F.lit(f"conflicting {what} rows for "), F.col(key).cast("string")))) \
+        .otherwise(F.lit(True))
+    return counted.where(ok.cast("boolean")).drop("_n")
 
 
 def clean_exchange_currencies(raw: DataFrame) -> DataFrame:

@@ -189,3 +189,112 @@ SELECT mic, dict_currency, lookup_currency, r.cur IS NOT NULL AS has_rate,
             WHEN lookup_currency IS NULL THEN 'no_currency' WHEN r.cur IS NULL THEN 'no_rate' ELSE 'ok' END AS status
 FROM j LEFT JOIN r ON j.lookup_currency = r.cur
 """
+
+_EOD_TABLE = ", ".join(EOD_NUMBERS + ["symbol", "exchange", "date", "loaded_at"])
+
+JDBC_APPEND_SQL = f"SELECT {_EOD_TABLE} FROM eod_bars"
+UNION_BATCHES_SQL = JDBC_APPEND_SQL
+AVRO_DECODE_SQL = f"SELECT {', '.join(EOD_NUMBERS)}, symbol, exchange, date FROM eod_bars"
+TRANSFER_SQL = "SELECT date, symbol, exchange, open, high, low, close, last, volume, loaded_at FROM intraday_bars"
+
+LAKE_WRITE_SQL = f"""
+SELECT {_EOD_TABLE}, CAST(try_strptime(date, '%Y-%m-%dT%H:%M:%S%z') AS DATE) AS trade_date FROM eod_bars
+WHERE exchange IS NOT NULL AND try_strptime(date, '%Y-%m-%dT%H:%M:%S%z') IS NOT NULL
+"""
+
+RAW_JSON_ARCHIVE_SQL = """
+SELECT response_id, dataset, fetched_at, http_status, body FROM api_responses WHERE body IS NOT NULL
+"""
+
+_INDEX_NUMBERS = ["open", "high", "low", "close", "volume", "adj_open", "adj_high", "adj_low", "adj_close", "adj_volume"]
+
+INDEX_FLATTEN_SQL = _elements("index") + f"""
+, t AS (SELECT response_id, position, {", ".join([_txt(f) for f in ("date", "symbol", "exchange")] + [_num(f) for f in _INDEX_NUMBERS])}
+        FROM el)
+SELECT date, symbol, exchange, {", ".join(_INDEX_NUMBERS)}, try_strptime(date, '%Y-%m-%dT%H:%M:%S%z') AS ts,
+       response_id, position
+FROM t WHERE symbol IS NOT NULL AND exchange IS NOT NULL AND try_strptime(date, '%Y-%m-%dT%H:%M:%S%z') IS NOT NULL
+  AND {" AND ".join(f"{f} IS NOT NULL" for f in _INDEX_NUMBERS)}
+"""
+
+EXCHANGE_FLATTEN_SQL = _elements("exchanges") + """
+SELECT json_extract_string(x, '$.name') AS name, json_extract_string(x, '$.acronym') AS acronym,
+       json_extract_string(x, '$.mic') AS mic, json_extract_string(x, '$.country') AS country,
+       json_extract_string(x, '$.country_code') AS country_code, json_extract_string(x, '$.city') AS city,
+       json_extract_string(x, '$.website') AS website,
+       json_extract_string(x, '$.timezone.timezone') AS tz_name, json_extract_string(x, '$.timezone.abbr') AS tz_abbr,
+       json_extract_string(x, '$.timezone.abbr_dst') AS tz_abbr_dst,
+       json_extract_string(x, '$.currency.code') AS currency_code,
+       json_extract_string(x, '$.currency.symbol') AS currency_symbol,
+       json_extract_string(x, '$.currency.name') AS currency_name, response_id,
+       coalesce(TRY_CAST(json_extract(body, '$.pagination.count') AS BIGINT) <> json_array_length(d), false)
+         AS count_mismatch
+FROM el
+"""
+
+INTRADAY_LAKE_LOAD_SQL = INTRADAY_FLATTEN_SQL.replace(
+    "SELECT date, symbol, exchange, open, high, low, close, last, volume,\n"
+    "       try_strptime(date, '%Y-%m-%dT%H:%M:%S%z') AS ts, response_id, position\nFROM t",
+    "SELECT *, try_strptime(date, '%Y-%m-%dT%H:%M:%S%z') AS ts,\n"
+    "       row_number() OVER (PARTITION BY date, symbol, exchange ORDER BY fetched_at DESC, response_id DESC,\n"
+    "                          position) AS rn\nFROM t",
+)
+INTRADAY_LAKE_LOAD_SQL = f"""
+SELECT date, symbol, exchange, open, high, low, close, last, volume, ts, CAST(ts AS DATE) AS trade_date, interval
+FROM ({INTRADAY_LAKE_LOAD_SQL}) WHERE rn = 1
+"""
+
+INTRADAY_SESSION_CHECK_SQL = """
+WITH l AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY date, symbol, exchange
+                                 ORDER BY loaded_at DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST,
+                                          low DESC NULLS LAST, close DESC NULLS LAST, last DESC NULLS LAST,
+                                          volume DESC NULLS LAST) AS r
+    FROM intraday_bars WHERE last IS NOT NULL) WHERE r = 1
+), t AS (
+  SELECT symbol, exchange, try_strptime(date, '%Y-%m-%dT%H:%M:%S%z') AS ts, open, high, low, volume FROM l
+  WHERE try_strptime(date, '%Y-%m-%dT%H:%M:%S%z') IS NOT NULL
+), w AS (
+  SELECT *, first_value(open) OVER d AS o1, lag(high) OVER d AS ph, lag(low) OVER d AS pl, lag(volume) OVER d AS pv
+  FROM t WINDOW d AS (PARTITION BY symbol, exchange, CAST(ts AS DATE) ORDER BY ts)
+), r AS (
+  SELECT symbol, exchange, ts,
+         CASE WHEN open <> o1 THEN 'open' WHEN high < ph THEN 'high' WHEN low > pl THEN 'low'
+              WHEN volume < pv THEN 'volume' END AS rule
+  FROM w
+)
+SELECT * FROM r WHERE rule IS NOT NULL
+"""
+
+TOPIC_READBACK_SQL = """
+WITH r AS (
+  SELECT DISTINCT slot, msg_offset, TRY(decode(msg_value)) AS v FROM feed_messages WHERE topic = 'eod.db'
+), ok AS (SELECT * FROM r WHERE coalesce(json_valid(v), false)),
+o AS (SELECT * FROM ok WHERE json_type(v) = 'OBJECT'),
+j AS (
+  SELECT slot, msg_offset, """ + ", ".join(
+    [f"TRY_CAST(json_extract(v, '$.{f}') AS DOUBLE) AS {f}" for f in EOD_NUMBERS]
+    + [f"json_extract_string(v, '$.{f}') AS {f}" for f in ("symbol", "exchange", "date")]) + """
+  FROM o
+)
+SELECT """ + ", ".join(EOD_NUMBERS) + """, symbol, exchange, date, slot, msg_offset FROM j
+UNION ALL
+SELECT """ + ", ".join(["NULL"] * 15) + """, slot, msg_offset FROM r
+WHERE NOT coalesce(json_valid(v), false) OR slot IN (SELECT slot FROM ok WHERE json_type(v) <> 'OBJECT' AND false)
+"""
+
+STREAM_QUOTE_ARCHIVE_SQL = QUOTES_CTE + """
+SELECT topic, slot, msg_offset, msg_ts, symbol, exchange, ts, price, volume, CAST(ts AS DATE) AS trade_date
+FROM quotes
+"""
+
+EXCHANGE_CURRENCY_CSV_SQL = """
+SELECT DISTINCT NULLIF(trim(mic), '') AS mic, NULLIF(trim(country), '') AS country,
+       NULLIF(trim(currency), '') AS currency
+FROM exchange_currencies
+"""
+
+FX_RATE_CSV_SQL = """
+SELECT DISTINCT NULLIF(trim(currency), '') AS currency, CAST(rate AS DECIMAL(18,6)) AS rate FROM fx_rates
+"""

@@ -145,8 +145,8 @@ def gap_quantiles(spr: DataFrame, accuracy: int = 10000) -> DataFrame:
     ``percentile_approx`` keeps a bounded sketch per symbol and returns values that
     occur in the data; rank error is at most 1/accuracy of the count.
     """
-    g = F.abs(F.col("pa_dec") - F.col("pb_dec")) * 100 / F.col("pb_dec")
-    q = F.percentile_approx(g.cast("double"), [0.5, 0.95], accuracy)
+    g = F.abs((F.col("pa_dec") - F.col("pb_dec")).cast("double") * 100 / F.col("pb_dec").cast("double"))
+    q = F.percentile_approx(g, [0.5, 0.95], accuracy)
     return (
         spr.where(F.col("pb_dec") != 0)
         .groupBy("symbol")

@@ -68,21 +68,25 @@ def usable_quotes(records: DataFrame) -> DataFrame:
 def distinct_messages(records: DataFrame) -> DataFrame:
     """One row per (topic, msg_value): the copy with the lowest (slot, msg_offset).
 
-    Dump copies and re-sends carry the same bytes, so everything parsed from the
-    value is identical; only the record coordinates differ. Runs on the raw records
-    (before parsing) so that the shuffle carries the value bytes once. Map-side
-    partial aggregation removes copies that share an input split.
+    Dump copies and re-sends carry the same bytes, so everything parsed from the value
+    is identical and rides along as part of the key. Map-side partial aggregation
+    removes copies that share an input split; the shuffle hashes the message bytes, so
+    a hot symbol spreads over all reducers.
     """
-    kept = F.min(F.struct("slot", "msg_offset", "msg_ts")).alias("k")
-    return records.groupBy("topic", "msg_value").agg(kept).select(
-        "topic",
-        F.col("k.slot").alias("slot"),
-        F.col("k.msg_offset").alias("msg_offset"),
-        F.col("k.msg_ts").alias("msg_ts"),
-        "msg_value",
+    coords = ("slot", "msg_offset", "msg_ts")
+    keys = [c for c in records.columns if c not in coords + ("msg_key",)]
+    kept = F.min(F.struct(*coords)).alias("k")
+    out = records.groupBy(*keys).agg(kept).select(
+        *keys, *[F.col(f"k.{c}").alias(c) for c in coords]
     )
+    first = ["topic", "slot", "msg_offset", "msg_ts", "msg_value"]
+    return out.select(*first, *[c for c in keys if c not in first])
 
 
 def quotes_from_feed(feed: DataFrame) -> DataFrame:
-    """Usable quotes of every quote topic, each message once (lowest slot and offset kept)."""
-    return usable_quotes(distinct_messages(quote_records(feed)))
+    """Usable quotes of every quote topic, each message once (lowest slot and offset kept).
+
+    Messages are parsed before the de-duplication shuffle, so later filters on parsed
+    fields (an exchange pair, a time range) are applied before any row is shuffled.
+    """
+    return distinct_messages(usable_quotes(quote_records(feed)))

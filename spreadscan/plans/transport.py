@@ -7,6 +7,8 @@ the shared checkpoint folder (or to Kafka when options are given) and return wha
 reading it back gives.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from spreadscan.session import work_dir
 from spreadscan.sources import lake, tables, topics
 from spreadscan.sources.inputs import read_table
 
+log = logging.getLogger(__name__)
+
 EOD_TOPIC = "eod.db"
 RESULT_TOPIC = "arb.results"
 
@@ -141,7 +145,7 @@ def topic_readback(spark: SparkSession, data_dir: str, preview_rows: int = 20, s
         obs = Observation("records")
         bars = bars.observe(obs, F.count(F.lit(1)).alias("n"))
         bars.orderBy("slot", "msg_offset").show(preview_rows, truncate=False)
-        print(f"records read: {obs.get['n']}")
+        log.info("records read from %s: %s", EOD_TOPIC, obs.get["n"])
     return bars
 
 
@@ -158,6 +162,7 @@ def db_to_topic_transfer(spark: SparkSession, data_dir: str, store: str | None =
     rec = encode_eod_json(bars).withColumn("topic", F.lit(EOD_TOPIC)).observe(obs, F.count(F.lit(1)).alias("n"))
     store = store or work_dir(spark, "topics")
     topics.write_topics(rec, store, kafka=kafka)
+    log.info("eod table rows read and sent to %s: %s", EOD_TOPIC, obs.get.get("n"))
     back = topics.read_topics(spark, store, [EOD_TOPIC], kafka=kafka)
     return back.select("topic", utf8("msg_key").alias("key"), utf8("msg_value").alias("value"))
 
@@ -266,8 +271,8 @@ def transfer(spark: SparkSession, data_dir: str, target: tables.TableTarget | No
     src = read_table(spark, data_dir, "intraday_bars")
     target = target or tables.TableTarget(path=work_dir(spark, "intraday-table"))
     written = tables.append(src, target)
-    back = tables.read(spark, target, schema=INTRADAY_TABLE_SCHEMA)
-    return back if written >= 0 else back
+    log.info("intraday rows written to the bar table: %s", written)
+    return tables.read(spark, target, schema=INTRADAY_TABLE_SCHEMA)
 
 
 def result_writer(spark: SparkSession, data_dir: str, target: tables.TableTarget | None = None) -> DataFrame:

@@ -8,6 +8,8 @@ topics at least once with the batch id in each message.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from spreadscan.streaming import arbitrage as A
 from spreadscan.streaming import quotes as Q
 
 LATE_METRIC = "late_quotes"
+log = logging.getLogger(__name__)
 
 
 def _run(writer, available_now: bool = True):
@@ -85,7 +88,10 @@ def arbitrage_to_sinks(results: DataFrame, checkpoint: str, exchange_a: str, exc
             batch.unpersist()
 
     w = results.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).outputMode("append")
-    return _run(w, available_now)
+    q = _run(w, available_now)
+    if available_now:
+        log.info("quotes dropped as late: %s; rows dropped by watermark: %s", late_count(q), dropped_by_watermark(q))
+    return q
 
 
 def arbitrage_stream(spark: SparkSession, store: str, currencies: DataFrame, rates: DataFrame,
@@ -135,6 +141,15 @@ def archive_quotes(spark: SparkSession, store: str, exchanges, lake_path: str, c
     return _run(w, available_now)
 
 
+def dropped_by_watermark(query) -> int:
+    """Rows the state operators dropped as later than the watermark, over a finished run."""
+    total = 0
+    for p in query.recentProgress:
+        for op in p.get("stateOperators", []) if isinstance(p, dict) else []:
+            total += int(op.get("numRowsDroppedByWatermark", 0))
+    return total
+
+
 def late_count(query) -> int:
     """Late quotes counted by :func:`clean_quotes` over a finished run."""
     total = 0

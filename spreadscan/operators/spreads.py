@@ -75,9 +75,11 @@ def top_spreads(spr: DataFrame, n: int = 10) -> DataFrame:
     ``orderBy(...).limit(n)`` plans as a per-partition top-n followed by a merge of
     ``n`` rows per partition; no full sort of the input.
     """
-    key = F.abs(F.col("pct_dec"))
-    top = spr.where(F.col("pct_dec").isNotNull()).orderBy(key.desc(), "symbol", "window_start").limit(n)
-    w = Window.orderBy(key.desc(), F.col("symbol"), F.col("window_start"))
+    # Order by the unrounded ratio so that values equal only after rounding are not tied.
+    key = F.abs(F.col("spread_dec").cast("double") / F.col("pb_dec").cast("double"))
+    top = spr.where(F.col("pct_dec").isNotNull()).withColumn("_k", key) \
+        .orderBy(F.col("_k").desc(), "symbol", "window_start").limit(n)
+    w = Window.orderBy(F.col("_k").desc(), F.col("symbol"), F.col("window_start"))
     return top.select(
         F.row_number().over(w).cast("int").alias("top_rank"),
         "symbol", "window_start",

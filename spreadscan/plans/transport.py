@@ -169,7 +169,7 @@ def db_to_topic_transfer(spark: SparkSession, data_dir: str, store: str | None =
 
 def publish_by_exchange(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Backfill complete EOD bars to one topic per exchange ('eod.<MIC>'), oldest first."""
-    bars = E.sendable(E.latest_version(read_table(spark, data_dir, "eod_bars")))
+    bars = E.latest_version(E.sendable(read_table(spark, data_dir, "eod_bars")))
     rec = bars.select(F.concat(F.lit("eod."), F.col("exchange")).alias("topic"), F.col("symbol").alias("key"),
                       M.json_value(EOD_FIELDS).alias("value"), "ts")
     store = store or work_dir(spark, "topics")

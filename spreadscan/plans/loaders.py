@@ -124,3 +124,32 @@ def request_pages(load_requests: DataFrame) -> DataFrame:
     from spreadscan.sources.api import first_page_requests
 
     return first_page_requests(R.grid(load_requests).where("valid"))
+
+
+def load_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored EOD bars against the bars the API pages deliver, per (date, symbol, exchange).
+
+    Both sides are reduced to one bar per key (stored: latest load; pages: latest fetch),
+    then fully joined: status 'only_stored', 'only_api', 'changed' (a price or the volume
+    differs) or 'same'.
+    """
+    from spreadscan.operators.eod import latest_version
+
+    stored = latest_version(read_table(spark, data_dir, "eod_bars").where(
+        F.col("date").isNotNull() & F.col("symbol").isNotNull() & F.col("exchange").isNotNull()))
+    api_rows, _ = flatten_eod(read_table(spark, data_dir, "api_responses"))
+    api = latest_version(api_rows.select(*EOD_FIELDS, "fetched_at", "response_id",
+                                         (-F.col("position")).alias("neg_position")),
+                         key=BAR_KEY, order=FETCH_ORDER)
+    vals = ["open", "high", "low", "close", "volume"]
+    s = stored.select(*BAR_KEY, *[F.col(v).alias(f"s_{v}") for v in vals], F.lit(True).alias("in_s"))
+    a = api.select(*BAR_KEY, *[F.col(v).alias(f"a_{v}") for v in vals], F.lit(True).alias("in_a"))
+    j = s.join(a, BAR_KEY, "full")
+    same = F.lit(True)
+    for v in vals:
+        same = same & F.col(f"s_{v}").eqNullSafe(F.col(f"a_{v}"))
+    status = (F.when(F.col("in_a").isNull(), F.lit("only_stored"))
+              .when(F.col("in_s").isNull(), F.lit("only_api"))
+              .when(~same, F.lit("changed")).otherwise(F.lit("same")))
+    return j.select(*BAR_KEY, status.alias("status"), F.col("s_close").alias("stored_close"),
+                    F.col("a_close").alias("api_close"))

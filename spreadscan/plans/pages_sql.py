@@ -298,3 +298,42 @@ FROM exchange_currencies
 FX_RATE_CSV_SQL = """
 SELECT DISTINCT NULLIF(trim(currency), '') AS currency, CAST(rate AS DECIMAL(18,6)) AS rate FROM fx_rates
 """
+
+# The positional result records of the arbitrage stream, without the batch id.
+STREAM_RESULT_RECORDS_SQL = """
+WITH s AS (""" + STREAM_ARBITRAGE_SQL + """
+)
+SELECT strftime(window_start, '%Y-%m-%dT%H:%M:%S') || '+0000' AS date, symbol AS ticker,
+       'XKRN/XHLD' AS price_diff_srcs,
+       CAST(CAST(price_a AS DECIMAL(38,6)) AS VARCHAR) || '/' || CAST(CAST(price_b AS DECIMAL(38,6)) AS VARCHAR)
+         AS price_diff_vals,
+       CAST(CAST(spread_pct AS DECIMAL(38,6)) AS VARCHAR) AS price_diff_prc
+FROM s
+"""
+
+LOAD_RECONCILE_SQL = """
+WITH s AS (""" + """
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY date, symbol, exchange
+                                 ORDER BY loaded_at DESC NULLS LAST, volume DESC NULLS LAST,
+                                          close DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST,
+                                          low DESC NULLS LAST) AS r
+    FROM eod_bars WHERE date IS NOT NULL AND symbol IS NOT NULL AND exchange IS NOT NULL) WHERE r = 1
+), a AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY date, symbol, exchange
+                                 ORDER BY fetched_at DESC, response_id DESC, position) AS r2
+    FROM (""" + EOD_FLATTEN_SQL.replace(
+    "SELECT open, high, low, close, volume, adj_high, adj_low, adj_close, adj_open, adj_volume, split_factor, dividend,\n"
+    "       symbol, exchange, date, try_strptime(date, '%Y-%m-%dT%H:%M:%S%z') AS ts, response_id, position\nFROM t",
+    "SELECT * FROM t") + """)) WHERE r2 = 1
+)
+SELECT coalesce(s.date, a.date) AS date, coalesce(s.symbol, a.symbol) AS symbol,
+       coalesce(s.exchange, a.exchange) AS exchange,
+       CASE WHEN a.date IS NULL THEN 'only_stored' WHEN s.date IS NULL THEN 'only_api'
+            WHEN s.open IS DISTINCT FROM a.open OR s.high IS DISTINCT FROM a.high OR s.low IS DISTINCT FROM a.low
+              OR s.close IS DISTINCT FROM a.close OR s.volume IS DISTINCT FROM a.volume THEN 'changed'
+            ELSE 'same' END AS status,
+       s.close AS stored_close, a.close AS api_close
+FROM s FULL OUTER JOIN a ON s.date = a.date AND s.symbol = a.symbol AND s.exchange = a.exchange
+"""

@@ -146,3 +146,14 @@ def approx_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_snapshot(spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     converted, _ = load_converted(spark, data_dir)
     return feed.snapshot(converted, as_of)
+
+
+def spread_alerts(spark: SparkSession, data_dir: str, min_windows: int = 2, min_abs_pct: float = 0.1,
+                  **kw) -> DataFrame:
+    """Arbitrage episodes worth acting on: at least ``min_windows`` consecutive windows with a
+    same-sign spread whose largest |spread_pct| reaches ``min_abs_pct``, and where to buy."""
+    a = kw.get("exchange_a", EXCHANGE_A)
+    b = kw.get("exchange_b", EXCHANGE_B)
+    ep = arbitrage_episodes(spark, data_dir, **kw)
+    return ep.where((F.col("n_windows") >= min_windows) & (F.col("max_abs_pct") >= min_abs_pct)).withColumn(
+        "buy_exchange", F.when(F.col("sign") > 0, F.lit(b)).otherwise(F.lit(a)))

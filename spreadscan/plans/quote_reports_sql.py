@@ -191,3 +191,8 @@ SELECT msg_key, msg_value, topic, slot, msg_offset, msg_ts FROM (
   SELECT *, row_number() OVER (PARTITION BY topic, msg_value ORDER BY msg_ts, slot, msg_offset) AS r
   FROM feed_messages) WHERE r = 1
 """
+
+SPREAD_ALERTS_SQL = """
+SELECT *, CASE WHEN sign > 0 THEN 'XHLD' ELSE 'XKRN' END AS buy_exchange FROM (""" + ARBITRAGE_EPISODES_SQL + """
+) WHERE n_windows >= 2 AND max_abs_pct >= 0.1
+"""

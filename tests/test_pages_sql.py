@@ -61,3 +61,9 @@ def test_conflicting_lookup_rows_fail(spark, odd_dir):
     with pytest.raises(Exception, match="conflicting exchange currency rows for XB"):
         clean_exchange_currencies(raw).collect()
     assert clean_exchange_currencies(raw.where("mic <> 'XB'")).count() == 1
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_load_reconcile(spark, data_dir, duck, odd_dir, odd_duck, which):
+    d, con = (data_dir, duck) if which == "sf" else (odd_dir, odd_duck)
+    assert_matches_sql(loaders.load_reconcile(spark, d), con, sql.LOAD_RECONCILE_SQL, rel=1e-6)

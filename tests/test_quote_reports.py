@@ -33,3 +33,7 @@ def test_matches_reference_sql(spark, data_dir, duck, name, query):
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_duck, name, query):
     df = getattr(qr, name)(spark, odd_dir)
     assert_matches_sql(df, odd_duck, query, rel=1e-6)
+
+
+def test_spread_alerts(spark, data_dir, duck):
+    assert_matches_sql(qr.spread_alerts(spark, data_dir), duck, sql.SPREAD_ALERTS_SQL, rel=1e-6)

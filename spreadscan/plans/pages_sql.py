@@ -337,3 +337,26 @@ SELECT coalesce(s.date, a.date) AS date, coalesce(s.symbol, a.symbol) AS symbol,
        s.close AS stored_close, a.close AS api_close
 FROM s FULL OUTER JOIN a ON s.date = a.date AND s.symbol = a.symbol AND s.exchange = a.exchange
 """
+
+DICTIONARY_REFRESH_SQL = """
+WITH f0 AS (""" + TICKER_FLATTEN_SQL.replace(
+    "       response_id, position\nFROM el", "       response_id, position, fetched_at\nFROM el") + """
+), f AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, mic ORDER BY fetched_at DESC, response_id DESC,
+                                 name DESC NULLS LAST, has_intraday DESC NULLS LAST, has_eod DESC NULLS LAST,
+                                 country DESC NULLS LAST) AS r
+    FROM f0 WHERE symbol IS NOT NULL AND mic IS NOT NULL) WHERE r = 1
+), s AS (
+  SELECT * FROM (
+    SELECT symbol, stock_exchange.mic AS mic, name, has_intraday, has_eod, country,
+           row_number() OVER (PARTITION BY symbol, stock_exchange.mic
+                              ORDER BY name DESC NULLS LAST, has_intraday DESC NULLS LAST,
+                                       has_eod DESC NULLS LAST, country DESC NULLS LAST) AS r
+    FROM tickers WHERE symbol IS NOT NULL AND stock_exchange.mic IS NOT NULL) WHERE r = 1
+)
+SELECT symbol, mic, name, has_intraday, has_eod, country, 'fetched' AS source FROM f
+UNION ALL
+SELECT symbol, mic, name, has_intraday, has_eod, country, 'stored' AS source FROM s
+WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.symbol = s.symbol AND f.mic = s.mic)
+"""

@@ -67,3 +67,9 @@ def test_conflicting_lookup_rows_fail(spark, odd_dir):
 def test_load_reconcile(spark, data_dir, duck, odd_dir, odd_duck, which):
     d, con = (data_dir, duck) if which == "sf" else (odd_dir, odd_duck)
     assert_matches_sql(loaders.load_reconcile(spark, d), con, sql.LOAD_RECONCILE_SQL, rel=1e-6)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_dictionary_refresh(spark, data_dir, duck, odd_dir, odd_duck, which):
+    d, con = (data_dir, duck) if which == "sf" else (odd_dir, odd_duck)
+    assert_matches_sql(bar_reports.dictionary_refresh(spark, d), con, sql.DICTIONARY_REFRESH_SQL)

@@ -95,3 +95,30 @@ def test_encode_positional_nulls_become_empty(spark, value):
 
 def test_schema_has_fifteen_eod_fields():
     assert len(EOD_SCHEMA.fields) == 15
+
+
+def test_avro_row_codec_round_trip_property():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    kinds = ["double", "string", "double", "string"]
+    row = st.tuples(st.one_of(st.none(), st.floats(allow_nan=False)), st.one_of(st.none(), st.text()),
+                    st.one_of(st.none(), st.floats(allow_nan=False)), st.one_of(st.none(), st.text()))
+
+    @settings(max_examples=300, deadline=None)
+    @given(row)
+    def check(values):
+        assert tuple(avro.decode_row(avro.encode_row(values, kinds), kinds)) == values
+
+    check()
+
+
+def test_avro_varint_property():
+    from hypothesis import given
+    from hypothesis import strategies as st
+
+    @given(st.integers(min_value=-(2**63), max_value=2**63 - 1))
+    def check(n):
+        assert avro._read_varint(avro._varint(n), 0) == (n, len(avro._varint(n)))
+
+    check()

@@ -69,3 +69,36 @@ def test_late_quotes_are_reported(spark):
     jobs.write_files(jobs.late_quote_stream(spark, store, ["XNAS", "XLON", "INDX"]), f"{out}/d", f"{out}/cp")
     rows = [tuple(r) for r in spark.read.parquet(f"{out}/d").collect()]
     assert rows == [("quotes.XNAS", dt.date(2024, 1, 2), 1, 48)]
+
+
+def test_arbitrage_sink_restart_equals_one_run(spark):
+    from spreadscan.sources import tables
+
+    # Quotes of another symbol at 11:00 on both feeds move the watermark past the 10:00
+    # window, so the first half of the run already emits a result before the restart.
+    ahead = feed(spark, [("quotes.XLON", 1, 5, "2024-01-02 11:00:01", "BBB",
+                          quote_json("2024-01-02T11:00:00+0000", "BBB", "XLON", 5.0)),
+                         ("quotes.XNAS", 1, 5, "2024-01-02 11:00:01", "BBB",
+                          quote_json("2024-01-02T11:00:00+0000", "BBB", "XNAS", 5.0))])
+    records = _late_hand_case(spark).unionByName(ahead)
+    cur, rates = lookups(spark)
+    cur, rates = enrich.currency_lookup(cur), enrich.rate_lookup(rates)
+    ex = ["XNAS", "XLON"]
+
+    def run(store, out):
+        s = jobs.arbitrage_stream(spark, store, cur, rates, "XNAS", "XLON")
+        target = tables.TableTarget(path=f"{out}/table")
+        jobs.arbitrage_to_sinks(s.where("symbol <> 'ZZZ'"), f"{out}/cp", "XNAS", "XLON",
+                                result_path=f"{out}/files", table=target)
+        return sorted((r.date, r.ticker, r.price_diff_vals) for r in tables.read(spark, target).collect())
+
+    once = run(_store(spark, records, ex), work_dir(spark, "t-once"))
+    store = _store(spark, records.where("msg_offset <= 6"), ex, end=False)
+    out = work_dir(spark, "t-twice")
+    assert len(run(store, out)) == 1
+    records.where("msg_offset > 6").write.mode("append").partitionBy("topic").parquet(store)
+    add_end(spark, store, ex)
+    assert run(store, out) == once
+    assert len(once) == 3
+    files = spark.read.parquet(f"{out}/files").where("symbol <> 'ZZZ'")
+    assert files.count() == 3

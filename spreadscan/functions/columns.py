@@ -70,12 +70,6 @@ def is_json_object(text) -> Column:
     return is_single_json(text) & F.ltrim(col_(text)).startswith("{")
 
 
-def json_data_is_array(text) -> Column:
-    """True when the text is one JSON object whose ``data`` member is an array."""
-    data = F.get_json_object(col_(text), "$.data")
-    return is_json_object(text) & F.coalesce(F.json_array_length(data).isNotNull(), F.lit(False))
-
-
 def utf8(c) -> Column:
     """Read bytes as UTF-8 text, byte for byte (no re-encoding)."""
     return col_(c).cast("string")

@@ -44,11 +44,6 @@ def rate_lookup(fx_rates: DataFrame) -> DataFrame:
     return _unambiguous(rows, "currency", ["rate"])
 
 
-def conflicting_keys(lookup: DataFrame, key: str) -> DataFrame:
-    """Keys that still have more than one row after removing identical rows."""
-    return lookup.groupBy(key).count().where(F.col("count") > 1).select(key)
-
-
 def with_currency(quotes: DataFrame, currencies: DataFrame, exchange_col: str = "exchange") -> DataFrame:
     """Add ``currency`` of the quote's exchange (null when the MIC is unknown)."""
     lk = currencies.select(F.col("mic").alias("_mic"), "currency")

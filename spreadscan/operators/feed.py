@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadscan.functions.columns import bar_time, is_json_object, is_utf8, utf8, utc_day, window_start
+from spreadscan.functions.columns import (bar_time, is_json_object, is_utf8, utf8, utc_day, whole_minutes,
+                                           window_start)
 from spreadscan.operators.enrich import with_conversion
 from spreadscan.operators.quotes import decode_quotes, quote_records
 
@@ -128,8 +129,7 @@ def snapshot(converted: DataFrame, as_of) -> DataFrame:
             "symbol", "exchange", F.col("p.ts").alias("ts"),
             F.col("p.price").alias("price"),
             F.col("p.price_base").cast("double").alias("price_base"),
-            F.floor((F.unix_micros(as_of_col) - F.unix_micros(F.col("p.ts"))) / F.lit(60_000_000))
-            .cast("long").alias("age_min"),
+            whole_minutes(as_of_col, F.col("p.ts")).alias("age_min"),
         )
     )
 

@@ -165,10 +165,3 @@ def missing_pages(pages: DataFrame) -> DataFrame:
         .distinct()
     )
 
-
-def latest_by_fetch(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """Per key, the row that sorts last by ``order`` (a list of columns, compared in turn)."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in order])
-    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

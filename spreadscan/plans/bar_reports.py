@@ -4,7 +4,6 @@ Default period: trade days 2024-03-04 to 2024-03-29; default pair XKRN / XHLD.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spreadscan.operators import dictionary as D
 from spreadscan.operators import eod as E

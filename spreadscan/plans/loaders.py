@@ -119,13 +119,6 @@ def raw_json_archive(spark: SparkSession, data_dir: str, path: str | None = None
     return archive.read_archive(spark, path).select("response_id", "dataset", "fetched_at", "http_status", "body")
 
 
-def request_pages(load_requests: DataFrame) -> DataFrame:
-    """First-page requests for every valid grid pair of the configured load requests."""
-    from spreadscan.sources.api import first_page_requests
-
-    return first_page_requests(R.grid(load_requests).where("valid"))
-
-
 def load_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored EOD bars against the bars the API pages deliver, per (date, symbol, exchange).
 

@@ -144,7 +144,7 @@ def topic_readback(spark: SparkSession, data_dir: str, preview_rows: int = 20, s
     if show:
         obs = Observation("records")
         bars = bars.observe(obs, F.count(F.lit(1)).alias("n"))
-        bars.orderBy("slot", "msg_offset").show(preview_rows, truncate=False)
+        topic_preview(bars, preview_rows).show(preview_rows, truncate=False)
         log.info("records read from %s: %s", EOD_TOPIC, obs.get["n"])
     return bars
 

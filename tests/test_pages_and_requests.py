@@ -106,3 +106,27 @@ def test_grid_cleans_lists(spark):
             (2, "eod", "", "A", "T-n", "1", "", None, dt.date(2024, 3, 8))]
     got = sorted((r.request_id, r.exchange, r.symbol) for r in R.grid(_requests(spark, rows)).collect())
     assert got == [(1, "XLON", "AB.C"), (1, "XLON", "D"), (1, "XNAS", "AB.C"), (1, "XNAS", "D")]
+
+
+def test_reject_frames_name_the_reason(spark, odd_dir):
+    from spreadscan.plans import api_pages, bar_reports, quote_reports, transport
+
+    eod_bad = {r.reason for r in api_pages.eod_flatten_rejects(spark, odd_dir).collect()}
+    assert eod_bad and eod_bad <= {"no_response", "http_error", "invalid_json", "no_envelope", "bad_date"} | {
+        f"missing_{f}" for f in ("open", "high", "low", "close", "volume", "split_factor", "dividend",
+                                 "symbol", "exchange", "date")}
+    missing = bar_reports.conform_eod_rejects(spark, odd_dir)
+    assert missing.where("missing_field is null").count() == 0 and missing.count() > 0
+    bad_json = transport.json_decode_rejects(spark, odd_dir)
+    assert bad_json.count() > 0 and {r.reason for r in bad_json.collect()} <= {"not_json_object", "not_utf8"}
+    rejected = quote_reports.price_normalize_rejects(spark, odd_dir)
+    assert {r.reason for r in rejected.collect()} <= {"no_currency", "no_rate"}
+
+
+def test_with_rate_keeps_zero_rates(spark):
+    from spreadscan.operators.enrich import rate_lookup, with_rate
+
+    quotes = spark.createDataFrame([("XTRB", "ZAR"), ("XKRN", "USD"), ("XQQQ", None)], "exchange string, currency string")
+    rates = rate_lookup(spark.createDataFrame([("ZAR", 0.0), ("USD", 79.879767)], "currency string, rate double"))
+    got = {r.exchange: (None if r.rate is None else float(r.rate)) for r in with_rate(quotes, rates).collect()}
+    assert got == {"XTRB": 0.0, "XKRN": 79.879767, "XQQQ": None}

@@ -65,6 +65,16 @@ def usable_quotes(records: DataFrame) -> DataFrame:
     )
 
 
+def record_rank() -> F.Column:
+    """The record coordinates (slot, msg_offset) as one exact decimal that orders like the pair.
+
+    slot * 2e19 + offset: any bigint offset lies within 2e19 of another, so a lower slot
+    always ranks first. Scalar min_by over it plans as a hash aggregate.
+    """
+    step = F.expr("CAST(20000000000000000000 AS DECIMAL(20,0))")
+    return F.col("slot").cast("decimal(10,0)") * step + F.col("msg_offset").cast("decimal(20,0)")
+
+
 def distinct_messages(records: DataFrame) -> DataFrame:
     """One row per (topic, msg_value): the copy with the lowest (slot, msg_offset).
 
@@ -75,10 +85,8 @@ def distinct_messages(records: DataFrame) -> DataFrame:
     """
     coords = ("slot", "msg_offset", "msg_ts")
     keys = [c for c in records.columns if c not in coords + ("msg_key",)]
-    kept = F.min(F.struct(*coords)).alias("k")
-    out = records.groupBy(*keys).agg(kept).select(
-        *keys, *[F.col(f"k.{c}").alias(c) for c in coords]
-    )
+    r = record_rank()
+    out = records.groupBy(*keys).agg(*[F.min_by(c, r).alias(c) for c in coords])
     first = ["topic", "slot", "msg_offset", "msg_ts", "msg_value"]
     return out.select(*first, *[c for c in keys if c not in first])
 

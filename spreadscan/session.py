@@ -35,10 +35,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this setting must name storage every executor reaches. Only a
     local-mode session without it gets a fresh private folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    master = spark.conf.get("spark.master", "")
+    if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job's work files")
     root = tempfile.mkdtemp(prefix="spreadscan-")
     spark.conf.set("spark.checkpoint.dir", root)

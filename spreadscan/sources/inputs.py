@@ -20,7 +20,10 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     one row group scans as one task, which would then parse every row alone; a
     round-robin exchange over the cores lets the parsing run in parallel.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the cluster (Spark Connect) keep the scan as is.
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)

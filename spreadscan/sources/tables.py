@@ -22,6 +22,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from spreadscan.operators.eod import latest_version
@@ -48,12 +49,6 @@ def _jdbc_props(t: TableTarget) -> dict:
     return {k: str(v) for k, v in t.properties.items()}
 
 
-def _exists_parquet(spark: SparkSession, path: str) -> bool:
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read(spark: SparkSession, target: TableTarget, schema: StructType | None = None,
          predicates: list[str] | None = None) -> DataFrame:
     """Current rows of the table. ``predicates`` (JDBC only) split the read into parallel
@@ -62,14 +57,16 @@ def read(spark: SparkSession, target: TableTarget, schema: StructType | None = N
         if predicates:
             return spark.read.jdbc(target.url, target.table, predicates=predicates, properties=_jdbc_props(target))
         return spark.read.jdbc(target.url, target.table, properties=_jdbc_props(target))
-    if not _exists_parquet(spark, target.path):
-        if schema is None:
-            raise FileNotFoundError(target.path)
-        return spark.createDataFrame([], schema)
     r = spark.read
     if schema is not None:
         r = r.schema(schema)
-    return r.parquet(target.path)
+    try:
+        return r.parquet(target.path)
+    except AnalysisException:
+        # A table that has never been written reads as empty.
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def append(df: DataFrame, target: TableTarget) -> int:

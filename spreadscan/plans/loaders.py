@@ -55,14 +55,22 @@ def load_market_data(pages: DataFrame, lake_root: str) -> dict:
     ):
         target = tables.TableTarget(path=f"{lake_root}/{name}", partition_by=LAKE_PARTITIONS)
         out[name] = tables.merge(_prepare(rows, fields, extra), target, key=BAR_KEY, order=FETCH_ORDER)
-    out["rejects"] = (eod_bad.withColumn("dataset", F.lit("eod"))
-                      .unionByName(intra_bad.withColumn("dataset", F.lit("intraday")))
-                      .unionByName(idx_bad.withColumn("dataset", F.lit("index"))))
-    out["flagged"] = P.page_checks(raw).where(F.col("reason").isNull() & F.col("count_mismatch")).select(
-        "response_id", "dataset")
+    rejects = (eod_bad.withColumn("dataset", F.lit("eod"))
+               .unionByName(intra_bad.withColumn("dataset", F.lit("intraday")))
+               .unionByName(idx_bad.withColumn("dataset", F.lit("index"))))
+    flagged = P.page_checks(raw).where(F.col("reason").isNull() & F.col("count_mismatch")).select(
+        "response_id", "dataset", "n_data")
+    out["rejects"] = _store_side_table(rejects, f"{lake_root}/rejects")
+    out["flagged"] = _store_side_table(flagged, f"{lake_root}/flagged_pages")
     return out
 
 
+def _store_side_table(df: DataFrame, path: str) -> DataFrame:
+    """Append a side result (rejects, flagged pages) with the load time, and return it as stored."""
+    df.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def market_data_loader(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Stored EOD bars after loading every stored API page into the lake."""
     lake_root = lake_root or work_dir(spark, "lake")
@@ -75,7 +83,8 @@ def intraday_lake_load(spark: SparkSession, data_dir: str, lake_root: str | None
     lake_root = lake_root or work_dir(spark, "lake")
     pages = read_table(spark, data_dir, "api_responses").where(F.col("dataset") == "intraday")
     raw = _archived(spark, pages, lake_root)
-    rows, _ = flatten_intraday(raw)
+    rows, rejects = flatten_intraday(raw)
+    _store_side_table(rejects, f"{lake_root}/rejects")
     target = tables.TableTarget(path=f"{lake_root}/intraday", partition_by=LAKE_PARTITIONS)
     stored = tables.merge(_prepare(rows, INTRADAY_FIELDS, ["interval"]), target, key=BAR_KEY, order=FETCH_ORDER)
     return stored.select(*INTRADAY_FIELDS, "ts", "trade_date", "interval")
@@ -103,11 +112,17 @@ def eod_from_requests(load_requests: DataFrame, pages: DataFrame) -> tuple[DataF
 
 def api_to_db_loader(spark: SparkSession, data_dir: str, target: tables.TableTarget | None = None) -> DataFrame:
     """EOD bars of configured requests merged into the bar table on (date, symbol, exchange)."""
-    bars, _ = eod_from_requests(read_table(spark, data_dir, "load_requests"),
-                                read_table(spark, data_dir, "api_responses"))
+    bars, rejects = eod_from_requests(read_table(spark, data_dir, "load_requests"),
+                                      read_table(spark, data_dir, "api_responses"))
     rows = bars.select(*EOD_FIELDS, "request_id", "fetched_at", "response_id",
                        (-F.col("position")).alias("neg_position"))
     target = target or tables.TableTarget(path=work_dir(spark, "eod-table"))
+    if target.path:
+        _store_side_table(rejects, f"{target.path}_rejects")
+    else:
+        tables.append(rejects.withColumn("loaded_at", F.current_timestamp()),
+                      tables.TableTarget(url=target.url, table=f"{target.table}_rejects",
+                                         properties=target.properties))
     merged = tables.merge(rows, target, key=BAR_KEY, order=FETCH_ORDER)
     return merged.select(*EOD_FIELDS, "request_id")
 

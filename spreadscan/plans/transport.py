@@ -254,7 +254,8 @@ def jdbc_scan(spark: SparkSession, data_dir: str, exchanges=("XKRN", "XHLD"), st
 def jdbc_append(spark: SparkSession, data_dir: str, target: tables.TableTarget | None = None) -> DataFrame:
     """Append EOD rows to an empty bar table and read the table back."""
     target = target or tables.TableTarget(path=work_dir(spark, "eod-table"))
-    tables.append(read_table(spark, data_dir, "eod_bars"), target)
+    written = tables.append(read_table(spark, data_dir, "eod_bars"), target)
+    log.info("eod rows appended to the bar table: %s", written)
     return tables.read(spark, target, schema=EOD_TABLE_SCHEMA)
 
 

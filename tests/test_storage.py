@@ -75,3 +75,18 @@ def test_topic_store_round_trip_and_order(spark):
 def test_row_count_in_one_pass(spark, small_dir):
     counts = transport.row_count(spark, small_dir)
     assert counts.agg(F.sum("n_rows")).first()[0] == read_table(spark, small_dir, "feed_messages").count()
+
+
+def test_market_data_loader_stores_rejects_and_flags(spark, odd_dir):
+    from spreadscan.plans import loaders
+
+    root = work_dir(spark, "t-loader")
+    out = loaders.load_market_data(read_table(spark, odd_dir, "api_responses"), root)
+    rejects = spark.read.parquet(f"{root}/rejects")
+    assert rejects.count() == out["rejects"].count() > 0
+    assert {r.reason for r in rejects.collect()} >= {"invalid_json", "no_response"}
+    flagged = spark.read.parquet(f"{root}/flagged_pages").collect()
+    assert all(r.dataset for r in flagged)
+    first = _rows(out["eod"])
+    again = loaders.load_market_data(read_table(spark, odd_dir, "api_responses"), root)
+    assert _rows(again["eod"]) == first

@@ -11,8 +11,9 @@ re-sends of a message count once.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from spreadscan.functions.columns import bar_time, is_json_object, is_utf8, utf8
+from spreadscan.functions.columns import bar_time, is_utf8, utf8
 from spreadscan.schemas import QUOTE_MESSAGE_SCHEMA
 
 QUOTE_TOPIC_PREFIX = "quotes."
@@ -26,15 +27,21 @@ def quote_records(feed: DataFrame, prefix: str = QUOTE_TOPIC_PREFIX) -> DataFram
 def decode_quotes(records: DataFrame) -> DataFrame:
     """Add ``q`` (the message parsed by name into the quote fields) and ``is_object``.
 
-    Each message is parsed once: the parse sits inside a one-row generator, so the
-    optimizer cannot copy it into every later predicate on its fields.
+    One parse per message: the text is read as the JSON array ``[text]``. Exactly one
+    non-null element means the text was exactly one JSON object; joined objects, cut-off
+    text, trailing characters and non-objects all fail that test. The parse sits inside a
+    one-row generator, so the optimizer cannot copy it into every later predicate.
     """
     text = utf8("msg_value")
-    parsed = F.struct(
-        (is_utf8("msg_value") & is_json_object(text)).alias("is_object"),
-        F.from_json(text, QUOTE_MESSAGE_SCHEMA).alias("q"),
+    arr = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(QUOTE_MESSAGE_SCHEMA))
+    parsed = F.struct(arr.alias("a"))
+    one = (F.size(F.col("a")) == 1) & F.col("a")[0].isNotNull()
+    return (
+        records.select("*", F.inline(F.array(parsed)))
+        .withColumn("is_object", F.coalesce(is_utf8("msg_value") & one, F.lit(False)))
+        .withColumn("q", F.when(F.col("is_object"), F.col("a")[0]))
+        .drop("a")
     )
-    return records.select("*", F.inline(F.array(parsed)))
 
 
 def usable_quotes(records: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference data: the exchange dictionary, currency lookups and ticker listings."""
+"""Dictionaries and lookups: the exchange dictionary, currency lookups and ticker listings."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

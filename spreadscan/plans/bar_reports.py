@@ -1,4 +1,4 @@
-"""Jobs over stored bars and reference data: period figures, intraday checks, dictionaries.
+"""Jobs over stored bars, dictionaries and lookups: period figures, intraday checks, dictionary checks.
 
 Default period: trade days 2024-03-04 to 2024-03-29; default pair XKRN / XHLD.
 """

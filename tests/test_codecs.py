@@ -33,6 +33,7 @@ def test_avro_round_trip_keeps_nulls(spark, small_dir):
 
 
 def test_avro_rejects_malformed_values(spark):
+    # made up for the test: a wrong magic byte, a short value, a truncated double
     vals = spark.createDataFrame([(b"\x01\x00\x00\x00\x01\x00",), (b"\x00\x00",), (b"\x00\x00\x00\x00\x01\x02\x00",)],
                                  "value binary")
     reasons = sorted(r.reason for r in decode_bars(vals)[1].collect())
@@ -40,6 +41,7 @@ def test_avro_rejects_malformed_values(spark):
 
 
 def test_positional_price_messages(spark):
+    # made up for the test: a complete message, a short one, one with padded fields
     rows = [("pm.XA", 0, 1, "2024-01-02 10:00:00", "A", "2024-01-02T10:00:00+0000,A,XA,1.0,,0.5"),
             ("pm.XA", 0, 2, "2024-01-02 10:00:00", "A", "2024-01-02T10:00:00+0000,A,XA,1.0"),
             ("pm.XA", 0, 3, "2024-01-02 10:00:00", "A", " d , t ,XA,1,2,3")]
@@ -51,6 +53,7 @@ def test_positional_price_messages(spark):
 
 
 def test_result_messages_round_trip(spark):
+    # made up for the test: one result message and one with too few fields
     text = "2024-02-05T10:00:00+0000,AAA,XKRN/XHLD,100.500000/99.000000,1.515152,17"
     rows = [("arb.results", 0, 1, "2024-02-05 10:16:00", "AAA", text),
             ("arb.results", 0, 2, "2024-02-05 10:16:00", "AAA", "a,b,c")]

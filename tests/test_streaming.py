@@ -27,6 +27,7 @@ def add_end(spark, store, exchanges):
 
 
 def _late_hand_case(spark):
+    # made up for the test: the hand-computed day plus one quote that reaches the broker late
     late = [("quotes.XNAS", 0, 11, "2024-01-02 11:20:00", "AAA", quote_json("2024-01-02T10:32:00+0000", "AAA", "XNAS", 500.0))]
     return hand_case(spark).unionByName(feed(spark, late))
 

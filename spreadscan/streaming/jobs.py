@@ -36,7 +36,7 @@ def clean_quotes(spark: SparkSession, store: str, exchanges, kafka: dict | None
                  lateness: int = Q.LATENESS_MINUTES, minutes: int = Q.WINDOW_MINUTES) -> DataFrame:
     """De-duplicated quotes of the chosen exchanges; late ones are counted in the
     query's observed metrics and then dropped."""
-    d = Q.distinct_quotes(Q.subscribe(spark, store, exchanges, lateness, minutes, kafka))
+    d = Q.distinct_quotes(Q.subscribe(spark, store, exchanges, lateness, minutes, kafka), minutes)
     counted = d.observe(LATE_METRIC, F.count(F.when(Q.late_flag(lateness, minutes), F.lit(1))).alias("n_late"))
     return Q.on_time(counted, lateness, minutes)
 
@@ -118,7 +118,7 @@ def interval_bar_stream(spark: SparkSession, store: str, exchanges, minutes: int
 
 def late_quote_stream(spark: SparkSession, store: str, exchanges, minutes: int = 15, lateness: int = 30,
                       kafka: dict | None = None) -> DataFrame:
-    d = Q.distinct_quotes(Q.subscribe(spark, store, exchanges, lateness, minutes, kafka))
+    d = Q.distinct_quotes(Q.subscribe(spark, store, exchanges, lateness, minutes, kafka), minutes)
     return Q.late_report(Q.late(d, lateness, minutes))
 
 

@@ -8,33 +8,51 @@ one row, so there is no per-record Python.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from spreadscan.functions.columns import bar_time, is_json_object, is_single_json
-from spreadscan.schemas import DATASET_RECORDS, PAGINATION_SCHEMA, envelope_schema
+from spreadscan.functions.columns import bar_time
+from spreadscan.schemas import DATASET_RECORDS, PAGINATION_SCHEMA
 
 MAX_PAGES = 9999
 
 
-def _data_len() -> F.Column:
-    return F.json_array_length(F.get_json_object(F.col("body"), "$.data"))
+# What a page is read as: the body wrapped in [ ], so a body that is exactly one JSON
+# object gives one element; data elements stay raw JSON text, parsed later by kind.
+PAGE_PROBE = T.ArrayType(T.StructType([
+    T.StructField("pagination", PAGINATION_SCHEMA),
+    T.StructField("data", T.ArrayType(T.StringType())),
+]))
 
 
 def page_checks(pages: DataFrame) -> DataFrame:
-    """Add ``reason`` (why the page cannot be used, null if usable), ``n_data`` and
-    ``count_mismatch`` (pagination.count differs from the data array's length)."""
-    body = F.col("body")
-    single = is_single_json(body)
-    obj = single & is_json_object(body)
-    n_data = F.when(obj, _data_len())
+    """Add ``reason`` (why the page cannot be used, null if usable), ``n_data``,
+    ``count_mismatch`` (pagination.count differs from the data array's length), and the
+    parsed ``pagination`` and raw ``data`` elements of object bodies.
+
+    The body is parsed once, inside a one-row generator. Only bodies that do not read as
+    an array of objects get a second, schema-less look, to tell a single non-object
+    value ('no_envelope') from text that is not one JSON value ('invalid_json').
+    """
+    wrapped = F.concat(F.lit("["), F.col("body"), F.lit("]"))
+    probed = pages.select("*", F.inline(F.array(F.struct(F.from_json(wrapped, PAGE_PROBE).alias("_p")))))
+    p = F.col("_p")
+    single = F.when(p.isNull(), F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))).otherwise(
+        F.size(p) == 1)
+    obj = F.coalesce((F.size(p) == 1) & p[0].isNotNull(), F.lit(False))
+    data = F.when(obj, p[0]["data"])
+    n_data = F.when(data.isNotNull(), F.size(data))
     reason = (
         F.when(F.col("http_status").isNull(), F.lit("no_response"))
         .when(F.col("http_status") != 200, F.lit("http_error"))
         .when(~single, F.lit("invalid_json"))
-        .when(~obj | n_data.isNull(), F.lit("no_envelope"))
+        .when(~obj | data.isNull(), F.lit("no_envelope"))
+    )
+    pagination = F.when(obj, p[0]["pagination"])
+    mismatch = F.coalesce(pagination["count"] != n_data, F.lit(False))
+    return probed.select(
+        *pages.columns, reason.alias("reason"), n_data.alias("n_data"), mismatch.alias("count_mismatch"),
+        single.alias("is_json"), pagination.alias("pagination"), data.alias("data_raw"),
     )
-    count = F.get_json_object(body, "$.pagination.count").cast("long")
-    mismatch = F.coalesce(count != n_data, F.lit(False))
-    return pages.select("*", reason.alias("reason"), n_data.alias("n_data"), mismatch.alias("count_mismatch"))
 
 
 def response_rejects(pages: DataFrame) -> DataFrame:
@@ -61,12 +79,14 @@ def page_rejects(pages: DataFrame, dataset: str) -> DataFrame:
 
 def explode_records(pages: DataFrame, dataset: str) -> DataFrame:
     """One row per data element of the usable pages: ``rec`` (typed struct), ``position``
-    (0-based index in its array) and the page columns."""
-    env = F.from_json(F.col("body"), envelope_schema(DATASET_RECORDS[dataset]))
-    parsed = usable_pages(pages, dataset).drop("reason").withColumn("env", env)
+    (0-based index in its array) and the page columns. Each element is parsed once, inside
+    the generator; an element that is not an object gives a null ``rec``."""
+    schema = DATASET_RECORDS[dataset]
+    parsed = usable_pages(pages, dataset).drop("reason")
+    recs = F.transform(F.col("data_raw"), lambda x: F.from_json(x, schema))
     return parsed.select(
-        "*", F.posexplode(F.col("env.data")).alias("position", "rec")
-    ).drop("env").withColumn("position", F.col("position").cast("int"))
+        "*", F.posexplode(recs).alias("position", "rec")
+    ).drop("data_raw", "pagination").withColumn("position", F.col("position").cast("int"))
 
 
 def split_records(records: DataFrame, required: list[str], time_field: str | None = "date"):
@@ -104,21 +124,19 @@ def flatten(pages: DataFrame, dataset: str, required: list[str], time_field: str
     return kept, bad_page.unionByName(bad_rec)
 
 
-def first_pages(pages: DataFrame) -> DataFrame:
-    """First pages that report their total and page size."""
-    body = F.col("body")
-    pag = F.from_json(F.get_json_object(body, "$.pagination"), PAGINATION_SCHEMA)
-    return (
-        pages.where((F.col("page_offset") == 0) & (F.col("http_status") == 200) & is_json_object(body))
-        .withColumn("pag", pag)
-        .where(F.col("pag.total").isNotNull() & F.col("pag.limit").isNotNull())
-    )
+def first_pages(checked: DataFrame) -> DataFrame:
+    """First pages (offset 0, status 200, an object body) that report their total and page size."""
+    return checked.where(
+        (F.col("page_offset") == 0) & (F.col("http_status") == 200)
+        & F.col("pagination.total").isNotNull() & F.col("pagination.limit").isNotNull()
+    ).withColumn("pag", F.col("pagination"))
 
 
 def page_plan(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Every page offset each result needs, 0, L, 2L, ... below its total, and whether a
     usable copy of that page was fetched. More than ``max_pages`` pages is an error."""
-    fp = first_pages(pages).where(F.col("pag.total") > 0)
+    probed = page_checks(pages)
+    fp = first_pages(probed).where(F.col("pag.total") > 0)
     total, limit = F.col("pag.total"), F.col("pag.limit")
     n_pages = F.ceil(total / limit)
     checked = fp.select(
@@ -134,7 +152,7 @@ def page_plan(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("total") - 1, F.col("page_limit"))).alias("page_offset"),
     )
     got = (
-        pages.where((F.col("http_status") == 200) & is_single_json(F.col("body")))
+        probed.where((F.col("http_status") == 200) & F.col("is_json"))
         .select(
             F.col("request_id").alias("g_request_id"), F.col("dataset").alias("g_dataset"),
             F.col("exchange").alias("g_exchange"), F.col("symbol").alias("g_symbol"),

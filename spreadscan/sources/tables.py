@@ -138,7 +138,18 @@ def merge(df: DataFrame, target: TableTarget, key: list[str], order: list[str])
                                       f"DROP TABLE {stage}"])
         return read(spark, target)
 
-    current = read(spark, target, schema=rows.schema)
+    try:
+        current = spark.read.schema(rows.schema).parquet(target.path)
+    except AnalysisException:
+        current = None
+    if current is None:
+        # First load: nothing stored yet, so the reduced rows are the table.
+        first = rows.hint("rebalance", *target.partition_by) if target.partition_by else rows
+        w = first.write.mode("errorifexists")
+        if target.partition_by:
+            w = w.partitionBy(*target.partition_by)
+        w.parquet(target.path)
+        return read(spark, target, schema=rows.schema)
     if target.partition_by:
         touched = rows.select(*target.partition_by).distinct()
         current = current.join(touched, target.partition_by, "left_semi")

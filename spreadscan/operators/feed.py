@@ -118,8 +118,9 @@ def active_symbols_estimate(quotes: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def snapshot(converted: DataFrame, as_of) -> DataFrame:
-    """Latest converted quote per (symbol, exchange) strictly before ``as_of``."""
-    as_of_col = F.lit(as_of).cast("timestamp") if isinstance(as_of, str) else F.lit(as_of)
+    """Latest converted quote per (symbol, exchange) strictly before ``as_of`` (text with an
+    offset, such as ``2024-03-20T00:00:00+0000``, or a datetime)."""
+    as_of_col = bar_time(F.lit(as_of)) if isinstance(as_of, str) else F.lit(as_of)
     pick = F.max(F.struct("ts", "msg_offset", "price", "price_base")).alias("p")
     return (
         converted.where(F.col("ts") < as_of_col)

@@ -99,7 +99,7 @@ def eod_from_requests(load_requests: DataFrame, pages: DataFrame) -> tuple[DataF
     mine = pages.join(eod_req, "request_id", "left_semi")
     rows, rejects = flatten_eod(mine)
     day = utc_day("ts")
-    inside = day.between(F.to_date("page_from"), F.to_date("page_to"))
+    inside = day.between(F.try_to_date("page_from", "yyyy-MM-dd"), F.try_to_date("page_to", "yyyy-MM-dd"))
     with_range = rows.join(
         mine.select("response_id", F.col("date_from").alias("page_from"), F.col("date_to").alias("page_to")),
         "response_id",

@@ -13,7 +13,7 @@ from spreadscan.sources.inputs import read_table
 EXCHANGE_A = "XKRN"
 EXCHANGE_B = "XHLD"
 WINDOW_MINUTES = 15
-SNAPSHOT_AS_OF = "2024-03-20 00:00:00"
+SNAPSHOT_AS_OF = "2024-03-20T00:00:00+0000"
 TARGET_CURRENCY = "USD"
 
 

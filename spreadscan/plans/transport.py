@@ -247,8 +247,17 @@ def jdbc_scan(spark: SparkSession, data_dir: str, exchanges=("XKRN", "XHLD"), st
         target = tables.TableTarget(path=work_dir(spark, "eod-table"))
         tables.append(read_table(spark, data_dir, "eod_bars"), target)
     t = tables.read(spark, target, schema=EOD_TABLE_SCHEMA)
-    day = F.substring("date", 1, 10)
-    return t.where(F.col("exchange").isin(list(exchanges)) & (day >= F.lit(start)) & (day <= F.lit(end)))
+    return t.where(F.col("exchange").isin(list(exchanges)) & date_prefix_between("date", start, end))
+
+
+def date_prefix_between(col: str, start: str, end: str) -> F.Column:
+    """The first len(start) characters of ``col`` lie in [start, end] (bounds of equal length).
+
+    Written as a plain string range, which databases and Parquet statistics can use:
+    the prefix is at most ``end`` exactly when the text sorts before ``end``'s successor.
+    """
+    successor = end[:-1] + chr(ord(end[-1]) + 1)
+    return (F.col(col) >= F.lit(start)) & (F.col(col) < F.lit(successor))
 
 
 def jdbc_append(spark: SparkSession, data_dir: str, target: tables.TableTarget | None = None) -> DataFrame:

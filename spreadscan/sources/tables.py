@@ -50,13 +50,22 @@ def _jdbc_props(t: TableTarget) -> dict:
 
 
 def read(spark: SparkSession, target: TableTarget, schema: StructType | None = None,
-         predicates: list[str] | None = None) -> DataFrame:
-    """Current rows of the table. ``predicates`` (JDBC only) split the read into parallel
-    range queries, one per predicate."""
+         predicates: list[str] | None = None, partition_column: str | None = None,
+         bounds: tuple | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Current rows of the table.
+
+    On JDBC the read runs as parallel queries: one per entry of ``predicates``, or
+    ``num_partitions`` ranges of a numeric or date ``partition_column`` between ``bounds``.
+    Filters applied to the returned frame reach the database.
+    """
     if target.is_jdbc:
+        props = _jdbc_props(target)
         if predicates:
-            return spark.read.jdbc(target.url, target.table, predicates=predicates, properties=_jdbc_props(target))
-        return spark.read.jdbc(target.url, target.table, properties=_jdbc_props(target))
+            return spark.read.jdbc(target.url, target.table, predicates=predicates, properties=props)
+        if partition_column:
+            return spark.read.jdbc(target.url, target.table, column=partition_column, lowerBound=bounds[0],
+                                   upperBound=bounds[1], numPartitions=num_partitions, properties=props)
+        return spark.read.jdbc(target.url, target.table, properties=props)
     r = spark.read
     if schema is not None:
         r = r.schema(schema)

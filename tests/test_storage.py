@@ -90,3 +90,24 @@ def test_market_data_loader_stores_rejects_and_flags(spark, odd_dir):
     first = _rows(out["eod"])
     again = loaders.load_market_data(read_table(spark, odd_dir, "api_responses"), root)
     assert _rows(again["eod"]) == first
+
+
+def test_bar_table_scan_pushes_its_filters(spark, small_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        scan = transport.jdbc_scan(spark, small_dir)
+        plan = scan._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(date,2024-03-11)" in plan and "LessThan(date,2024-03-16)" in plan
+    assert "In(exchange" in plan
+
+
+def test_date_prefix_range_equals_prefix_comparison(spark):
+    # made up for the test: dates of several shapes, including short and malformed text
+    dates = ["2024-03-10T23:59:59+0000", "2024-03-11", "2024-03-11T00:00:00+0000", "2024-03-15T23:00:00+0000",
+             "2024-03-15", "2024-03-15X", "2024-03-16T00:00:00+0000", "2024-03-1", "2024-03-2", "", None, "zz"]
+    df = spark.createDataFrame([(d,) for d in dates], "date string")
+    fast = {r.date for r in df.where(transport.date_prefix_between("date", "2024-03-11", "2024-03-15")).collect()}
+    slow = {r.date for r in df.where(F.substring("date", 1, 10).between("2024-03-11", "2024-03-15")).collect()}
+    assert fast == slow

@@ -137,7 +137,7 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.topic_counts(_feed(spark, data_dir))
 
 
-def topic_readback(spark: SparkSession, data_dir: str, preview_rows: int = 20, show: bool = False) -> DataFrame:
+def topic_readback(spark: SparkSession, data_dir: str, preview_rows: int = 20, show: bool = True) -> DataFrame:
     """EOD topic decoded into typed bars; with ``show`` prints the count and a preview."""
     recs = feed.distinct_records(topics.read_topics(spark, f"{data_dir}/feed_messages.parquet", [EOD_TOPIC]))
     bars = decode_eod_json(recs)
@@ -220,14 +220,22 @@ def union_batches(batches: list[DataFrame], schema=EOD_TABLE_SCHEMA) -> DataFram
     return reduce(lambda a, b: a.unionByName(b), [b.select(*schema.fieldNames()) for b in batches])
 
 
-def union_of_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """EOD bars split into batches by the UTC day of loaded_at, then combined again."""
+def union_of_daily_batches(spark: SparkSession, data_dir: str, staging: str | None = None) -> DataFrame:
+    """EOD bars delivered as one batch per UTC day of loaded_at, combined again.
+
+    The bars are written once, partitioned by load day, as separate loads would land;
+    each batch then reads only its own folder, so the union reads the data once.
+    """
     bars = read_table(spark, data_dir, "eod_bars")
-    day = utc_day("loaded_at")
-    days = [r[0] for r in bars.select(day.alias("d")).distinct().orderBy("d").collect()]
-    batches = [bars.where(day == F.lit(d)) for d in days]
-    nulls = bars.where(F.col("loaded_at").isNull())
-    return union_batches(batches + [nulls])
+    staging = staging or work_dir(spark, "daily-batches")
+    bars.withColumn("load_day", utc_day("loaded_at")).write.partitionBy("load_day").parquet(staging)
+    days = [r[0] for r in spark.read.parquet(staging).select("load_day").distinct().collect()]
+    folder = {d: "__HIVE_DEFAULT_PARTITION__" if d is None else str(d) for d in days}
+    batches = [
+        spark.read.schema(EOD_TABLE_SCHEMA).parquet(f"{staging}/load_day={folder[d]}")
+        for d in sorted(days, key=lambda d: (d is None, str(d)))
+    ]
+    return union_batches(batches)
 
 
 def preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

@@ -177,12 +177,18 @@ def publish_by_exchange(spark: SparkSession, data_dir: str, store: str | None =
     return rec
 
 
+def quote_feed_records(intraday: DataFrame) -> DataFrame:
+    """Intraday bars with a price as quote-topic records: one ``quotes.<MIC>`` topic per
+    exchange, keyed by symbol, the nine fields as JSON (nulls left out), and ``ts``."""
+    bars = E.latest_version(intraday, order=["loaded_at"]) if "loaded_at" in intraday.columns else intraday
+    ok = bars.withColumn("ts", bar_time("date")).where(F.col("ts").isNotNull() & F.col("last").isNotNull())
+    return ok.select(F.concat(F.lit("quotes."), F.col("exchange")).alias("topic"), F.col("symbol").alias("key"),
+                     M.json_value(INTRADAY_FIELDS).alias("value"), "ts")
+
+
 def exchange_feed_producer(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Stored intraday bars with a price to one quote topic per exchange, oldest first."""
-    bars = E.latest_version(read_table(spark, data_dir, "intraday_bars"), order=["loaded_at"])
-    ok = bars.withColumn("ts", bar_time("date")).where(F.col("ts").isNotNull() & F.col("last").isNotNull())
-    rec = ok.select(F.concat(F.lit("quotes."), F.col("exchange")).alias("topic"), F.col("symbol").alias("key"),
-                    M.json_value(INTRADAY_FIELDS).alias("value"), "ts")
+    rec = quote_feed_records(read_table(spark, data_dir, "intraday_bars"))
     store = store or work_dir(spark, "topics")
     topics.write_topics(rec, store, order_col="ts")
     return rec

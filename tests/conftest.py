@@ -54,3 +54,8 @@ def odd_dir():
 @pytest.fixture(scope="session")
 def odd_duck(odd_dir):
     return duck_views(odd_dir)
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(_data_root(), "sf0.1")

@@ -122,20 +122,60 @@ def late_quote_stream(spark: SparkSession, store: str, exchanges, minutes: int =
     return Q.late_report(Q.late(d, lateness, minutes))
 
 
+def archive_batch(batch: DataFrame, lake_path: str, partition_by=("exchange", "trade_date")) -> None:
+    """Add one micro-batch of quotes to the quote lake, each (topic, message) once.
+
+    Only messages the lake does not hold yet are appended, so a replayed batch adds
+    nothing and stored files are never rewritten on the common path. Stored copies are
+    looked up within the batch's quote-time range (copies share their quote time) and
+    touched partitions only. If a message arrives again with a lower (slot, msg_offset)
+    than the stored copy, the touched partitions are merged instead (rare).
+    """
+    from pyspark.errors import AnalysisException
+
+    from spreadscan.operators.quotes import distinct_messages, record_rank
+
+    spark = batch.sparkSession
+    rows = distinct_messages(batch).persist()
+    try:
+        try:
+            stored = spark.read.schema(rows.schema).parquet(lake_path)
+        except AnalysisException:
+            stored = None
+        parts = list(partition_by)
+        if stored is None:
+            rows.hint("rebalance", *parts).write.mode("append").partitionBy(*parts).parquet(lake_path)
+            return
+        lo, hi = rows.agg(F.min("ts"), F.max("ts")).first()
+        if lo is None:
+            return
+        key = ["topic", "msg_value"]
+        held = (stored.where(F.col("ts").between(lo, hi)).join(rows.select(*parts).distinct(), parts, "left_semi")
+                .select(*key, record_rank().alias("held_rank")))
+        lower = rows.join(held, key).where(record_rank() < F.col("held_rank"))
+        if not lower.isEmpty():
+            tables.merge(rows, tables.TableTarget(path=lake_path, partition_by=parts), key=key,
+                         order=["-slot", "-msg_offset"])
+            return
+        new = rows.join(held.select(*key), key, "left_anti")
+        new.hint("rebalance", *parts).write.mode("append").partitionBy(*parts).parquet(lake_path)
+    finally:
+        rows.unpersist()
+
+
 def archive_quotes(spark: SparkSession, store: str, exchanges, lake_path: str, checkpoint: str,
                    kafka: dict | None = None, available_now: bool = True):
-    """Every usable quote, late ones included, merged into the lake per micro-batch on
-    (topic, message); the copy with the lowest (slot, msg_offset) stays. Replaying a batch
-    after a restart changes nothing, and no watermark limits how late a quote may come."""
+    """Every usable quote, late ones included, into the lake by exchange and trade date,
+    each (topic, message) once with its lowest (slot, msg_offset). Replaying a batch after
+    a restart changes nothing, and no watermark limits how late a quote may come."""
     from spreadscan.operators.quotes import quote_records, usable_quotes
     from spreadscan.sources.topics import stream_topics
 
     recs = stream_topics(spark, store, [f"quotes.{m}" for m in exchanges], kafka)
     q = usable_quotes(quote_records(recs)).withColumn("trade_date", utc_day("ts"))
-    target = tables.TableTarget(path=lake_path, partition_by=["exchange", "trade_date"])
 
     def sink(batch: DataFrame, batch_id: int):
-        tables.merge(batch, target, key=["topic", "msg_value"], order=["-slot", "-msg_offset"])
+        archive_batch(batch, lake_path)
 
     w = q.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _run(w, available_now)

@@ -103,3 +103,18 @@ def test_arbitrage_sink_restart_equals_one_run(spark):
     assert len(once) == 3
     files = spark.read.parquet(f"{out}/files").where("symbol <> 'ZZZ'")
     assert files.count() == 3
+
+
+def test_archive_keeps_lowest_copy_when_it_arrives_later(spark):
+    # made up for the test: one quote first seen on slot 1, re-sent later on slot 0
+    msg = quote_json("2024-01-02T10:01:00+0000", "AAA", "XNAS", 100.0)
+    first = feed(spark, [("quotes.XNAS", 1, 7, "2024-01-02 10:01:01", "AAA", msg)])
+    later = feed(spark, [("quotes.XNAS", 0, 9, "2024-01-02 10:09:00", None, msg),
+                         ("quotes.XNAS", 1, 7, "2024-01-02 10:01:01", "AAA", msg)])
+    store = _store(spark, first, ["XNAS"], end=False)
+    out = work_dir(spark, "t-archive-lower")
+    jobs.archive_quotes(spark, store, ["XNAS"], f"{out}/lake", f"{out}/cp")
+    later.write.mode("append").partitionBy("topic").parquet(store)
+    jobs.archive_quotes(spark, store, ["XNAS"], f"{out}/lake", f"{out}/cp")
+    rows = spark.read.parquet(f"{out}/lake").collect()
+    assert [(r.slot, r.msg_offset) for r in rows] == [(0, 9)]

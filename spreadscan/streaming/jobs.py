@@ -82,8 +82,10 @@ def arbitrage_to_sinks(results: DataFrame, checkpoint: str, exchange_a: str, exc
                                                        "price_diff_prc", "batch_id"]).alias("value"))
                 topics.write_topics(rec, topic_store, kafka=kafka)
             if table is not None:
-                tables.merge(msgs.withColumn("batch_no", F.lit(batch_id)), table,
-                             key=["date", "ticker", "price_diff_srcs"], order=["batch_no"])
+                # ``day`` lets a Parquet results table be partitioned by day, so a batch
+                # rewrites only the days it touches.
+                rows = msgs.withColumn("batch_no", F.lit(batch_id)).withColumn("day", F.substring("date", 1, 10))
+                tables.merge(rows, table, key=["date", "ticker", "price_diff_srcs"], order=["batch_no"])
         finally:
             batch.unpersist()
 

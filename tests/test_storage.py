@@ -111,3 +111,15 @@ def test_date_prefix_range_equals_prefix_comparison(spark):
     fast = {r.date for r in df.where(transport.date_prefix_between("date", "2024-03-11", "2024-03-15")).collect()}
     slow = {r.date for r in df.where(F.substring("date", 1, 10).between("2024-03-11", "2024-03-15")).collect()}
     assert fast == slow
+
+
+def test_topic_write_copies_every_record(spark, data_dir):
+    src = read_table(spark, data_dir, "feed_messages").where("topic = 'pm.XLAV'").dropDuplicates(
+        ["topic", "slot", "msg_offset"])
+    back = transport.topic_write(spark, data_dir, source="pm.XLAV", target="replay.XLAV",
+                                 store=work_dir(spark, "t-replay"))
+    assert back.where("topic <> 'replay.XLAV'").count() == 0
+    got = back.select(F.col("key").alias("k"), F.col("value").alias("v"))
+    want = src.select(F.col("msg_key").alias("k"), F.col("msg_value").alias("v"))
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -360,3 +360,24 @@ UNION ALL
 SELECT symbol, mic, name, has_intraday, has_eod, country, 'stored' AS source FROM s
 WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.symbol = s.symbol AND f.mic = s.mic)
 """
+
+# Episodes and alerts of the arbitrage stream: on-time quotes only.
+STREAM_SPREAD_ALERTS_SQL = QUOTES_CTE.replace(
+    "FROM quotes q JOIN cur c ON q.exchange = c.mic",
+    f"FROM (SELECT * FROM quotes WHERE {_ON_TIME}) q JOIN cur c ON q.exchange = c.mic",
+) + """
+, nz AS (
+  SELECT symbol, window_start, CAST(sign(pa - pb) AS INTEGER) AS sign,
+         abs(100 * CAST(pa - pb AS DOUBLE) / CAST(pb AS DOUBLE)) AS abs_pct,
+         CAST(epoch(window_start) / 900 AS BIGINT) AS idx
+  FROM pair WHERE pa <> pb
+), runs AS (
+  SELECT *, idx - row_number() OVER (PARTITION BY symbol, sign ORDER BY idx) AS run FROM nz
+), ep AS (
+  SELECT symbol, min(window_start) AS episode_start, max(window_start) + INTERVAL 15 MINUTE AS episode_end,
+         count(*) AS n_windows, sign, round(max(abs_pct), 6) AS max_abs_pct
+  FROM runs GROUP BY symbol, sign, run
+)
+SELECT *, CASE WHEN sign > 0 THEN 'XHLD' ELSE 'XKRN' END AS buy_exchange FROM ep
+WHERE n_windows >= 2 AND max_abs_pct >= 0.1
+"""

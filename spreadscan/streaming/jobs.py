@@ -226,3 +226,14 @@ def exchange_activity_stream(spark: SparkSession, store: str, exchanges, minutes
     )
     return per_day.select("exchange", utc_day(F.col("day.start")).alias("trade_date"), "n_quotes", "n_symbols",
                           "first_ts", "last_ts", "late_quotes")
+
+
+def spread_alert_stream(spark: SparkSession, store: str, currencies: DataFrame, rates: DataFrame,
+                        exchange_a: str, exchange_b: str, min_windows: int = 2, min_abs_pct: float = 0.1,
+                        minutes: int = 15, lateness: int = 30, kafka: dict | None = None) -> DataFrame:
+    """Arbitrage episodes long and wide enough to act on, as a stream, with the exchange to buy on."""
+    q = clean_quotes(spark, store, [exchange_a, exchange_b], kafka, lateness, minutes)
+    paired = A.pair_windows(A.convert(q, currencies, rates), exchange_a, exchange_b, minutes)
+    ep = A.episodes(paired, minutes)
+    return ep.where((F.col("n_windows") >= min_windows) & (F.col("max_abs_pct") >= min_abs_pct)).withColumn(
+        "buy_exchange", F.when(F.col("sign") > 0, F.lit(exchange_b)).otherwise(F.lit(exchange_a)))

@@ -90,18 +90,22 @@ def interval_bars(quotes: DataFrame, minutes: int = 15) -> DataFrame:
 
 def exchange_activity(quotes: DataFrame, late_minutes: int = 30) -> DataFrame:
     """Per exchange and UTC day: quotes, distinct symbols, first and last time, and quotes
-    that reached the broker more than ``late_minutes`` after their time."""
+    that reached the broker more than ``late_minutes`` after their time.
+
+    Two aggregates: per (exchange, day, symbol) first, which collapses map-side to one row
+    per symbol, then per (exchange, day), where counting rows counts symbols exactly.
+    """
     late = F.col("msg_ts") > F.col("ts") + F.expr(f"INTERVAL {late_minutes} MINUTES")
-    return (
-        quotes.withColumn("trade_date", utc_day("ts"))
-        .groupBy("exchange", "trade_date")
-        .agg(
-            F.count(F.lit(1)).alias("n_quotes"),
-            F.count_distinct("symbol").alias("n_symbols"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count(F.when(late, F.lit(1))).alias("late_quotes"),
-        )
+    per_symbol = quotes.withColumn("trade_date", utc_day("ts")).groupBy("exchange", "trade_date", "symbol").agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.count(F.when(late, F.lit(1))).alias("late"),
+    )
+    return per_symbol.groupBy("exchange", "trade_date").agg(
+        F.sum("n").alias("n_quotes"),
+        F.count(F.lit(1)).alias("n_symbols"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("late").alias("late_quotes"),
     )
 
 

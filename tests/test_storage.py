@@ -123,3 +123,13 @@ def test_topic_write_copies_every_record(spark, data_dir):
     want = src.select(F.col("msg_key").alias("k"), F.col("msg_value").alias("v"))
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_period_jobs_rerun_gives_the_same_table(spark, data_dir):
+    from spreadscan.plans import bar_reports
+
+    for job, name in ((bar_reports.period_spread, "t-period"), (bar_reports.arbitrage_batch, "t-batch")):
+        target = tables.TableTarget(path=work_dir(spark, name))
+        first = _rows(job(spark, data_dir, target=target))
+        again = _rows(job(spark, data_dir, target=target))
+        assert first == again and len(first) > 0

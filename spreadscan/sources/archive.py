@@ -36,3 +36,27 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """All archived pages, with the exact bodies."""
     cols = [f.name for f in ARCHIVE_SCHEMA.fields]
     return spark.read.schema(ARCHIVE_SCHEMA).option("timestampFormat", TS_FORMAT).json(path).select(*cols)
+
+
+def read_body_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
+    """Saved API bodies, one JSON envelope per file (possibly over many lines), as page rows.
+
+    Each file becomes one row with the whole text as ``body``, status 200, the file's
+    modification time as ``fetched_at`` and an id derived from the file path, so the page
+    checks and flatteners apply unchanged.
+    """
+    from pyspark.sql import functions as F
+
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("value").alias("body"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+    )
+    nulls = {f.name: F.lit(None).cast(f.dataType) for f in ARCHIVE_SCHEMA.fields}
+    cols = {**nulls,
+            "response_id": F.abs(F.xxhash64("file")),
+            "dataset": F.lit(dataset),
+            "page_offset": F.lit(0).cast("long"),
+            "fetched_at": F.col("fetched_at"),
+            "http_status": F.lit(200),
+            "body": F.col("body")}
+    return files.select(*[cols[f.name].alias(f.name) for f in ARCHIVE_SCHEMA.fields])

@@ -133,3 +133,25 @@ def test_period_jobs_rerun_gives_the_same_table(spark, data_dir):
         first = _rows(job(spark, data_dir, target=target))
         again = _rows(job(spark, data_dir, target=target))
         assert first == again and len(first) > 0
+
+
+def test_saved_body_files_read_whole(spark):
+    import os
+
+    from spreadscan.plans.api_pages import flatten_exchanges
+
+    path = work_dir(spark, "t-bodies").replace("file:", "")
+    os.makedirs(path)
+    # made up for the test: one pretty-printed envelope and one body that is not JSON
+    pretty = ('{\n  "pagination": {"limit": 1000, "offset": 0, "count": 2, "total": 2},\n  "data": [\n'
+              '    {"name": "Börse Zürich", "mic": "XZUR", "currency": {"code": "CHF"}},\n'
+              '    {"name": "Karnwell", "mic": "XKRN", "timezone": null}\n  ]\n}\n')
+    with open(os.path.join(path, "a.json"), "w", encoding="utf-8") as f:
+        f.write(pretty)
+    with open(os.path.join(path, "b.json"), "w", encoding="utf-8") as f:
+        f.write('{"mic": "XA"},{"mic": "XB"}')
+    pages = archive.read_body_files(spark, path, "exchanges")
+    assert sorted(len(r.body) for r in pages.collect()) == sorted([len(pretty), len('{"mic": "XA"},{"mic": "XB"}')])
+    rows, rejects = flatten_exchanges(pages)
+    assert sorted((r.mic, r.currency_code) for r in rows.collect()) == [("XKRN", None), ("XZUR", "CHF")]
+    assert [r.reason for r in rejects.collect()] == ["invalid_json"]

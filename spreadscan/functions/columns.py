@@ -59,17 +59,6 @@ def blank_to_null(c) -> Column:
     return F.when(t != F.lit(""), t)
 
 
-def is_single_json(text) -> Column:
-    """True when the text is exactly one JSON value (joined or cut-off values fail)."""
-    wrapped = F.concat(F.lit("["), col_(text), F.lit("]"))
-    return F.coalesce(F.json_array_length(wrapped) == F.lit(1), F.lit(False))
-
-
-def is_json_object(text) -> Column:
-    """True when the text is exactly one JSON value and that value is an object."""
-    return is_single_json(text) & F.ltrim(col_(text)).startswith("{")
-
-
 def utf8(c) -> Column:
     """Read bytes as UTF-8 text, byte for byte (no re-encoding)."""
     return col_(c).cast("string")

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadscan.functions.columns import (bar_time, is_json_object, is_utf8, utf8, utc_day, whole_minutes,
-                                           window_start)
+from spreadscan.functions.columns import bar_time, is_utf8, utf8, utc_day, whole_minutes, window_start
 from spreadscan.operators.enrich import with_conversion
 from spreadscan.operators.quotes import decode_quotes, quote_records
 
@@ -157,5 +156,4 @@ def decode_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 __all__ = [
     "distinct_records", "dedupe_feed", "topic_counts", "quote_rejects", "reject_counts",
     "interval_bars", "exchange_activity", "active_symbols_estimate", "snapshot", "decode_records",
-    "is_json_object",
 ]

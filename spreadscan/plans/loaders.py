@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from spreadscan.functions.columns import utc_day
 from spreadscan.operators import pages as P
-from spreadscan.operators import requests as R
 from spreadscan.plans.api_pages import flatten_eod, flatten_index, flatten_intraday
 from spreadscan.schemas import EOD_FIELDS, INDEX_FIELDS, INTRADAY_FIELDS
 from spreadscan.session import work_dir

@@ -118,3 +118,13 @@ def test_archive_keeps_lowest_copy_when_it_arrives_later(spark):
     jobs.archive_quotes(spark, store, ["XNAS"], f"{out}/lake", f"{out}/cp")
     rows = spark.read.parquet(f"{out}/lake").collect()
     assert [(r.slot, r.msg_offset) for r in rows] == [(0, 9)]
+
+
+def test_one_watermarked_source_per_exchange(spark):
+    from spreadscan.streaming.quotes import subscribe
+
+    store = _store(spark, hand_case(spark), ["XNAS", "XLON", "INDX"], end=False)
+    s = subscribe(spark, store, ["XNAS", "XLON", "INDX"])
+    plan = s._jdf.queryExecution().analyzed().toString()
+    assert plan.count("EventTimeWatermark") == 3
+    assert plan.count("30 minutes") == 3

@@ -55,7 +55,7 @@ def clean_list(c, upper: bool = True) -> Column:
 
 def blank_to_null(c) -> Column:
     """Trim text; empty text becomes null."""
-    t = F.trim(col_(c))
+    t = F.btrim(col_(c), F.lit(" \t\n\r\f\v"))
     return F.when(t != F.lit(""), t)
 
 

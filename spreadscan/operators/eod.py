@@ -4,6 +4,8 @@ Bars are keyed on (date, symbol, exchange). Repeated loads store a bar more than
 once; the latest ``loaded_at`` wins, ties to the higher volume, then the higher close.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,10 @@ def latest_version(bars: DataFrame, key=BAR_KEY, order=VERSION_ORDER) -> DataFra
 def in_period(bars: DataFrame, start: str, end: str) -> DataFrame:
     """Bars with a symbol and a parsable date whose UTC day lies in [start, end]."""
     day = utc_day(bar_time("date"))
-    return bars.where(
+    first, last = (dt.date.fromisoformat(d) for d in (start, end))
+    # Written dates lie within a day of the UTC day, whatever their offset; this plain range reaches the scan.
+    near = F.col("date").between(str(first - dt.timedelta(1)), str(last + dt.timedelta(2)))
+    return bars.where(near).where(
         F.col("symbol").isNotNull() & day.between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     )
 
@@ -112,7 +117,7 @@ def conform(frame: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     cols = set(frame.columns)
     typed = [
-        (F.col(f).cast("string" if f in ("symbol", "exchange", "date") else "double") if f in cols
+        (F.col(f).try_cast("string" if f in ("symbol", "exchange", "date") else "double") if f in cols
          else F.lit(None).cast("string" if f in ("symbol", "exchange", "date") else "double")).alias(f)
         for f in EOD_FIELDS
     ]

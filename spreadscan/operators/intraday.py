@@ -61,17 +61,18 @@ def close_reconciliation(intraday: DataFrame, eod: DataFrame) -> DataFrame:
     )
     e = with_time(latest_version(eod)).where(F.col("ts").isNotNull())
     eod_days = e.groupBy("symbol", "exchange", "trade_date").agg(
-        F.max_by("close", "ts").alias("eod_close")
+        F.struct(F.max_by("close", "ts").alias("close")).alias("eod_bar")
     )
     both = days.select("symbol", "exchange", "trade_date", "intraday_close",
-                       F.lit(None).cast("double").alias("eod_close"), F.lit(0).alias("kind")).unionByName(
+                       F.lit(None).cast("struct<close: double>").alias("eod_bar"), F.lit(0).alias("kind")).unionByName(
         eod_days.select("symbol", "exchange", "trade_date", F.lit(None).cast("double").alias("intraday_close"),
-                        "eod_close", F.lit(1).alias("kind"))
+                        "eod_bar", F.lit(1).alias("kind"))
     )
     w = Window.partitionBy("symbol", "exchange").orderBy("trade_date", "kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     # EOD rows of the same day sort after the intraday row, so only earlier days count.
-    prior = F.last("eod_close", ignorenulls=True).over(w)
+    # A bar counts even if its close is null.
+    prior = F.last("eod_bar", ignorenulls=True).over(w)["close"]
     return (
         both.withColumn("prior_close", prior)
         .where(F.col("kind") == 0)

@@ -1,7 +1,7 @@
 """Price differences between exchanges and reports built on them.
 
 ``spread = price_a - price_b`` in exact base-unit decimals; ``spread_pct =
-100 * spread / price_b`` rounded to 6 decimals (null when ``price_b`` is 0);
+100 * spread / price_b`` as a double (null when ``price_b`` is 0);
 ``buy_exchange`` is the cheaper side, null when the prices are equal.
 """
 
@@ -9,11 +9,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadscan.functions.columns import utc_day
+from spreadscan.schemas import TERM_TYPE
+
+
+def difference(price_a: F.Column, price_b: F.Column) -> F.Column:
+    """price_a - price_b with all twelve decimals; a wider type would cost the last one."""
+    return price_a.cast(TERM_TYPE) - price_b.cast(TERM_TYPE)
 
 
 def pct(spread: F.Column, price_b: F.Column) -> F.Column:
-    """100 * spread / price_b in decimals, 6 places; null when price_b is 0."""
-    return F.round(F.try_divide(F.lit(100) * spread, price_b), 6)
+    """100 * spread / price_b; null when price_b is 0."""
+    return F.try_divide(F.lit(100.0) * spread.cast("double"), price_b.cast("double"))
 
 
 def spreads(matched: DataFrame, exchange_a: str, exchange_b: str, value: str = "price_base") -> DataFrame:
@@ -25,7 +31,7 @@ def spreads(matched: DataFrame, exchange_a: str, exchange_b: str, value: str = "
     return matched.select(
         "window_start", "symbol",
         pa.alias("pa_dec"), pb.alias("pb_dec"),
-        (pa - pb).alias("spread_dec"),
+        difference(pa, pb).alias("spread_dec"),
     ).select(
         "*",
         pct(F.col("spread_dec"), F.col("pb_dec")).alias("pct_dec"),
@@ -127,7 +133,7 @@ def multi_pair_spreads(pairs: DataFrame, value: str = "price_base") -> DataFrame
     pa, pb = F.col(f"a.{value}"), F.col(f"b.{value}")
     return pairs.select(
         "symbol", "window_start", "exchange_a", "exchange_b",
-        pa.alias("pa_dec"), pb.alias("pb_dec"), (pa - pb).alias("spread_dec"),
+        pa.alias("pa_dec"), pb.alias("pb_dec"), difference(pa, pb).alias("spread_dec"),
     ).withColumn("pct_dec", pct(F.col("spread_dec"), F.col("pb_dec")))
 
 

@@ -110,7 +110,7 @@ WITH il AS (
   WHERE try_strptime(date, '%Y-%m-%dT%H:%M:%S%z') IS NOT NULL
 ), j AS (
   SELECT i.symbol, i.exchange, i.d, i.intraday_close,
-         (SELECT arg_max(e.close, e.ts) FROM edays e
+         (SELECT arg_max(struct_pack(c := e.close), e.ts).c FROM edays e
           WHERE e.symbol = i.symbol AND e.exchange = i.exchange AND CAST(e.ts AS DATE) < i.d) AS eod_close
   FROM idays i
 )

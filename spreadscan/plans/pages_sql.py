@@ -132,7 +132,7 @@ STREAM_ARBITRAGE_SQL = QUOTES_CTE.replace(
     f"FROM (SELECT * FROM quotes WHERE {_ON_TIME}) q JOIN cur c ON q.exchange = c.mic",
 ) + """
 SELECT window_start, symbol, CAST(pa AS DOUBLE) AS price_a, CAST(pb AS DOUBLE) AS price_b,
-       CAST(pa - pb AS DOUBLE) AS spread, round(100 * (pa - pb) / pb, 6) AS spread_pct,
+       CAST(pa - pb AS DOUBLE) AS spread, 100 * CAST(pa - pb AS DOUBLE) / CAST(pb AS DOUBLE) AS spread_pct,
        CASE WHEN pa > pb THEN 'XHLD' WHEN pa < pb THEN 'XKRN' END AS buy_exchange
 FROM pair WHERE pa <> pb
 """
@@ -164,7 +164,7 @@ STREAM_MULTI_PAIR_ARBITRAGE_SQL = QUOTES_CTE.replace(
 SELECT a.symbol, a.window_start, a.exchange AS exchange_a, b.exchange AS exchange_b,
        CAST(a.price_base AS DOUBLE) AS price_a, CAST(b.price_base AS DOUBLE) AS price_b,
        CAST(a.price_base - b.price_base AS DOUBLE) AS spread,
-       round(100 * (a.price_base - b.price_base) / b.price_base, 6) AS spread_pct
+       100 * CAST(a.price_base - b.price_base AS DOUBLE) / CAST(b.price_base AS DOUBLE) AS spread_pct
 FROM win a JOIN win b ON a.symbol = b.symbol AND a.window_start = b.window_start
 WHERE a.wrn = 1 AND b.wrn = 1 AND a.exchange < b.exchange AND a.price_base <> b.price_base
 """
@@ -375,7 +375,7 @@ STREAM_SPREAD_ALERTS_SQL = QUOTES_CTE.replace(
   SELECT *, idx - row_number() OVER (PARTITION BY symbol, sign ORDER BY idx) AS run FROM nz
 ), ep AS (
   SELECT symbol, min(window_start) AS episode_start, max(window_start) + INTERVAL 15 MINUTE AS episode_end,
-         count(*) AS n_windows, sign, round(max(abs_pct), 6) AS max_abs_pct
+         count(*) AS n_windows, sign, max(abs_pct) AS max_abs_pct
   FROM runs GROUP BY symbol, sign, run
 )
 SELECT *, CASE WHEN sign > 0 THEN 'XHLD' ELSE 'XKRN' END AS buy_exchange FROM ep

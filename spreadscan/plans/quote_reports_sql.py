@@ -52,7 +52,7 @@ WITH rec AS (
 
 PRICE_SPREAD_SQL = QUOTES_CTE + """
 SELECT window_start, symbol, CAST(pa AS DOUBLE) AS price_a, CAST(pb AS DOUBLE) AS price_b,
-       CAST(pa - pb AS DOUBLE) AS spread, round(100 * (pa - pb) / pb, 6) AS spread_pct,
+       CAST(pa - pb AS DOUBLE) AS spread, 100 * CAST(pa - pb AS DOUBLE) / CAST(pb AS DOUBLE) AS spread_pct,
        CASE WHEN pa > pb THEN 'XHLD' WHEN pa < pb THEN 'XKRN' END AS buy_exchange
 FROM pair
 """
@@ -76,7 +76,7 @@ MULTI_PAIR_MATCH_SQL = QUOTES_CTE + """
 SELECT a.symbol, a.window_start, a.exchange AS exchange_a, b.exchange AS exchange_b,
        CAST(a.price_base AS DOUBLE) AS price_a, CAST(b.price_base AS DOUBLE) AS price_b,
        CAST(a.price_base - b.price_base AS DOUBLE) AS spread,
-       round(100 * (a.price_base - b.price_base) / b.price_base, 6) AS spread_pct
+       100 * CAST(a.price_base - b.price_base AS DOUBLE) / CAST(b.price_base AS DOUBLE) AS spread_pct
 FROM win a JOIN win b ON a.symbol = b.symbol AND a.window_start = b.window_start
 WHERE a.wrn = 1 AND b.wrn = 1 AND a.exchange < b.exchange
 """
@@ -91,7 +91,7 @@ FROM pair GROUP BY 1, 2
 TOP_SPREADS_SQL = QUOTES_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY abs(100 * (pa - pb) / pb) DESC, symbol, window_start) AS INTEGER) AS top_rank,
        symbol, window_start, CAST(pa AS DOUBLE) AS price_a, CAST(pb AS DOUBLE) AS price_b,
-       round(100 * (pa - pb) / pb, 6) AS spread_pct
+       100 * CAST(pa - pb AS DOUBLE) / CAST(pb AS DOUBLE) AS spread_pct
 FROM pair ORDER BY top_rank LIMIT 10
 """
 

@@ -111,3 +111,5 @@ INTRADAY_TABLE_SCHEMA = T.StructType(
 RATE_TYPE = T.DecimalType(18, 6)
 PRICE_TYPE = T.DecimalType(18, 6)
 BASE_TYPE = T.DecimalType(38, 12)
+# Terms of a sum or difference: the result then fits BASE_TYPE.
+TERM_TYPE = T.DecimalType(37, 12)

@@ -21,8 +21,11 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from datetime import datetime, timezone
+from functools import reduce
+from operator import and_
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,28 +118,52 @@ def first_page_requests(grid: DataFrame, page_limit: dict | None = None) -> Data
     )
 
 
-def paged_fetch(page_requests: DataFrame, fetcher, archive_path: str, max_rounds: int = 10) -> DataFrame:
-    """Fetch first pages, plan the remaining offsets from their totals, fetch those, and
-    repeat until no page is missing or ``max_rounds`` is reached.
+PAGE_KEY = [c for c in REQUEST_COLUMNS if c != "page_limit"]
+
+
+def incomplete_requests(page_requests: DataFrame, archived: DataFrame) -> DataFrame:
+    """Pages that are wanted but not held: requested first pages without a successful copy, and the
+    offsets that successful first pages announce."""
+    from spreadscan.operators.pages import missing_pages
+
+    held = archived.where(F.col("http_status") == 200).select(*[F.col(c).alias(f"_{c}") for c in PAGE_KEY]).distinct()
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PAGE_KEY])
+    first = page_requests.select(*REQUEST_COLUMNS).join(held, same, "left_anti")
+    key = ["request_id", "dataset", "exchange", "symbol"]
+    known = page_requests.select(*[F.col(c).alias(f"_{c}") for c in key], "date_from", "date_to", "interval") \
+        .dropDuplicates([f"_{c}" for c in key])
+    more = missing_pages(archived)
+    later = more.join(known, reduce(and_, [more[c].eqNullSafe(known[f"_{c}"]) for c in key])).select(*REQUEST_COLUMNS)
+    return first.unionByName(later).dropDuplicates(PAGE_KEY)
+
+
+def paged_fetch(page_requests: DataFrame, fetcher, archive_path: str) -> DataFrame:
+    """Fetch first pages, plan the remaining offsets from their totals, and fetch on until every
+    request is complete or a round brings no page that wasn't held.
 
     ``fetcher`` maps a frame of page requests to a frame of responses (for example
-    ``lambda r: fetch_pages(r, http_fetch(url))``). Every round is archived before it
-    is used, so a retry never spends requests on pages already held; the archive also
-    cuts the lineage between rounds. Returns all archived pages.
+    ``lambda r: fetch_pages(r, http_fetch(url))``). Every round is archived before it is used, and
+    only pages without a successful copy in the archive are asked for, so neither a retry nor
+    a later run spends requests on pages already held. Returns all archived pages;
+    :func:`incomplete_requests` lists what is still missing.
     """
-    from spreadscan.operators.pages import missing_pages
     from spreadscan.sources.archive import read_archive, write_archive
 
     spark = page_requests.sparkSession
-    todo = page_requests
-    for _ in range(max_rounds):
+    try:
+        held = _pages_held(read_archive(spark, archive_path))
+        todo = incomplete_requests(page_requests, read_archive(spark, archive_path))
+    except AnalysisException:  # nothing archived yet
+        held, todo = 0, page_requests
+    while not todo.isEmpty():
         write_archive(fetcher(todo), archive_path)
         got = read_archive(spark, archive_path)
-        todo = missing_pages(got).join(
-            got.select("request_id", "dataset", "exchange", "symbol", "date_from", "date_to", "interval")
-            .dropDuplicates(["request_id", "dataset", "exchange", "symbol"]),
-            ["request_id", "dataset", "exchange", "symbol"], "left",
-        ).select(*REQUEST_COLUMNS)
-        if todo.isEmpty():
+        before, held = held, _pages_held(got)
+        if held == before:
             break
+        todo = incomplete_requests(page_requests, got)
     return read_archive(spark, archive_path)
+
+
+def _pages_held(archived: DataFrame) -> int:
+    return archived.where(F.col("http_status") == 200).select(*PAGE_KEY).distinct().count()

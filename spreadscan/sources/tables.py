@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,7 +102,7 @@ def append(df: DataFrame, target: TableTarget) -> int:
 
 
 def _merge_sql(table: str, stage: str, columns: list[str], key: list[str], order: list[str]) -> str:
-    on = " AND ".join(f"t.{k} = s.{k}" for k in key)
+    on = " AND ".join(f"(t.{k} = s.{k} OR (t.{k} IS NULL AND s.{k} IS NULL))" for k in key)
     newer = ""
     if order:
         o = order[0]
@@ -160,8 +162,11 @@ def merge(df: DataFrame, target: TableTarget, key: list[str], order: list[str])
         w.parquet(target.path)
         return read(spark, target, schema=rows.schema)
     if target.partition_by:
-        touched = rows.select(*target.partition_by).distinct()
-        current = current.join(touched, target.partition_by, "left_semi")
+        # Parquet stores an empty partition value as null.
+        parts = [F.when(F.col(p).cast("string") != "", F.col(p)).alias(f"_{p}") for p in target.partition_by]
+        touched = rows.select(*parts).distinct()
+        same = reduce(and_, [current[p].eqNullSafe(touched[f"_{p}"]) for p in target.partition_by])
+        current = current.join(touched, same, "left_semi")
     merged = latest_version(current.select(*rows.columns).unionByName(rows), key=key, order=order)
     staging = work_dir(spark, "merge-stage")
     merged.write.mode("overwrite").parquet(staging)

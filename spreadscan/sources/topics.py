@@ -6,6 +6,7 @@ partitioned by topic, read with Spark's file source; offsets there are positions
 within a slot assigned at write time.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,12 +63,12 @@ def stream_topics(spark: SparkSession, store: str, topics=None, kafka: dict | No
     return out.select(*TOPIC_RECORD_SCHEMA.fieldNames())
 
 
-def as_records(df: DataFrame, n_slots: int = 8, order_col: str | None = None) -> DataFrame:
-    """Give (topic, key, value[, time]) rows topic-store coordinates.
+def as_records(df: DataFrame, n_slots: int = 8, order_col: str | None = None, first_offset: int = 0) -> DataFrame:
+    """Give (topic, key, value[, time]) rows topic-store coordinates, offsets from ``first_offset`` on.
 
     Records of one key land in one slot (hash of the key; null keys spread by value).
-    Offsets grow with ``order_col``: a range shuffle on the time orders the rows
-    globally, and ``monotonically_increasing_id`` numbers them without a
+    Offsets grow with ``order_col``, if given: a range shuffle on the time (and on the value, so that
+    one instant can't fill a task) orders the rows globally, and ``monotonically_increasing_id`` numbers them without a
     single-task pass, so a hot topic or key never funnels through one task.
     """
     key_b = F.col("key").cast("binary")
@@ -76,21 +77,33 @@ def as_records(df: DataFrame, n_slots: int = 8, order_col: str | None = None) ->
     ts = F.col(order_col) if order_col else F.current_timestamp()
     rec = df.select(key_b.alias("msg_key"), val_b.alias("msg_value"), "topic", slot.alias("slot"),
                     ts.cast("timestamp").alias("msg_ts"))
-    ordered = rec.repartitionByRange("msg_ts").sortWithinPartitions("msg_ts")
-    return ordered.withColumn("msg_offset", F.monotonically_increasing_id()).select(
+    if order_col:
+        rec = rec.repartitionByRange("msg_ts", F.xxhash64("msg_value")).sortWithinPartitions("msg_ts")
+    return rec.withColumn("msg_offset", F.monotonically_increasing_id() + F.lit(first_offset)).select(
         "msg_key", "msg_value", "topic", "slot", "msg_offset", "msg_ts"
     )
 
 
+def _next_offset(spark: SparkSession, store: str) -> int:
+    """One more than the highest stored offset, from the Parquet statistics; 0 for a new store."""
+    try:
+        last = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(store).agg(F.max("msg_offset")).first()[0]
+    except AnalysisException:
+        return 0
+    return 0 if last is None else last + 1
+
+
 def write_topics(df: DataFrame, store: str, kafka: dict | None = None, n_slots: int = 8,
                  order_col: str | None = None) -> None:
     """Send (topic, key, value) rows; within a topic, records go out in ``order_col`` order."""
     if kafka:
         out = df.select("topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
         if order_col:
-            out = df.repartition("topic").sortWithinPartitions(order_col).select(
+            # Kafka keeps the order of each key's slot, so slots of a topic are sent side by side.
+            slot = F.pmod(F.xxhash64(F.coalesce(F.col("key").cast("binary"), F.col("value").cast("binary"))), F.lit(n_slots))
+            out = df.repartition("topic", slot).sortWithinPartitions(order_col).select(
                 "topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
         out.write.format("kafka").options(**kafka).save()
         return
-    recs = as_records(df, n_slots, order_col)
+    recs = as_records(df, n_slots, order_col, _next_offset(df.sparkSession, store))
     recs.write.mode("append").partitionBy("topic").parquet(store)

@@ -118,10 +118,13 @@ def interval_bar_stream(spark: SparkSession, store: str, exchanges, minutes: int
     return A.interval_bars(clean_quotes(spark, store, exchanges, kafka, lateness, minutes), minutes)
 
 
-def late_quote_stream(spark: SparkSession, store: str, exchanges, minutes: int = 15, lateness: int = 30,
-                      kafka: dict | None = None) -> DataFrame:
-    d = Q.distinct_quotes(Q.subscribe(spark, store, exchanges, lateness, minutes, kafka), minutes)
-    return Q.late_report(Q.late(d, lateness, minutes))
+def late_quotes(lake: DataFrame, minutes: int = 15, lateness: int = 30) -> DataFrame:
+    """Quotes that came too late for the comparison, per topic and UTC day, from the quote lake.
+
+    The lake holds each message once with its broker time, so the report doesn't depend on how the
+    stream was cut into micro-batches.
+    """
+    return Q.late_report(Q.late(lake, lateness, minutes))
 
 
 def archive_batch(batch: DataFrame, lake_path: str, partition_by=("exchange", "trade_date")) -> None:
@@ -204,30 +207,6 @@ def late_count(query) -> int:
     return total
 
 
-def exchange_activity_stream(spark: SparkSession, store: str, exchanges, minutes: int = 15, lateness: int = 30,
-                             kafka: dict | None = None) -> DataFrame:
-    """Daily activity per exchange from the quote stream, emitted once the day is closed.
-
-    Three chained stateful aggregates: message de-duplication, then per (exchange, day,
-    symbol), then per (exchange, day), so the distinct-symbol count is exact and each
-    state is bounded by the watermark. Late quotes (broker time more than ``lateness``
-    after the quote time) are counted, not dropped.
-    """
-    d = Q.distinct_quotes(Q.subscribe(spark, store, exchanges, lateness, minutes, kafka), minutes)
-    day = F.window(F.window_time("w"), "1 day").alias("day")
-    late = F.col("msg_ts") > F.col("ts") + F.expr(f"INTERVAL {lateness} MINUTES")
-    per_symbol = d.groupBy("exchange", day, "symbol").agg(
-        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
-        F.count(F.when(late, F.lit(1))).alias("late"),
-    )
-    per_day = per_symbol.groupBy("exchange", "day").agg(
-        F.sum("n").alias("n_quotes"), F.count(F.lit(1)).alias("n_symbols"), F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"), F.sum("late").alias("late_quotes"),
-    )
-    return per_day.select("exchange", utc_day(F.col("day.start")).alias("trade_date"), "n_quotes", "n_symbols",
-                          "first_ts", "last_ts", "late_quotes")
-
-
 def spread_alert_stream(spark: SparkSession, store: str, currencies: DataFrame, rates: DataFrame,
                         exchange_a: str, exchange_b: str, min_windows: int = 2, min_abs_pct: float = 0.1,
                         minutes: int = 15, lateness: int = 30, kafka: dict | None = None) -> DataFrame:

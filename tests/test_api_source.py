@@ -38,7 +38,7 @@ def test_fetch_pages_calls_once_per_request(spark):
 
 def test_paged_fetch_gets_every_page(spark):
     pages = api.paged_fetch(_first_pages(spark), lambda r: api.fetch_pages(r, fake_fetch),
-                            work_dir(spark, "t-api"), max_rounds=3)
+                            work_dir(spark, "t-api"))
     ok = pages.where("http_status = 200").select("page_offset").collect()
     assert sorted(r.page_offset for r in ok) == [0, 1000, 2000]
     from spreadscan.plans.api_pages import flatten_eod
@@ -48,9 +48,29 @@ def test_paged_fetch_gets_every_page(spark):
     assert rows.select(F.min("volume"), F.max("volume")).first() == (0.0, 2499.0)
 
 
+def test_paged_fetch_retries_first_pages_and_keeps_what_it_holds(spark):
+    path, asked = work_dir(spark, "t-api-retry"), []
+
+    def fetcher(fails):
+        def run(requests):
+            asked.append(sorted((r.symbol, r.page_offset) for r in requests.collect()))
+            ok = requests.where(~F.col("symbol").isin(fails))
+            return api.fetch_pages(ok, fake_fetch)
+        return run
+
+    first = _first_pages(spark).replace("GONE", "LATER")
+    pages = api.paged_fetch(first, fetcher(["LATER"]), path)
+    assert [(r.symbol, r.page_offset) for r in api.incomplete_requests(first, pages).collect()] == [("LATER", 0)]
+    asked.clear()
+    pages = api.paged_fetch(first, fetcher([]), path)
+    assert api.incomplete_requests(first, pages).isEmpty()
+    assert asked == [[("LATER", 0)], [("LATER", 1000), ("LATER", 2000)]]
+
+
 def test_merge_statement():
     sql = _merge_sql("bars", "bars_stage", ["date", "symbol", "close", "loaded_at"], ["date", "symbol"], ["loaded_at"])
-    assert sql == ("MERGE INTO bars t USING bars_stage s ON t.date = s.date AND t.symbol = s.symbol "
+    assert sql == ("MERGE INTO bars t USING bars_stage s ON (t.date = s.date OR (t.date IS NULL AND s.date IS NULL)) "
+                   "AND (t.symbol = s.symbol OR (t.symbol IS NULL AND s.symbol IS NULL)) "
                    "WHEN MATCHED AND (t.loaded_at IS NULL OR s.loaded_at >= t.loaded_at) THEN UPDATE SET "
                    "close = s.close, loaded_at = s.loaded_at "
                    "WHEN NOT MATCHED THEN INSERT (date, symbol, close, loaded_at) "

@@ -86,3 +86,36 @@ def test_conflicting_rates_convert_nothing(spark):
                                     enrich.rate_lookup(rates))
     assert {r.exchange for r in conv.collect()} == {"XLON"}
     assert {r.reason for r in rejected.where(F.col("exchange") == "XNAS").collect()} == {"no_rate"}
+
+
+def test_small_differences_stay_exact(spark):
+    from pyspark.sql import functions as F
+
+    from spreadscan.operators.spreads import difference, pct
+
+    row = spark.range(1).select(F.lit("1.000000000001").cast("decimal(38,12)").alias("a"),
+                                F.lit("1.000000000000").cast("decimal(38,12)").alias("b"))
+    d = row.select(difference(F.col("a"), F.col("b")).alias("d"), "b").select("d", pct(F.col("d"), F.col("b")).alias("p"))
+    assert str(d.first()["d"]) == "1E-12" and abs(d.first()["p"] - 1e-10) < 1e-20
+
+
+def test_reconciliation_takes_the_latest_bar_even_without_a_close(spark):
+    from spreadscan.operators.intraday import close_reconciliation
+    from spreadscan.schemas import EOD_TABLE_SCHEMA, INTRADAY_TABLE_SCHEMA
+
+    def rows(schema, *values):
+        return spark.createDataFrame([tuple(v.get(f.name) for f in schema.fields) for v in values], schema)
+
+    key = {"symbol": "AAA", "exchange": "XNAS"}
+    intraday = rows(INTRADAY_TABLE_SCHEMA, {**key, "date": "2024-03-06T14:00:00+0000", "close": 5.0})
+    eod = rows(EOD_TABLE_SCHEMA, {**key, "date": "2024-03-04T00:00:00+0000", "close": 5.0},
+               {**key, "date": "2024-03-05T00:00:00+0000", "close": None})
+    row = close_reconciliation(intraday, eod).first()
+    assert (row.eod_close, row.match) == (None, False)
+
+
+def test_a_currency_stays_when_only_the_country_text_differs(spark):
+    from spreadscan.operators.enrich import currency_lookup
+
+    rows = spark.createDataFrame([("XLON", "UK", "GBP"), ("XLON", "GB", "GBP")], "mic string, country string, currency string")
+    assert [tuple(r) for r in currency_lookup(rows).collect()] == [("XLON", None, "GBP")]

@@ -155,3 +155,22 @@ def test_saved_body_files_read_whole(spark):
     rows, rejects = flatten_exchanges(pages)
     assert sorted((r.mic, r.currency_code) for r in rows.collect()) == [("XKRN", None), ("XZUR", "CHF")]
     assert [r.reason for r in rejects.collect()] == ["invalid_json"]
+
+
+def test_two_sends_keep_their_records_apart(spark):
+    from spreadscan.operators.feed import distinct_records
+    from spreadscan.sources.topics import read_topics, write_topics
+
+    store = work_dir(spark, "t-sends")
+    rows = spark.createDataFrame([("t", "k", str(i)) for i in range(50)], "topic string, key string, value string")
+    write_topics(rows, store)
+    write_topics(rows, store)
+    assert distinct_records(read_topics(spark, store, ["t"])).count() == 100
+
+
+def test_merge_keeps_rows_of_null_partitions(spark):
+    schema = "k string, p string, v int"
+    target = tables.TableTarget(path=work_dir(spark, "t-null-part"), partition_by=["p"])
+    tables.merge(spark.createDataFrame([("a", None, 1), ("b", "x", 1)], schema), target, ["k"], ["v"])
+    got = tables.merge(spark.createDataFrame([("c", None, 2), ("d", "", 3)], schema), target, ["k"], ["v"])
+    assert sorted(r.k for r in got.collect()) == ["a", "b", "c", "d"]

@@ -64,14 +64,34 @@ def test_archive_restart_has_no_duplicates_or_losses(spark):
     assert sorted(r.msg_offset for r in lake.collect()) == [1, 2, 3, 4, 5, 6, 7, 8, 9, 11]
 
 
-def test_late_quotes_are_reported(spark):
-    store = _store(spark, _late_hand_case(spark), ["XNAS", "XLON", "INDX"])
+def test_late_quotes_are_reported_however_the_feed_is_cut(spark):
+    ex, records = ["XNAS", "XLON", "INDX"], _late_hand_case(spark)
+    store = _store(spark, records.where("msg_offset <= 10"), ex, end=False)
     out = work_dir(spark, "t-late")
-    jobs.write_files(jobs.late_quote_stream(spark, store, ["XNAS", "XLON", "INDX"]), f"{out}/d", f"{out}/cp")
-    rows = [tuple(r) for r in spark.read.parquet(f"{out}/d").collect()]
+    jobs.archive_quotes(spark, store, ex, f"{out}/lake", f"{out}/cp")
+    records.where("msg_offset > 10").write.mode("append").partitionBy("topic").parquet(store)
+    jobs.archive_quotes(spark, store, ex, f"{out}/lake", f"{out}/cp")
+    rows = [tuple(r) for r in jobs.late_quotes(spark.read.parquet(f"{out}/lake")).collect()]
     assert rows == [("quotes.XNAS", dt.date(2024, 1, 2), 1, 48)]
 
 
+def test_a_quote_dated_ahead_closes_no_window(spark):
+    # made up for the test: one quote dated 2099 in the first micro-batch
+    ahead = feed(spark, [("quotes.XNAS", 0, 0, "2024-01-02 10:00:30", "AAA",
+                          quote_json("2099-01-01T00:00:00+0000", "AAA", "XNAS", 7.0))])
+    records, ex = hand_case(spark).unionByName(ahead), ["XNAS", "XLON"]
+    cur, rates = lookups(spark)
+    cur, rates = enrich.currency_lookup(cur), enrich.rate_lookup(rates)
+    store, out = _store(spark, records.where("msg_offset <= 3"), ex, end=False), work_dir(spark, "t-ahead")
+    for step in (0, 1):
+        s = jobs.arbitrage_stream(spark, store, cur, rates, "XNAS", "XLON")
+        jobs.write_files(s, f"{out}/data", f"{out}/cp")
+        if not step:
+            records.where("msg_offset > 3").write.mode("append").partitionBy("topic").parquet(store)
+            add_end(spark, store, ex)
+    assert spark.read.parquet(f"{out}/data").where("symbol = 'AAA'").count() == 3
+
+
 def test_arbitrage_sink_restart_equals_one_run(spark):
     from spreadscan.sources import tables
 

@@ -29,7 +29,7 @@ def components(edges: DataFrame) -> DataFrame:
     passes grows with the logarithm of the component size; only a count and a checksum of the
     links reach the Spark driver.
     """
-    edges = edges.toDF("u", "v").where("u <> v").distinct()
+    edges = staged(edges.toDF("u", "v").where("u <> v").distinct(), "links")  # each pass reads them several times
     seen = None
     while True:
         edges = staged(_small_star(_large_star(edges)).where("u <> v").distinct(), "components")

@@ -63,15 +63,18 @@ def _masks(distance: int, blocks: int) -> list[int]:
     return [full ^ ((1 << hi) - (1 << lo)) for lo, hi in zip(cuts, cuts[1:])]
 
 
-def _variants(value: Column, distance: int, blocks: int) -> Column:
-    """All variants within half the distance, for each mask; the masked bits are set and so tell masks apart."""
-    keys = []
+def _changes(distance: int, blocks: int) -> Column:
+    """What turns a value into its variants: for each mask, the bits to set (the masked ones) and then the bits to flip.
+
+    Setting the masked bits leaves them out and tells the masks apart.
+    """
+    changes = []
     for mask in _masks(distance, blocks):
-        base = value.bitwiseOR(F.lit(_signed(mask ^ ((1 << 64) - 1))))
         places = [1 << i for i in range(64) if mask >> i & 1]
         flips = [sum(c) for n in range(distance // 2 + 1) for c in combinations(places, n)]
-        keys += [base.bitwiseXOR(F.lit(_signed(f))) for f in flips]
-    return F.array(*keys)
+        changes += [F.struct(F.lit(_signed(mask ^ ((1 << 64) - 1))).alias("set"), F.lit(_signed(f)).alias("flip"))
+                    for f in flips]
+    return F.array(*changes)
 
 
 def _meeting(u: np.ndarray, v: np.ndarray, distance: int, blocks: int) -> np.ndarray:
@@ -126,7 +129,8 @@ def close_pairs(values: DataFrame, distance: int = 3, blocks: int = 3) -> DataFr
             keys, rest = keys[cut:], rest[cut:]
         yield _compare(keys.view(np.uint64), rest, distance, blocks)
 
-    spread = values.select("fingerprint", F.explode(_variants(F.col("fingerprint"), distance, blocks)).alias("key"))
+    spread = values.select("fingerprint", F.explode(_changes(distance, blocks)).alias("change")).select(
+        "fingerprint", F.col("fingerprint").bitwiseOR(F.col("change.set")).bitwiseXOR(F.col("change.flip")).alias("key"))
     return spread.repartition("key").sortWithinPartitions("key").mapInArrow(run, "u long, v long")
 
 

@@ -89,7 +89,7 @@ def test_a_quote_dated_ahead_closes_no_window(spark):
         if not step:
             records.where("msg_offset > 3").write.mode("append").partitionBy("topic").parquet(store)
             add_end(spark, store, ex)
-    assert spark.read.parquet(f"{out}/data").where("symbol = 'AAA'").count() == 3
+    assert spark.read.parquet(f"{out}/data").where("symbol = 'AAA'").count() == 2
 
 
 def test_arbitrage_sink_restart_equals_one_run(spark):

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import json
 import re
+from collections import ChainMap
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -44,6 +46,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.most, self.words = most, {}
         self.type = id_type(self.tokenizer.get_vocab_size())
+        self.parts = {c: self.whole(c) for c in ".,"}
         cutter = json.loads(definition)
         self.by_word = (cutter.get("pre_tokenizer") or {}).get("type") == "ByteLevel" and not cutter.get("normalizer")
         self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
@@ -54,34 +57,60 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of each word with a space before it; all words are encoded as one text and cut by their bytes."""
-        ids = np.array(self.tokenizer.encode(" " + " ".join(words), add_special_tokens=False).ids, self.type)
-        ends = np.cumsum([1 + len(w.encode()) for w in words])
-        cuts = np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1
-        return {w: ids[a:b].tobytes() for w, a, b in zip(words, [0, *cuts], cuts)}
+        """The ids of each word with a space before it.
+
+        The tokenizer also cuts before a line break and between a letter and a full stop or comma,
+        so the parts between these cuts are looked up or encoded, all new ones as one text that is
+        then cut by its bytes.
+        """
+        parts = {}
+        for word in words:
+            parts[word] = cut = []
+            for part in (" " + word).split("\n"):
+                part = part if not cut else "\n" + part
+                if part[-1] in ".," and part[-2].isalpha():
+                    cut += [part[:-1], part[-1]]
+                else:
+                    cut.append(part)
+        known = self.parts
+        new = [p for p in set().union(*parts.values()).difference(known) if p not in ".,"]
+        ids = np.array(self.tokenizer.encode("".join(new), add_special_tokens=False).ids, self.type)
+        cuts = (np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(p.encode()) for p in new])) + 1).tolist()
+        data, size = ids.tobytes(), self.type.itemsize
+        found = {p: data[a * size:b * size] for p, a, b in zip(new, [0, *cuts], cuts)}
+        if len(known) + len(found) <= self.most:
+            known.update(found)
+        else:
+            known = ChainMap(found, known)
+        return {word: b"".join([known[p] for p in cut]) for word, cut in parts.items()}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes of :func:`id_type`."""
         if not self.by_word:
             return [self.whole(t) for t in texts]
         split = [None if SPACING.search(t) else t.split(" ") for t in texts]
-        new = {w for words in split if words for w in words[1:]}
-        new = [w for w in new if w not in self.words]
         known = self.words
+        new = list(set().union(*filter(None, split)).difference(known, [""]))
         if new:
             found = self._encode_words(new)
             if len(known) + len(found) <= self.most:
                 known.update(found)
             else:
-                known = {w: known[w] for words in split if words for w in words[1:] if w in known} | found
+                known = ChainMap(found, known)
         return [self.whole(t) if words is None else self.whole(words[0]) + b"".join(map(known.__getitem__, words[1:]))
                 for t, words in zip(texts, split)]
 
 
+@lru_cache(1)
+def _encoder(definition: str) -> WordEncoder:
+    """The tasks of one Python worker share the words that they have met."""
+    return WordEncoder(definition)
+
+
 def tokenized(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     """(doc_id, ids): the token ids of every whole text, with ``end_id`` behind; a null text is empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
+        encoder = _encoder(definition)
         end = np.array([end_id], encoder.type).tobytes()
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]

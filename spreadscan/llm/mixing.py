@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from spreadscan.llm.staging import staged
+
 #: Documents of one source are dealt to this many hash slices, so no source meets in one task.
 SLICES = 4096
 
@@ -46,6 +48,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, epochs: float = 1.5, max_epoch
     so a source misses its target by half a document at most. The running sums come from sums of
     hash slices; equal rows are told apart by nothing, so their order can't change any total.
     """
+    docs = staged(docs.select("doc_id", "source", "size"), "sizes")  # so texts are read once
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = sizes.join(weights.select(F.col("source").alias("_s"), "weight").dropDuplicates(["_s"]),
                          F.col("source").eqNullSafe(F.col("_s")), "left").drop("_s")

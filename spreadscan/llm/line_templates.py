@@ -18,10 +18,11 @@ FIELD = "<*>"
 def parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
     """(doc_id, line_no, line, leaf): non-blank lines with their variable fields masked, and their place in the tree."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-    line = F.trim(F.regexp_replace("raw", r"\s+", " "))
+    odd = F.contains("raw", F.lit("  ")) | F.contains("raw", F.lit("\t")) | F.contains("raw", F.lit("\r"))
+    line = F.trim(F.when(odd, F.regexp_replace("raw", r"\s+", " ")).otherwise(F.col("raw")))
     lines = lines.select("doc_id", "line_no", F.when(
         F.col("raw").rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s0-9]*[0-9]\S*", FIELD)).otherwise(line).alias("line"))
-    words = F.regexp_count("line", F.lit(" ")) + 1
+    words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     return lines.where("line <> ''").withColumn("leaf", F.xxhash64(words, F.substring_index("line", " ", depth)))
 
 

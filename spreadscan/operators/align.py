@@ -24,18 +24,20 @@ def with_window(quotes: DataFrame, minutes: int = 15) -> DataFrame:
     return quotes.withColumn("window_start", window_start("ts", minutes))
 
 
-def latest_per_window(quotes: DataFrame, minutes: int = 15, carry=("price_base",)) -> DataFrame:
+def latest_per_window(quotes: DataFrame, minutes: int = 15, carry=("price_base",), with_volume: bool = False) -> DataFrame:
     """One row per (symbol, exchange, window_start) with the window's latest quote.
 
-    Output: symbol, exchange, window_start, ts, msg_offset, price and the ``carry`` columns.
+    Output: symbol, exchange, window_start, ts, msg_offset, price and the ``carry`` columns;
+    ``with_volume`` adds the ``volume`` of all the window's quotes.
     """
     carry = [c for c in carry if c in quotes.columns]
+    total = [F.sum(F.coalesce("volume", F.lit(0.0))).alias("volume")] if with_volume else []
     picked = (
         with_window(quotes, minutes)
         .groupBy("symbol", "exchange", "window_start")
-        .agg(F.max(_pick(carry)).alias("p"))
+        .agg(F.max(_pick(carry)).alias("p"), *total)
     )
-    return picked.select("symbol", "exchange", "window_start", "p.*")
+    return picked.select("symbol", "exchange", "window_start", "p.*", *(["volume"] if with_volume else []))
 
 
 def match_pair(quotes: DataFrame, exchange_a: str, exchange_b: str, minutes: int = 15,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadscan.functions.columns import blank_to_null
+from spreadscan.operators.eod import latest_version
 from spreadscan.schemas import RATE_TYPE
 
 
@@ -68,6 +69,23 @@ def cross_listed(tickers: DataFrame, min_exchanges: int = 2) -> DataFrame:
     )
 
 
+def refresh_exchanges(stored: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Stored exchanges with every fetched one put in their place as a whole, by MIC.
+
+    ``fetched`` holds flattened exchange rows; the latest fetch wins, ties to the higher
+    response_id, then the lower position. ``source`` tells which side a row comes from.
+    """
+    parts = {"tz_name": "timezone.timezone", "tz_abbr": "timezone.abbr", "tz_abbr_dst": "timezone.abbr_dst",
+             "currency_code": "currency.code", "currency_symbol": "currency.symbol", "currency_name": "currency.name"}
+    columns = ["mic", "name", "acronym", "country", "country_code", "city", "website", *parts]
+    new = latest_version(fetched.where("mic IS NOT NULL").select(*columns, "fetched_at", "response_id", "position"),
+                         key=["mic"], order=["fetched_at", "response_id", "-position"])
+    new = new.select(*columns, F.lit("fetched").alias("source"))
+    old = stored.where("mic IS NOT NULL").select(*columns[:7], *(F.col(path).alias(c) for c, path in parts.items()))
+    old = latest_version(old, key=["mic"], order=[]).join(new.select("mic"), "mic", "left_anti")
+    return new.unionByName(old.withColumn("source", F.lit("stored")))
+
+
 def refresh_tickers(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     """Stored listings refreshed by fetched ones on (symbol, mic).
 

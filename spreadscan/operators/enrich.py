@@ -10,7 +10,7 @@ Prices are converted in exact decimals: ``price_base = decimal(18,6) price *
 decimal(18,6) rate`` is exact in ``decimal(38,12)``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadscan.functions.columns import blank_to_null
@@ -44,6 +44,35 @@ def rate_lookup(fx_rates: DataFrame) -> DataFrame:
     return _unambiguous(rows, "currency", ["rate"])
 
 
+def daily_conversion(exchange_currencies: DataFrame, rate_history: DataFrame) -> DataFrame:
+    """(mic, first_day, next_day, rate): the rate of each exchange's currency from ``first_day`` until
+    before ``next_day`` (null for the latest one).
+
+    Rates of 0 or less and missing days leave the previous rate in force. An exchange takes part if it
+    has exactly one currency; its rows without a currency don't matter.
+    """
+    mics = exchange_currencies.select(blank_to_null("mic").alias("mic"), blank_to_null("currency").alias("currency"))
+    mics = mics.groupBy("mic").agg(F.min("currency").alias("currency"), F.max("currency").alias("_other")).where(
+        F.col("currency") == F.col("_other")).drop("_other")
+    rates = rate_history.where((F.col("rate") > 0) & F.col("rate_date").isNotNull()).groupBy(
+        blank_to_null("currency").alias("currency"), F.col("rate_date").alias("first_day")
+    ).agg(F.max(F.col("rate").cast(RATE_TYPE)).alias("rate"))
+    following = F.lead("first_day").over(Window.partitionBy("currency").orderBy("first_day"))
+    return rates.withColumn("next_day", following).join(mics, "currency").select("mic", "first_day", "next_day", "rate")
+
+
+def with_daily_rate(rows: DataFrame, conversion: DataFrame, day: F.Column) -> DataFrame:
+    """Rows with the ``rate`` of their exchange's currency on ``day``; rows without one are left out.
+
+    At most one period matches a row. The lookup grows with days and exchanges, not with rows.
+    """
+    lk = conversion.withColumnRenamed("mic", "_mic")
+    until = F.col("next_day").isNull() | (F.col("_day") < F.col("next_day"))
+    joined = rows.withColumn("_day", day).join(
+        lk, (F.col("exchange") == F.col("_mic")) & (F.col("_day") >= F.col("first_day")) & until)
+    return joined.drop("_day", "_mic", "first_day", "next_day")
+
+
 def with_currency(quotes: DataFrame, currencies: DataFrame, exchange_col: str = "exchange") -> DataFrame:
     """Add ``currency`` of the quote's exchange (null when the MIC is unknown)."""
     lk = currencies.select(F.col("mic").alias("_mic"), "currency")

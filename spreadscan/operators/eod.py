@@ -76,6 +76,30 @@ def base_figures(bars: DataFrame, currencies: DataFrame, rates: DataFrame) -> Da
     )
 
 
+def symbol_figures(bars: DataFrame) -> DataFrame:
+    """Per symbol, from bars with a ``rate``: counts, mean close, traded value, extremes and their exchanges.
+
+    Each figure ignores nulls; exchanges that share an extreme are named by the first in text order.
+    """
+    def base(c):
+        return (F.col(c).cast(PRICE_TYPE) * F.col("rate")).cast(BASE_TYPE)
+
+    close = base("close").cast("double")
+    per = bars.groupBy("symbol", "exchange").agg(
+        F.count("*").alias("n"), F.sum(close).alias("closes"), F.count(close).alias("n_closes"),
+        F.sum(close * F.col("volume")).alias("value"), F.max(base("high")).alias("high"), F.min(base("low")).alias("low"))
+    top = F.min(F.when(F.col("high").isNotNull(), F.struct((-F.col("high")).alias("p"), "exchange")))
+    bottom = F.min(F.when(F.col("low").isNotNull(), F.struct(F.col("low").alias("p"), "exchange")))
+    return per.groupBy("symbol").agg(
+        F.count("*").alias("n_exchanges"), F.sum("n").alias("n_bars"),
+        F.try_divide(F.sum("closes"), F.sum("n_closes")).alias("avg_close"), F.sum("value").alias("total_value"),
+        top.alias("top"), bottom.alias("bottom"),
+    ).select("symbol", "n_exchanges", "n_bars", "avg_close", "total_value",
+             (-F.col("top.p")).cast("double").alias("max_high"), F.col("top.exchange").alias("max_exchange"),
+             F.col("bottom.p").cast("double").alias("min_low"), F.col("bottom.exchange").alias("min_exchange"),
+             (-F.col("top.p") - F.col("bottom.p")).cast("double").alias("price_gap"))
+
+
 def figure_diffs(a: str = "a", b: str = "b") -> list:
     ma, mb = F.col(f"{a}.max_p"), F.col(f"{b}.max_p")
     na, nb = F.col(f"{a}.min_p"), F.col(f"{b}.min_p")

@@ -5,10 +5,10 @@ A request names a dataset, comma lists of exchanges and tickers, and either
 listed trade dates).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spreadscan.functions.columns import clean_list, utc_day
+from spreadscan.functions.columns import bar_time, clean_list, utc_day
 
 
 def lookback(requests: DataFrame) -> DataFrame:
@@ -58,12 +58,30 @@ def grid(requests: DataFrame) -> DataFrame:
     )
 
 
+def fetch_plan(wanted: DataFrame, bars: DataFrame) -> DataFrame:
+    """The fewest fetches that bring every wanted weekday that no stored bar covers.
+
+    ``wanted`` has (exchange, symbol, date_from, date_to). Missing days that follow each other, or
+    have only a weekend between them, form one fetch: (exchange, symbol, date_from, date_to, n_days).
+    """
+    key = ["exchange", "symbol", "day"]
+    ranges = wanted.where(F.col("date_from") <= F.col("date_to")).select("exchange", "symbol", "date_from", "date_to").distinct()
+    days = ranges.select("exchange", "symbol", F.explode(F.sequence("date_from", "date_to")).alias("day"))
+    days = days.where(F.weekday("day") < 5).distinct()
+    held = bars.select("exchange", "symbol", utc_day(bar_time("date")).alias("day")).where("day IS NOT NULL").distinct()
+    # Weekdays counted without weekends; 1970-01-05 was a Monday.
+    since = F.unix_date("day") - F.lit(4)
+    index = F.floor(since / 7) * 5 + F.weekday("day")
+    order = Window.partitionBy("exchange", "symbol").orderBy("day")
+    runs = days.join(held, key, "left_anti").withColumn("run", index - F.row_number().over(order))
+    return runs.groupBy("exchange", "symbol", "run").agg(
+        F.min("day").alias("date_from"), F.max("day").alias("date_to"), F.count("*").alias("n_days")).drop("run")
+
+
 def select_bars(bars: DataFrame, wanted: DataFrame, date_col: str = "date") -> DataFrame:
     """Bars whose (exchange, symbol) some request names and whose UTC day lies in that
     request's range. A left semi join: each bar appears at most once, however many
     requests match."""
-    from spreadscan.functions.columns import bar_time
-
     w = wanted.select(
         F.col("exchange").alias("_ex"), F.col("symbol").alias("_sym"),
         F.col("date_from").alias("_from"), F.col("date_to").alias("_to"),

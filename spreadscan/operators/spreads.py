@@ -137,6 +137,34 @@ def multi_pair_spreads(pairs: DataFrame, value: str = "price_base") -> DataFrame
     ).withColumn("pct_dec", pct(F.col("spread_dec"), F.col("pb_dec")))
 
 
+def potential(pairs: DataFrame) -> DataFrame:
+    """What the price differences could have earned, per symbol, UTC day and exchange pair.
+
+    ``pairs`` is :func:`spreadscan.operators.align.match_all_pairs` output with ``volume``; a window's
+    smaller volume could have been bought on one exchange and sold on the other.
+    """
+    gap = F.abs(difference(F.col("a.price_base"), F.col("b.price_base")))
+    volume = F.least("a.volume", "b.volume")
+    return pairs.where(gap != 0).groupBy(
+        "symbol", utc_day("window_start").alias("trade_date"), "exchange_a", "exchange_b"
+    ).agg(F.count("*").alias("n_windows"), F.sum(volume).alias("tradable_volume"),
+          F.sum(gap.cast("double") * volume).alias("potential"))
+
+
+def review(live: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """Compare two sets of non-zero spreads (symbol, window_start, pct): per window both percentages and an outcome.
+
+    'confirmed' and 'reversed' tell whether the signs agree, 'vanished' has a live result only and
+    'missed' a reviewed one only.
+    """
+    key = ["symbol", "window_start"]
+    both = live.select(*key, F.col("pct").alias("live")).join(reviewed.select(*key, F.col("pct").alias("later")), key, "full")
+    outcome = (F.when(F.col("later").isNull(), F.lit("vanished")).when(F.col("live").isNull(), F.lit("missed"))
+               .when(F.signum("live") == F.signum("later"), F.lit("confirmed")).otherwise(F.lit("reversed")))
+    return both.select(*key, F.round("live", 6).alias("live_pct"), F.round("later", 6).alias("review_pct"),
+                       outcome.alias("outcome"))
+
+
 def multi_pair_report(spr: DataFrame) -> DataFrame:
     return spr.select(
         "symbol", "window_start", "exchange_a", "exchange_b",

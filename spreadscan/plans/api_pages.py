@@ -44,7 +44,7 @@ def flatten_exchanges(responses: DataFrame):
         F.col("rec.currency.code").alias("currency_code"),
         F.col("rec.currency.symbol").alias("currency_symbol"),
         F.col("rec.currency.name").alias("currency_name"),
-        "response_id", "count_mismatch",
+        "response_id", "count_mismatch", "position", "fetched_at",
     )
     return out, rejects
 
@@ -81,7 +81,7 @@ def index_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exchange_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flatten_exchanges(_responses(spark, data_dir))[0]
+    return flatten_exchanges(_responses(spark, data_dir))[0].drop("position", "fetched_at")
 
 
 def ticker_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +129,12 @@ def request_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next end-of-day fetches: what the load requests want and the bar table lacks."""
+    wanted = R.grid(read_table(spark, data_dir, "load_requests").where(F.col("dataset") == "eod")).where("valid")
+    return R.fetch_plan(wanted, read_table(spark, data_dir, "eod_bars"))
+
+
 def trade_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored EOD bars that some valid 'eod' load request asks for."""
     wanted = R.grid(read_table(spark, data_dir, "load_requests").where(F.col("dataset") == "eod")).where("valid")

@@ -1,6 +1,8 @@
 """Reference SQL (DuckDB dialect) for jobs over stored bars, pages, requests and topics,
 used by the tests. Each constant computes what the job of the same name returns."""
 
+from spreadscan.plans.quote_reports_sql import DAY_RATES_CTE
+
 _LATEST_EOD = """
 WITH p AS (
   SELECT *, try_strptime(date, '%Y-%m-%dT%H:%M:%S%z') AS ts FROM eod_bars
@@ -318,3 +320,39 @@ FROM (
   FROM eod_bars WHERE date IS NOT NULL AND symbol IS NOT NULL AND exchange IS NOT NULL
 ) WHERE r = 1
 """
+
+FETCH_PLAN_SQL = """
+WITH g AS (""" + REQUEST_GRID_SQL + """
+), w AS (
+  SELECT DISTINCT exchange, symbol, CAST(d AS DATE) AS day
+  FROM (SELECT * FROM g WHERE dataset = 'eod' AND date_from <= date_to),
+       LATERAL generate_series(CAST(date_from AS TIMESTAMP), CAST(date_to AS TIMESTAMP), INTERVAL 1 DAY) AS t(d)
+  WHERE isodow(d) < 6
+), h AS (
+  SELECT DISTINCT exchange, symbol, CAST(try_strptime(date, '%Y-%m-%dT%H:%M:%S%z') AS DATE) AS day FROM eod_bars
+), m AS (
+  SELECT *, lag(day) OVER (PARTITION BY exchange, symbol ORDER BY day) AS prev FROM w
+  WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.exchange = w.exchange AND h.symbol = w.symbol AND h.day = w.day)
+), r AS (
+  SELECT *, sum(CASE WHEN day - prev = 1 OR (isodow(prev) = 5 AND day - prev = 3) THEN 0 ELSE 1 END)
+              OVER (PARTITION BY exchange, symbol ORDER BY day) AS run FROM m
+)
+SELECT exchange, symbol, min(day) AS date_from, max(day) AS date_to, count(*) AS n_days
+FROM r GROUP BY exchange, symbol, run
+"""
+
+LAKE_PERIOD_REPORT_SQL = _LATEST_EOD + DAY_RATES_CTE + """
+, conv AS (
+  SELECT b.symbol, b.exchange, b.volume, CAST(b.high AS DECIMAL(18,6)) * CAST(h.rate AS DECIMAL(38,6)) AS hi,
+         CAST(b.low AS DECIMAL(18,6)) * CAST(h.rate AS DECIMAL(38,6)) AS lo, b.close * CAST(h.rate AS DOUBLE) AS cl
+  FROM (SELECT l.*, m.currency, CAST(l.ts AS DATE) AS day FROM latest l JOIN mics m ON l.exchange = m.mic) b
+  ASOF JOIN hist h ON b.currency = h.currency AND b.day >= h.rate_date
+), e AS (
+  SELECT *, max(hi) OVER (PARTITION BY symbol) AS top, min(lo) OVER (PARTITION BY symbol) AS bottom FROM conv
+)
+SELECT symbol, count(DISTINCT exchange) AS n_exchanges, count(*) AS n_bars, avg(cl) AS avg_close,
+       sum(cl * volume) AS total_value, CAST(max(hi) AS DOUBLE) AS max_high, min(exchange) FILTER (hi = top) AS max_exchange,
+       CAST(min(lo) AS DOUBLE) AS min_low, min(exchange) FILTER (lo = bottom) AS min_exchange,
+       CAST(max(hi) - min(lo) AS DOUBLE) AS price_gap
+FROM e GROUP BY symbol
+"""

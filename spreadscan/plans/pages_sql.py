@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for page flattening, loaders, decoders and the
 batch equivalents of the streaming jobs, used by the tests."""
 
-from spreadscan.plans.quote_reports_sql import QUOTES_CTE
+from spreadscan.plans.quote_reports_sql import QUOTES_CTE, REVIEWED_SPREADS_SQL
 
 EOD_NUMBERS = ["open", "high", "low", "close", "volume", "adj_high", "adj_low", "adj_close", "adj_open",
                "adj_volume", "split_factor", "dividend"]
@@ -381,3 +381,11 @@ STREAM_SPREAD_ALERTS_SQL = QUOTES_CTE.replace(
 SELECT *, CASE WHEN sign > 0 THEN 'XHLD' ELSE 'XKRN' END AS buy_exchange FROM ep
 WHERE n_windows >= 2 AND max_abs_pct >= 0.1
 """
+
+ARBITRAGE_REVIEW_SQL = """
+WITH live AS (""" + STREAM_ARBITRAGE_SQL + """), later AS (""" + REVIEWED_SPREADS_SQL + """)
+SELECT symbol, window_start, round(l.spread_pct, 6) AS live_pct, round(r.pct, 6) AS review_pct,
+       CASE WHEN r.pct IS NULL THEN 'vanished' WHEN l.spread_pct IS NULL THEN 'missed'
+            WHEN sign(l.spread_pct) = sign(r.pct) THEN 'confirmed' ELSE 'reversed' END AS outcome
+FROM live l FULL JOIN later r USING (symbol, window_start)
+"""

@@ -6,8 +6,11 @@ Defaults: exchanges A = XKRN and B = XHLD, 15-minute windows, 30 minutes of late
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spreadscan.functions.columns import utc_day
 from spreadscan.operators import align, enrich, feed, spreads
 from spreadscan.operators.quotes import quotes_from_feed
+from spreadscan.session import work_dir
+from spreadscan.sources import tables
 from spreadscan.sources.inputs import read_table
 
 EXCHANGE_A = "XKRN"
@@ -113,6 +116,35 @@ def multi_pair_match(spark: SparkSession, data_dir: str, minutes: int = WINDOW_M
     return spreads.multi_pair_report(spreads.multi_pair_spreads(align.match_all_pairs(per_window)))
 
 
+def _converted_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes with ``price_base`` at the rate of their own UTC day; quotes without one are left out."""
+    rates = enrich.daily_conversion(read_table(spark, data_dir, "exchange_currencies"),
+                                    read_table(spark, data_dir, "fx_rate_history"))
+    quotes = enrich.with_daily_rate(load_quotes(spark, data_dir), rates, utc_day("ts"))
+    return quotes.withColumn("price_base", enrich.base_price())
+
+
+def arbitrage_potential(spark: SparkSession, data_dir: str, minutes: int = WINDOW_MINUTES,
+                        target: tables.TableTarget | None = None) -> DataFrame:
+    """What price differences between exchanges could have earned per day, given the traded volume."""
+    windows = align.latest_per_window(_converted_by_day(spark, data_dir), minutes, with_volume=True)
+    res = spreads.potential(align.match_all_pairs(windows))
+    target = target or tables.TableTarget(path=work_dir(spark, "arbitrage-potential"))
+    return tables.merge(res, target, key=["symbol", "trade_date", "exchange_a", "exchange_b"], order=[])
+
+
+def arbitrage_review(spark: SparkSession, data_dir: str, live: DataFrame, exchange_a: str = EXCHANGE_A,
+                     exchange_b: str = EXCHANGE_B, minutes: int = WINDOW_MINUTES,
+                     target: tables.TableTarget | None = None) -> DataFrame:
+    """Live results (symbol, window_start, spread_pct) judged again with late quotes and each day's own rates."""
+    matched = align.match_pair(_converted_by_day(spark, data_dir), exchange_a, exchange_b, minutes)
+    later = spreads.opportunities(spreads.spreads(matched, exchange_a, exchange_b))
+    res = spreads.review(live.select("symbol", "window_start", F.col("spread_pct").alias("pct")),
+                         later.select("symbol", "window_start", F.col("pct_dec").alias("pct")))
+    target = target or tables.TableTarget(path=work_dir(spark, "arbitrage-review"))
+    return tables.merge(res, target, key=["symbol", "window_start"], order=[])
+
+
 def daily_spread_summary(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return spreads.daily_summary(pair_spreads(spark, data_dir, **kw))
 

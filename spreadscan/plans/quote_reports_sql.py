@@ -196,3 +196,39 @@ SPREAD_ALERTS_SQL = """
 SELECT *, CASE WHEN sign > 0 THEN 'XHLD' ELSE 'XKRN' END AS buy_exchange FROM (""" + ARBITRAGE_EPISODES_SQL + """
 ) WHERE n_windows >= 2 AND max_abs_pct >= 0.1
 """
+
+# One currency for each MIC, and each currency's usable rates by day.
+DAY_RATES_CTE = """
+, mics AS (
+  SELECT trim(mic) AS mic, max(NULLIF(trim(currency), '')) AS currency FROM exchange_currencies GROUP BY 1
+  HAVING count(DISTINCT NULLIF(trim(currency), '')) = 1
+), hist AS (
+  SELECT DISTINCT trim(currency) AS currency, rate_date, rate FROM fx_rate_history WHERE rate > 0
+)
+"""
+
+_DAY_WINDOWS = QUOTES_CTE + DAY_RATES_CTE + """
+, dayconv AS (
+  SELECT q.*, CAST(q.price AS DECIMAL(18,6)) * CAST(h.rate AS DECIMAL(38,6)) AS p,
+         to_timestamp(floor(epoch(q.ts) / 900) * 900) AS ws
+  FROM (SELECT q.*, m.currency, CAST(q.ts AS DATE) AS day FROM quotes q JOIN mics m ON q.exchange = m.mic) q
+  ASOF JOIN hist h ON q.currency = h.currency AND q.day >= h.rate_date
+), dw AS (
+  SELECT symbol, exchange, ws, arg_max(p, (ts, msg_offset, price)) AS p, sum(coalesce(volume, 0)) AS v
+  FROM dayconv GROUP BY 1, 2, 3
+)
+"""
+
+ARBITRAGE_POTENTIAL_SQL = _DAY_WINDOWS + """
+SELECT a.symbol, CAST(a.ws AS DATE) AS trade_date, a.exchange AS exchange_a, b.exchange AS exchange_b,
+       count(*) AS n_windows, sum(least(a.v, b.v)) AS tradable_volume,
+       sum(CAST(abs(a.p - b.p) AS DOUBLE) * least(a.v, b.v)) AS potential
+FROM dw a JOIN dw b ON a.symbol = b.symbol AND a.ws = b.ws AND a.exchange < b.exchange
+WHERE a.p <> b.p GROUP BY 1, 2, 3, 4
+"""
+
+REVIEWED_SPREADS_SQL = _DAY_WINDOWS + """
+SELECT a.symbol, a.ws AS window_start, 100 * CAST(a.p - b.p AS DOUBLE) / CAST(b.p AS DOUBLE) AS pct
+FROM dw a JOIN dw b ON a.symbol = b.symbol AND a.ws = b.ws
+WHERE a.exchange = 'XKRN' AND b.exchange = 'XHLD' AND a.p <> b.p
+"""

@@ -22,6 +22,7 @@ from spreadscan.schemas import (EOD_FIELDS, EOD_SCHEMA, EOD_TABLE_SCHEMA, INTRAD
 from spreadscan.session import work_dir
 from spreadscan.sources import lake, tables, topics
 from spreadscan.sources.inputs import read_table
+from spreadscan.streaming.jobs import run_stream
 
 log = logging.getLogger(__name__)
 
@@ -301,9 +302,27 @@ def transfer(spark: SparkSession, data_dir: str, target: tables.TableTarget | No
 
 def result_writer(spark: SparkSession, data_dir: str, target: tables.TableTarget | None = None) -> DataFrame:
     """Result-topic messages upserted into the results table on (date, ticker, price_diff_srcs)."""
-    recs = _feed(spark, data_dir).where(F.col("topic") == RESULT_TOPIC)
-    ok, _ = parse_result_messages(recs)
-    rows = ok.select(*RESULT_MESSAGE_FIELDS, "msg_ts", "slot", "msg_offset")
     target = target or tables.TableTarget(path=work_dir(spark, "results-table"))
+    rejects = tables.TableTarget(path=work_dir(spark, "results-rejects"))
+    return store_results(_feed(spark, data_dir).where(F.col("topic") == RESULT_TOPIC), target, rejects)
+
+
+def store_results(records: DataFrame, target: tables.TableTarget, rejects: tables.TableTarget) -> DataFrame:
+    """Upsert result messages, the latest for each key, and keep malformed ones apart. Repeated records change nothing."""
+    ok, bad = parse_result_messages(records)
+    tables.merge(bad, rejects, key=["topic", "slot", "msg_offset"], order=[])
+    rows = ok.select(*RESULT_MESSAGE_FIELDS, "msg_ts", "slot", "msg_offset")
     merged = tables.merge(rows, target, key=["date", "ticker", "price_diff_srcs"], order=["msg_ts", "slot", "msg_offset"])
     return merged.select(*RESULT_MESSAGE_FIELDS)
+
+
+def stream_results(spark: SparkSession, store: str, checkpoint: str, target: tables.TableTarget,
+                   rejects: tables.TableTarget, topic: str = RESULT_TOPIC, kafka: dict | None = None,
+                   available_now: bool = True):
+    """The same as a running job from the result topic; a restart goes on from ``checkpoint``."""
+    stream = topics.stream_topics(spark, store, [topic], kafka)
+
+    def sink(batch: DataFrame, batch_id: int):
+        store_results(batch, target, rejects)
+
+    return run_stream(stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), available_now)

@@ -23,7 +23,8 @@ LATE_METRIC = "late_quotes"
 log = logging.getLogger(__name__)
 
 
-def _run(writer, available_now: bool = True):
+def run_stream(writer, available_now: bool = True):
+    """Start a stream; with ``available_now`` wait until it has read what is there."""
     q = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
         q.awaitTermination()
@@ -46,7 +47,7 @@ def write_files(stream: DataFrame, path: str, checkpoint: str, partition_by=None
     w = stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     if partition_by:
         w = w.partitionBy(*partition_by)
-    return _run(w.outputMode("append"), available_now)
+    return run_stream(w.outputMode("append"), available_now)
 
 
 def result_messages(results: DataFrame, exchange_a: str, exchange_b: str, batch_id: int) -> DataFrame:
@@ -90,7 +91,7 @@ def arbitrage_to_sinks(results: DataFrame, checkpoint: str, exchange_a: str, exc
             batch.unpersist()
 
     w = results.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).outputMode("append")
-    q = _run(w, available_now)
+    q = run_stream(w, available_now)
     if available_now:
         log.info("quotes dropped as late: %s; rows dropped by watermark: %s", late_count(q), dropped_by_watermark(q))
     return q
@@ -183,7 +184,7 @@ def archive_quotes(spark: SparkSession, store: str, exchanges, lake_path: str, c
         archive_batch(batch, lake_path)
 
     w = q.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    return _run(w, available_now)
+    return run_stream(w, available_now)
 
 
 def dropped_by_watermark(query) -> int:

@@ -79,29 +79,53 @@ class PassageIndex:
         return low, high
 
 
+def _cut(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Cut documents into segments of neighbouring runs with the same smallest group hash, some documents at a time.
+
+    Yields the rows' range in the batch, their words, all word hashes, and each segment's group hash, first
+    run, end and row.
+    """
+    data, offsets = text_bytes(batch.column("text"))
+    for lo, hi in pieces(offsets):
+        words = Words(data, offsets[lo:hi + 1])
+        n = len(words.starts) - WINDOW + 1
+        if n < 1:
+            continue
+        word, = words.hashes(words.starts, words.ends, fold=SAME)
+        group = mix(word[:-2] + word[1:-1] * np.uint64(3) + word[2:] * np.uint64(7))
+        least = group[:n].copy()
+        for k in range(1, WINDOW - GROUP + 1):
+            np.minimum(least, group[k:n + k], out=least)
+        doc = np.repeat(np.arange(hi - lo), words.counts)
+        whole = doc[:n] == doc[WINDOW - 1:]
+        new = np.ones(n, bool)
+        new[1:] = (least[1:] != least[:-1]) | (doc[1:n] != doc[:n - 1]) | ~whole[:-1]
+        begin = np.flatnonzero(new & whole)
+        end = np.append(np.flatnonzero(new | ~whole), n)
+        yield slice(lo, hi), words, word, least[begin], begin, end[np.searchsorted(end, begin, "right")], doc[begin]
+
+
+def _segment_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The group hash, document and first word of every segment."""
+    for batch in batches:
+        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+        for rows, words, _, key, begin, _, doc in _cut(batch):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key.view(np.int64)), pa.array(ids[rows][doc]),
+                 pa.array((begin - words.first[doc]).astype(np.int32))], ["key", "doc_id", "at"])
+
+
 def _segments(shards: int):
-    """Cut documents into segments of neighbouring runs with the same smallest group hash."""
+    """The words of the segments that begin at the places in ``wanted``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for lo, hi in pieces(offsets):
-                words = Words(data, offsets[lo:hi + 1])
-                n = len(words.starts) - WINDOW + 1
-                if n < 1:
-                    continue
-                word, = words.hashes(words.starts, words.ends, fold=SAME)
-                group = mix(word[:-2] + word[1:-1] * np.uint64(3) + word[2:] * np.uint64(7))
-                least = group[:n].copy()
-                for k in range(1, WINDOW - GROUP + 1):
-                    np.minimum(least, group[k:n + k], out=least)
-                doc = np.repeat(np.arange(hi - lo), words.counts)
-                whole = doc[:n] == doc[WINDOW - 1:]
-                new = np.ones(n, bool)
-                new[1:] = (least[1:] != least[:-1]) | (doc[1:n] != doc[:n - 1]) | ~whole[:-1]
-                begin = np.flatnonzero(new & whole)
-                end = np.append(np.flatnonzero(new | ~whole), n)
-                end = end[np.searchsorted(end, begin, "right")]
+            batch = batch.filter(batch.column("wanted").is_valid())
+            ids, wanted = batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("wanted")
+            for rows, words, word, key, begin, end, doc in _cut(batch):
+                places = wanted[rows]
+                first = np.repeat(words.first[:-1], places.value_lengths().to_numpy(zero_copy_only=False))
+                chosen = np.isin(begin, first + places.flatten().to_numpy())
+                key, begin, end, doc = key[chosen], begin[chosen], end[chosen], doc[chosen]
                 size = end - begin + WINDOW - 1
                 cuts = np.concatenate([[0], np.cumsum(size)])
                 place = np.arange(cuts[-1]) + np.repeat(begin - cuts[:-1], size)
@@ -109,8 +133,8 @@ def _segments(shards: int):
                 texts = pa.Array.from_buffers(pa.binary(), len(begin), [
                     None, pa.py_buffer((4 * cuts).astype(np.int32)), pa.py_buffer(body)])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((least[begin] % np.uint64(shards)).astype(np.int32)), pa.array(ids[lo:hi][doc[begin]]),
-                     pa.array((begin - words.first[doc[begin]]).astype(np.int32)), texts],
+                    [pa.array((key % np.uint64(shards)).astype(np.int32)), pa.array(ids[rows][doc]),
+                     pa.array((begin - words.first[doc]).astype(np.int32)), texts],
                     ["shard", "doc_id", "at", "words"])
     return run
 
@@ -176,16 +200,27 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield done()
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """What both joins by document read, so that Spark shuffles the texts once for the two."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+
+
 def repeated_passages(docs: DataFrame, shards: int | None = None) -> DataFrame:
     """(doc_id, begin, end): word ranges, which may overlap, whose every run of 13 words a smaller doc_id has too.
 
     Words lie between ASCII white space and are compared as they are, by 32-bit hashes: two runs
     are taken for equal if all 13 hashes are. Null texts have no words; rows without an id
-    take no part. More ``shards`` make each index smaller.
+    take no part. More ``shards`` make each index smaller. Equal runs have equal group hashes, so only
+    segments whose hash occurs in two documents are sent to the indexes.
     """
     shards = shards or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    segments = rows.mapInArrow(_segments(shards), "shard int, doc_id long, at int, words binary")
+    rows = _texts(docs)
+    keys = rows.where("doc_id IS NOT NULL").mapInArrow(_segment_keys, "key long, doc_id long, at int")
+    shared = keys.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    wanted = keys.join(shared, "key", "left_semi").groupBy(F.col("doc_id").alias("_id")).agg(
+        F.collect_list("at").alias("wanted"))
+    segments = rows.join(wanted, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "wanted").mapInArrow(
+        _segments(shards), "shard int, doc_id long, at int, words binary")
     return (segments.repartition("shard").sortWithinPartitions("shard")
             .mapInArrow(_search, "doc_id long, begin int, end int"))
 
@@ -216,6 +251,5 @@ def remove_repeated(docs: DataFrame, shards: int | None = None) -> DataFrame:
                 [batch.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(total, pa.int64()),
                  pa.array(removed, pa.int64())], ["doc_id", "text", "n_words", "n_removed"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.join(ranges, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "begin", "end").mapInArrow(
+    return _texts(docs).join(ranges, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "begin", "end").mapInArrow(
         run, "doc_id long, text string, n_words long, n_removed long")

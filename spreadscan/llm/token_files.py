@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections import ChainMap
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,6 +29,8 @@ LONGEST = 18
 BLOCK, GROUP = 1 << 16, 1 << 20
 #: Runs of white space are cut into tokens together, so such texts are encoded as a whole.
 SPACING = re.compile(r"\s\s|\s\Z")
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
 
 
 def id_type(vocabulary: int) -> np.dtype:
@@ -39,16 +41,18 @@ def id_type(vocabulary: int) -> np.dtype:
 class WordEncoder:
     """Token ids of texts. A byte-level tokenizer cuts before each single space, so words are encoded once and kept.
 
-    The memory for kept words is bounded; words beyond it are encoded each time.
+    Once over ``most`` words are kept, they are dropped and collected anew, which bounds the memory.
     """
 
-    def __init__(self, definition: str, most: int = 400_000):
+    def __init__(self, definition: str, most: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.most, self.words = most, {}
         self.type = id_type(self.tokenizer.get_vocab_size())
-        self.parts = {c: self.whole(c) for c in ".,"}
         cutter = json.loads(definition)
-        self.by_word = (cutter.get("pre_tokenizer") or {}).get("type") == "ByteLevel" and not cutter.get("normalizer")
+        before = cutter.get("pre_tokenizer") or {}
+        self.by_word = (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not cutter.get("normalizer")
+                        and not any(t["content"].strip().isalpha() for t in cutter.get("added_tokens") or []))
+        self.ends = {c: self.whole(c) for c in ".,"}
         self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, i in self.tokenizer.get_vocab().items():
             self.sizes[i] = len(token)  # one character stands for one byte
@@ -59,45 +63,37 @@ class WordEncoder:
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
         """The ids of each word with a space before it.
 
-        The tokenizer also cuts before a line break and between a letter and a full stop or comma,
-        so the parts between these cuts are looked up or encoded, all new ones as one text that is
-        then cut by its bytes.
+        ASCII letters, with one full stop or comma behind or none, are never cut before the model sees
+        them, so the model gets them directly. All others are encoded as one text, which is then cut by its bytes.
         """
-        parts = {}
+        found, others, merge = {}, [], self.tokenizer.model.tokenize
         for word in words:
-            parts[word] = cut = []
-            for part in (" " + word).split("\n"):
-                part = part if not cut else "\n" + part
-                if part[-1] in ".," and part[-2].isalpha():
-                    cut += [part[:-1], part[-1]]
-                else:
-                    cut.append(part)
-        known = self.parts
-        new = [p for p in set().union(*parts.values()).difference(known) if p not in ".,"]
-        ids = np.array(self.tokenizer.encode("".join(new), add_special_tokens=False).ids, self.type)
-        cuts = (np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(p.encode()) for p in new])) + 1).tolist()
-        data, size = ids.tobytes(), self.type.itemsize
-        found = {p: data[a * size:b * size] for p, a, b in zip(new, [0, *cuts], cuts)}
-        if len(known) + len(found) <= self.most:
-            known.update(found)
-        else:
-            known = ChainMap(found, known)
-        return {word: b"".join([known[p] for p in cut]) for word, cut in parts.items()}
+            end = self.ends.get(word[-1], b"")
+            letters = word[:-1] if end else word
+            if letters.isascii() and letters.isalpha():
+                found[word] = array(self.type.char, [t.id for t in merge(SPACE + letters)]).tobytes() + end
+            else:
+                others.append(word)
+        if others:
+            data = self.whole("".join(f" {w}" for w in others))
+            sums = np.cumsum(self.sizes[np.frombuffer(data, self.type)])
+            goals = np.cumsum([len(w.encode()) + 1 for w in others])
+            cuts = ((np.searchsorted(sums, goals) + 1) * self.type.itemsize).tolist()
+            found.update((w, data[a:b]) for w, a, b in zip(others, [0, *cuts], cuts))
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes of :func:`id_type`."""
         if not self.by_word:
             return [self.whole(t) for t in texts]
+        if len(self.words) > self.most:
+            self.words.clear()
         split = [None if SPACING.search(t) else t.split(" ") for t in texts]
-        known = self.words
-        new = list(set().union(*filter(None, split)).difference(known, [""]))
+        new = list(set().union(*filter(None, split)).difference(self.words, [""]))
         if new:
-            found = self._encode_words(new)
-            if len(known) + len(found) <= self.most:
-                known.update(found)
-            else:
-                known = ChainMap(found, known)
-        return [self.whole(t) if words is None else self.whole(words[0]) + b"".join(map(known.__getitem__, words[1:]))
+            self.words.update(self._encode_words(new))
+        known = self.words.__getitem__
+        return [self.whole(t) if words is None else self.whole(words[0]) + b"".join(map(known, words[1:]))
                 for t, words in zip(texts, split)]
 
 

@@ -139,6 +139,19 @@ def test_token_files_round_trip(spark, odd):
         start += len(ids)
 
 
+def test_kept_words_do_not_change_tokens():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    texts = ["", " a", "a ", "one two\nthree. four", "it's 12,5 \u20ac\n", "tab\there \u00a0 x", "don't \nstop", "\u00e9t\u00e9 \U0001f600 ok",
+             *(prose(i, 50) for i in range(20))]
+    tokenizer, encoder = Tokenizer.from_str(definition), token_files.WordEncoder(definition, most=100)
+    for at in range(0, len(texts), 4):  # the kept words are dropped several times on the way
+        for text, ids in zip(texts[at:at + 4], encoder.encode(texts[at:at + 4]), strict=True):
+            assert np.frombuffer(ids, encoder.type).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_code_lengths_are_optimal_and_limited():
     assert token_files.code_lengths(np.array([5, 0, 1, 1, 9])).tolist() == [2, 0, 3, 3, 1]
     counts = 2 ** np.arange(40)

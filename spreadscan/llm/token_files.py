@@ -9,7 +9,6 @@ every ``STEP``-th token of each document, and the codes; each document begins at
 from __future__ import annotations
 
 import json
-import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,10 +26,9 @@ STEP = 256
 LONGEST = 18
 #: Tokens in a block at least, and in a group of blocks that is decoded side by side.
 BLOCK, GROUP = 1 << 16, 1 << 20
-#: Runs of white space are cut into tokens together, so such texts are encoded as a whole.
-SPACING = re.compile(r"\s\s|\s\Z")
-#: How byte-level vocabularies write a space.
+#: How byte-level vocabularies write a space and those bytes from 127 on that Latin-1 can't print.
 SPACE = "\u0120"
+UNPRINTED = {b: 0x121 + i for i, b in enumerate([*range(127, 161), 173])}
 
 
 def id_type(vocabulary: int) -> np.dtype:
@@ -38,63 +36,68 @@ def id_type(vocabulary: int) -> np.dtype:
     return np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
 
 
-class WordEncoder:
-    """Token ids of texts. A byte-level tokenizer cuts before each single space, so words are encoded once and kept.
+class WordIds(dict):
+    """The token ids of each word with the space or line break before it, found when it is first looked up.
 
-    Once over ``most`` words are kept, they are dropped and collected anew, which bounds the memory.
+    Words behind a space are named without it. Latin letters, with a full stop or comma behind or none,
+    are never cut before the tokenizer's model sees them, so it gets them directly. An empty word, or one
+    that begins or ends with white space, has no ids of its own: it raises KeyError.
     """
 
-    def __init__(self, definition: str, most: int = 1_000_000):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.most, self.words = most, {}
-        self.type = id_type(self.tokenizer.get_vocab_size())
-        cutter = json.loads(definition)
-        before = cutter.get("pre_tokenizer") or {}
-        self.by_word = (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not cutter.get("normalizer")
-                        and not any(t["content"].strip().isalpha() for t in cutter.get("added_tokens") or []))
+    def __init__(self, tokenizer: Tokenizer, kind: np.dtype):
+        super().__init__()
+        self.tokenizer, self.kind, self.merge = tokenizer, kind, tokenizer.model.tokenize
         self.ends = {c: self.whole(c) for c in ".,"}
-        self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
-        for token, i in self.tokenizer.get_vocab().items():
-            self.sizes[i] = len(token)  # one character stands for one byte
+        self.line_break = self.whole("\n")
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
+        return array(self.kind.char, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, name: str) -> bytes:
+        opens = name.startswith("\n")
+        word = name[opens:]
+        end = self.ends.get(word[-1:], b"")
+        letters = word[:-1] if end else word
+        if letters.isalpha() and (letters.isascii() or max(letters) < "\u0250"):
+            if not letters.isascii():
+                letters = letters.encode().decode("latin-1").translate(UNPRINTED)
+            ids = array(self.kind.char, [t.id for t in self.merge(letters if opens else SPACE + letters)]).tobytes() + end
+            ids = self.line_break + ids if opens else ids
+        elif not word or word[0].isspace() or word[-1].isspace():
+            raise KeyError(name)
+        else:
+            ids = self.whole(name if opens else f" {name}")
+        self[name] = ids
+        return ids
 
-    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of each word with a space before it.
 
-        ASCII letters, with one full stop or comma behind or none, are never cut before the model sees
-        them, so the model gets them directly. All others are encoded as one text, which is then cut by its bytes.
-        """
-        found, others, merge = {}, [], self.tokenizer.model.tokenize
-        for word in words:
-            end = self.ends.get(word[-1], b"")
-            letters = word[:-1] if end else word
-            if letters.isascii() and letters.isalpha():
-                found[word] = array(self.type.char, [t.id for t in merge(SPACE + letters)]).tobytes() + end
-            else:
-                others.append(word)
-        if others:
-            data = self.whole("".join(f" {w}" for w in others))
-            sums = np.cumsum(self.sizes[np.frombuffer(data, self.type)])
-            goals = np.cumsum([len(w.encode()) + 1 for w in others])
-            cuts = ((np.searchsorted(sums, goals) + 1) * self.type.itemsize).tolist()
-            found.update((w, data[a:b]) for w, a, b in zip(others, [0, *cuts], cuts))
-        return found
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as bytes of :func:`id_type`."""
-        if not self.by_word:
-            return [self.whole(t) for t in texts]
+class WordEncoder:
+    """Token ids of texts. A byte-level tokenizer cuts before each single space or line break, so words are encoded once and kept.
+
+    Once over ``most`` words are kept, they are dropped and collected anew, which bounds the memory.
+    """
+
+    def __init__(self, definition: str, most: int = 1_000_000):
+        tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
+        self.most, self.type = most, id_type(tokenizer.get_vocab_size())
+        self.words = WordIds(tokenizer, self.type)
+        cutter = settings.get("pre_tokenizer") or {}
+        added = [t["content"] for t in settings.get("added_tokens") or []]
+        self.by_word = (cutter.get("type") == "ByteLevel" and cutter.get("use_regex", True) and not settings.get("normalizer")
+                        and not any(t.isalpha() or " " in t for t in added))
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text, as bytes of :func:`id_type`."""
+        # A line break opens a word as a space does; several in a row stay inside one.
+        first, *words = text.replace("\n", " \n").replace(" \n \n", "\n\n").split(" ")
+        if not self.by_word or first[-1:].isspace():
+            return self.words.whole(text)
         if len(self.words) > self.most:
             self.words.clear()
-        split = [None if SPACING.search(t) else t.split(" ") for t in texts]
-        new = list(set().union(*filter(None, split)).difference(self.words, [""]))
-        if new:
-            self.words.update(self._encode_words(new))
-        known = self.words.__getitem__
-        return [self.whole(t) if words is None else self.whole(words[0]) + b"".join(map(known, words[1:]))
-                for t, words in zip(texts, split)]
+        try:
+            return self.words.whole(first) + b"".join(map(self.words.__getitem__, words))
+        except KeyError:  # several spaces in a row are cut together
+            return self.words.whole(text)
 
 
 @lru_cache(1)
@@ -109,11 +112,8 @@ def tokenized(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
         encoder = _encoder(definition)
         end = np.array([end_id], encoder.type).tobytes()
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for at in range(0, len(texts), 256):
-                ids = [x + end for x in encoder.encode(texts[at:at + 256])]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[at:at + 256], pa.array(ids, pa.binary())],
-                                                 ["doc_id", "ids"])
+            ids = [encoder.encode(t.as_py() or "") + end for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids binary")
 

@@ -144,12 +144,12 @@ def test_kept_words_do_not_change_tokens():
 
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         definition = f.read()
-    texts = ["", " a", "a ", "one two\nthree. four", "it's 12,5 \u20ac\n", "tab\there \u00a0 x", "don't \nstop", "\u00e9t\u00e9 \U0001f600 ok",
+    texts = ["", " a", "a ", "one two\nthree. four", "it's 12,5 \u20ac\n", "tab\there \u00a0 x", "don't \nstop", "x\n\ny z\n w", "a. b\n.c ,", "\na", "a \n\nb", "a\n \nb", "a\n\n\nb c", "a\n\n\n\nb c", "a \n \nb", "a\n\n b", "\n\na b", "a b\n\n", "a\r\nb c", "\u00e9t\u00e9 \U0001f600 ok",
              *(prose(i, 50) for i in range(20))]
     tokenizer, encoder = Tokenizer.from_str(definition), token_files.WordEncoder(definition, most=100)
-    for at in range(0, len(texts), 4):  # the kept words are dropped several times on the way
-        for text, ids in zip(texts[at:at + 4], encoder.encode(texts[at:at + 4]), strict=True):
-            assert np.frombuffer(ids, encoder.type).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    for text in texts:  # the kept words are dropped several times on the way
+        ids = np.frombuffer(encoder.encode(text), encoder.type).tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_code_lengths_are_optimal_and_limited():

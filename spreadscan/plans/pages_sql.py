@@ -389,3 +389,27 @@ SELECT symbol, window_start, round(l.spread_pct, 6) AS live_pct, round(r.pct, 6)
             WHEN sign(l.spread_pct) = sign(r.pct) THEN 'confirmed' ELSE 'reversed' END AS outcome
 FROM live l FULL JOIN later r USING (symbol, window_start)
 """
+
+FEED_REPLAY_SQL = """
+WITH bars AS (
+  SELECT * FROM intraday_bars
+  QUALIFY row_number() OVER (PARTITION BY date, symbol, exchange ORDER BY loaded_at DESC NULLS LAST, last DESC NULLS LAST) = 1
+), currencies AS (
+  SELECT trim(mic) AS mic, min(trim(currency)) AS currency FROM exchange_currencies WHERE trim(currency) <> ''
+  GROUP BY 1 HAVING count(DISTINCT trim(currency)) = 1
+), rates AS (
+  SELECT trim(currency) AS currency, min(rate) AS rate FROM fx_rates WHERE rate IS NOT NULL
+  GROUP BY 1 HAVING count(DISTINCT rate) = 1 AND min(rate) > 0
+), priced AS (
+  SELECT symbol, exchange, try_strptime(date, '%Y-%m-%dT%H:%M:%S%z') AS ts,
+         CAST(last AS DECIMAL(18, 6)) * CAST(rate AS DECIMAL(18, 6)) AS price
+  FROM bars JOIN currencies ON exchange = mic JOIN rates USING (currency) WHERE last > 0
+), latest AS (
+  SELECT symbol, exchange, time_bucket(INTERVAL 15 MINUTES, ts) AS window_start, price FROM priced WHERE ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, exchange, window_start ORDER BY ts DESC, price DESC) = 1
+)
+SELECT a.window_start, a.symbol, a.exchange AS exchange_a, b.exchange AS exchange_b, CAST(a.price AS DOUBLE) AS price_a,
+       CAST(b.price AS DOUBLE) AS price_b, 100 * CAST(a.price - b.price AS DOUBLE) / CAST(b.price AS DOUBLE) AS spread_pct
+FROM latest a JOIN latest b ON a.symbol = b.symbol AND a.window_start = b.window_start AND a.exchange < b.exchange
+WHERE a.price <> b.price
+"""

@@ -178,10 +178,10 @@ def publish_by_exchange(spark: SparkSession, data_dir: str, store: str | None =
     return rec
 
 
-def quote_feed_records(intraday: DataFrame) -> DataFrame:
+def quote_feed_records(intraday: DataFrame, order: tuple[str, ...] = ("loaded_at",)) -> DataFrame:
     """Intraday bars with a price as quote-topic records: one ``quotes.<MIC>`` topic per
     exchange, keyed by symbol, the nine fields as JSON (nulls left out), and ``ts``."""
-    bars = E.latest_version(intraday, order=["loaded_at"]) if "loaded_at" in intraday.columns else intraday
+    bars = E.latest_version(intraday, order=order) if "loaded_at" in intraday.columns else intraday
     ok = bars.withColumn("ts", bar_time("date")).where(F.col("ts").isNotNull() & F.col("last").isNotNull())
     return ok.select(F.concat(F.lit("quotes."), F.col("exchange")).alias("topic"), F.col("symbol").alias("key"),
                      M.json_value(INTRADAY_FIELDS).alias("value"), "ts")

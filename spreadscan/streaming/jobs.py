@@ -107,10 +107,11 @@ def arbitrage_stream(spark: SparkSession, store: str, currencies: DataFrame, rat
 
 
 def multi_pair_stream(spark: SparkSession, store: str, exchanges, currencies: DataFrame, rates: DataFrame,
-                      minutes: int = 15, lateness: int = 30, kafka: dict | None = None) -> DataFrame:
+                      minutes: int = 15, lateness: int = 30, kafka: dict | None = None,
+                      pick: list[str] = A.PICK) -> DataFrame:
     """Non-zero spreads for every exchange pair quoting a symbol in a window, in one job."""
     q = clean_quotes(spark, store, exchanges, kafka, lateness, minutes)
-    per = A.exchange_windows(A.convert(q, currencies, rates), minutes)
+    per = A.exchange_windows(A.convert(q, currencies, rates), pick)
     return A.pair_report(A.all_pairs(per))
 
 

@@ -32,7 +32,10 @@ def page_checks(pages: DataFrame) -> DataFrame:
     The body is parsed once, inside a one-row generator. Only bodies that do not read as
     an array of objects get a second, schema-less look, to tell a single non-object
     value ('no_envelope') from text that is not one JSON value ('invalid_json').
+    Pages that went through here before, for instance stored ones, come back as they are.
     """
+    if "data_raw" in pages.columns:
+        return pages
     wrapped = F.concat(F.lit("["), F.col("body"), F.lit("]"))
     probed = pages.select("*", F.inline(F.array(F.struct(F.from_json(wrapped, PAGE_PROBE).alias("_p")))))
     p = F.col("_p")

@@ -1,12 +1,17 @@
 """Loading API pages into the lake and the bar table.
 
-Each loader archives the raw pages first and parses the archived copy, so a bad
-parse can be redone from the archive. Bars are keyed on (date, symbol, exchange);
+Each loader archives the raw pages first and parses the archived copy, once, so a bad
+parse can be redone from the archive. A load reads only its own pages. Bars are keyed on (date, symbol, exchange);
 the bar from the latest fetch wins, ties to the higher response id, then the
 lower array position. Writes are keyed merges, so reruns and overlapping pages
 leave the stored rows unchanged.
 """
 
+import uuid
+from functools import reduce
+from operator import and_
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +29,12 @@ LAKE_PARTITIONS = ["exchange", "trade_date"]
 
 
 def _archived(spark, pages: DataFrame, root: str) -> DataFrame:
-    path = f"{root}/raw"
+    """Archive the pages of this load in a folder of their own, and return them with their bodies parsed, as stored."""
+    path = f"{root}/raw/load=l{uuid.uuid4().hex}"
     archive.write_archive(pages, path)
-    return archive.read_archive(spark, path)
+    checked = work_dir(spark, "checked-pages")
+    P.page_checks(archive.read_archive(spark, path)).drop("body").write.parquet(checked)
+    return spark.read.parquet(checked)
 
 
 def _prepare(rows: DataFrame, fields: list[str], extra: list[str]) -> DataFrame:
@@ -65,7 +73,13 @@ def load_market_data(pages: DataFrame, lake_root: str) -> dict:
 
 
 def _store_side_table(df: DataFrame, path: str) -> DataFrame:
-    """Append a side result (rejects, flagged pages) with the load time, and return it as stored."""
+    """Append the rows of a side result (rejects, flagged pages) that aren't stored yet, with the load time; return all."""
+    try:
+        stored = df.sparkSession.read.parquet(path).select([F.col(c).alias(f"_{c}") for c in df.columns])
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in df.columns])
+        df = df.join(stored, same, "left_anti")
+    except AnalysisException:  # the first load
+        pass
     df.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(path)
     return df.sparkSession.read.parquet(path)
 

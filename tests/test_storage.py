@@ -1,3 +1,4 @@
+import os
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -90,6 +91,8 @@ def test_market_data_loader_stores_rejects_and_flags(spark, odd_dir):
     first = _rows(out["eod"])
     again = loaders.load_market_data(read_table(spark, odd_dir, "api_responses"), root)
     assert _rows(again["eod"]) == first
+    assert again["rejects"].count() == rejects.count() and again["flagged"].count() == len(flagged)  # stored once
+    assert len(os.listdir(f"{root}/raw")) == 2  # each load archives, and reads, its own pages
 
 
 def test_bar_table_scan_pushes_its_filters(spark, small_dir):

@@ -31,11 +31,13 @@ def decode_quotes(records: DataFrame) -> DataFrame:
     non-null element means the text was exactly one JSON object; joined objects, cut-off
     text, trailing characters and non-objects all fail that test. The parse sits inside a
     one-row generator, so the optimizer cannot copy it into every later predicate.
+    Text with a "]" could end the array itself, so it must also read as the value of an object.
     """
     text = utf8("msg_value")
     arr = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(QUOTE_MESSAGE_SCHEMA))
     parsed = F.struct(arr.alias("a"))
-    one = (F.size(F.col("a")) == 1) & F.col("a")[0].isNotNull()
+    whole = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string")["v"].isNotNull()
+    one = (F.size(F.col("a")) == 1) & F.col("a")[0].isNotNull() & F.when(F.contains(text, F.lit("]")), whole).otherwise(True)
     return (
         records.select("*", F.inline(F.array(parsed)))
         .withColumn("is_object", F.coalesce(is_utf8("msg_value") & one, F.lit(False)))

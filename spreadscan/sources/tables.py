@@ -101,12 +101,19 @@ def append(df: DataFrame, target: TableTarget) -> int:
     return int(obs.get.get("n", 0))
 
 
+def _not_older(order: list[str]) -> str:
+    """SQL that tells whether ``s`` wins over ``t`` or ties: the first column that differs decides, nulls lowest."""
+    test = "1 = 1"
+    for o in reversed(order):
+        c, sign = o.removeprefix("-"), "<" if o.startswith("-") else ">"
+        greater = f"s.{c} {sign} t.{c} OR (t.{c} IS NULL AND s.{c} IS NOT NULL)"
+        test = f"({greater} OR ((s.{c} = t.{c} OR (s.{c} IS NULL AND t.{c} IS NULL)) AND {test}))"
+    return test
+
+
 def _merge_sql(table: str, stage: str, columns: list[str], key: list[str], order: list[str]) -> str:
     on = " AND ".join(f"(t.{k} = s.{k} OR (t.{k} IS NULL AND s.{k} IS NULL))" for k in key)
-    newer = ""
-    if order:
-        o = order[0]
-        newer = f" AND (t.{o} IS NULL OR s.{o} >= t.{o})"
+    newer = f" AND {_not_older(order)}" if order else ""
     sets = ", ".join(f"{c} = s.{c}" for c in columns if c not in key)
     cols = ", ".join(columns)
     vals = ", ".join(f"s.{c}" for c in columns)
@@ -141,10 +148,12 @@ def merge(df: DataFrame, target: TableTarget, key: list[str], order: list[str])
     rows = latest_version(df, key=key, order=order)
     if target.is_jdbc:
         stage = f"{target.table}_stage_{uuid.uuid4().hex[:8]}"
-        w = rows.write.mode("overwrite")
-        if target.column_types:
-            w = w.option("createTableColumnTypes", target.column_types)
-        w.jdbc(target.url, stage, properties=_jdbc_props(target))
+        # No rows are appended to the table itself, but a first load creates it that way.
+        for part, name, mode in ((rows, stage, "overwrite"), (rows.limit(0), target.table, "append")):
+            w = part.write.mode(mode)
+            if target.column_types:
+                w = w.option("createTableColumnTypes", target.column_types)
+            w.jdbc(target.url, name, properties=_jdbc_props(target))
         _execute_jdbc(spark, target, [_merge_sql(target.table, stage, rows.columns, key, order),
                                       f"DROP TABLE {stage}"])
         return read(spark, target)

@@ -71,7 +71,25 @@ def test_merge_statement():
     sql = _merge_sql("bars", "bars_stage", ["date", "symbol", "close", "loaded_at"], ["date", "symbol"], ["loaded_at"])
     assert sql == ("MERGE INTO bars t USING bars_stage s ON (t.date = s.date OR (t.date IS NULL AND s.date IS NULL)) "
                    "AND (t.symbol = s.symbol OR (t.symbol IS NULL AND s.symbol IS NULL)) "
-                   "WHEN MATCHED AND (t.loaded_at IS NULL OR s.loaded_at >= t.loaded_at) THEN UPDATE SET "
+                   "WHEN MATCHED AND (s.loaded_at > t.loaded_at OR (t.loaded_at IS NULL AND s.loaded_at IS NOT NULL) OR "
+                   "((s.loaded_at = t.loaded_at OR (s.loaded_at IS NULL AND t.loaded_at IS NULL)) AND 1 = 1)) THEN UPDATE SET "
                    "close = s.close, loaded_at = s.loaded_at "
                    "WHEN NOT MATCHED THEN INSERT (date, symbol, close, loaded_at) "
                    "VALUES (s.date, s.symbol, s.close, s.loaded_at)")
+
+
+def test_merge_takes_the_row_that_is_not_older(spark):
+    import itertools
+
+    from spreadscan.sources.tables import _not_older
+
+    values = list(itertools.product([None, 1, 2], [None, 1, 2]))
+    pairs = spark.createDataFrame([(s, t) for s in values for t in values],
+                                  "s struct<a int, b int>, t struct<a int, b int>")
+
+    def rank(row, sign):  # nulls are lowest either way
+        return [(v is not None, f * (v or 0)) for v, f in zip(row, (1, sign))]
+
+    for order, sign in ((["a", "b"], 1), (["a", "-b"], -1)):
+        for s, t, wins in pairs.selectExpr("s", "t", f"coalesce({_not_older(order)}, false)").collect():
+            assert wins == (rank(s, sign) >= rank(t, sign)), (s, t)

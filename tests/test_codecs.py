@@ -125,3 +125,13 @@ def test_avro_varint_property():
         assert avro._read_varint(avro._varint(n), 0) == (n, len(avro._varint(n)))
 
     check()
+
+
+def test_only_whole_objects_are_quotes(spark):
+    from spreadscan.operators.quotes import decode_quotes
+
+    # Deliberately corrupted messages, made up for the test.
+    whole = ['{"last":1}', ' {"last":1}\n', '{"last":1,"symbol":"a]b"}', '{"last":1,"more":[{"x":1}]}']
+    broken = ['{"last":1}] junk', '{"last":1}]', '{"last":1}] {}', '{"last":1} junk', '{"last":1', '[1]', ']', '']
+    rows = spark.createDataFrame([(t.encode(),) for t in whole + broken], "msg_value binary")
+    assert {bytes(r.msg_value).decode() for r in decode_quotes(rows).where("is_object").collect()} == set(whole)

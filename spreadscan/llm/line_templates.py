@@ -32,7 +32,8 @@ def recurring_lines(docs: DataFrame, least_docs: int = 10, depth: int = 3, preva
 
     A word stays in a leaf's template if it fills its place in ``prevailing`` of the leaf's
     distinct lines, weighted by their documents. A line follows the template if it has all of its
-    words and these make up ``alike`` of the line; otherwise the line is its own template.
+    words and these make up ``alike`` of the line behind its first ``depth`` words, which all lines of
+    the leaf share; otherwise the line is its own template.
     Nothing is gathered by leaf but one word for each place, so a leaf may hold any share of the lines.
     """
     lines = parsed_lines(docs, depth)
@@ -47,11 +48,12 @@ def recurring_lines(docs: DataFrame, least_docs: int = 10, depth: int = 3, preva
     template = (places.join(total, "leaf")
                 .select("leaf", F.struct("place", F.when(F.col("n") >= prevailing * F.col("all"), F.col("word")).alias("word")).alias("p"))
                 .groupBy("leaf").agg(F.transform(F.array_sort(F.collect_list("p")), lambda p: p["word"]).alias("template")))
-    fixed = F.size(F.filter("template", lambda w: w.isNotNull()))
+    fixed = F.size(F.filter("template", lambda w, i: (i >= depth) & w.isNotNull()))
+    named_words = F.exists(F.slice("template", depth + 1, F.size("template")), lambda w: w != FIELD)
     fits = F.forall(F.arrays_zip(F.split("line", " ").alias("word"), F.col("template").alias("wanted")),
                     lambda p: p["wanted"].isNull() | (p["word"] == p["wanted"]))
     named = patterns.join(template, "leaf").select(F.xxhash64("line").alias("line_key"), F.when(
-        fits & (fixed >= alike * F.size("template")), F.col("leaf")).otherwise(F.xxhash64("line")).alias("name"))
+        fits & named_words & (fixed >= alike * (F.size("template") - depth)), F.col("leaf")).otherwise(F.xxhash64("line")).alias("name"))
     found = keys.join(named.distinct(), "line_key").select("doc_id", "line_no", "name")
     often = (found.select("name", "doc_id").distinct().groupBy("name").agg(F.count("*").alias("docs"))
              .where(F.col("docs") >= least_docs).select("name"))

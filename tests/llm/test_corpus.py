@@ -185,6 +185,13 @@ def test_recurring_lines_go(spark, odd):
     assert (null.text, null.n_lines, null.n_dropped) == (None, 0, 0)
 
 
+def test_short_lines_with_a_common_opening_stay(spark):
+    rows = [(i, f"It was then {prose(i, 1)}x{'abcdefghijklmno'[i]}\nIt was then {prose(i + 50, 1)} {prose(i + 90, 1)}{'abcdefghijklmno'[i]}",
+             "en", "a") for i in range(15)]
+    left = line_templates.drop_recurring(corpus(spark, rows)).collect()
+    assert {r.doc_id: r.text for r in left} == {i: t for i, t, *_ in rows}
+
+
 def test_languages_on_held_out_documents(spark, odd):
     # Made-up languages: each has syllables of its own and shares some with the other.
     kinds = {"aa": "ka lo mi ne su the".split(), "bb": "zug pra öst tle vor the".split()}

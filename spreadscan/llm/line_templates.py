@@ -1,7 +1,7 @@
 """Boilerplate lines: a fixed-depth tree of line templates, as log parsers build it.
 
 A line descends by its number of words and its first words to a leaf. Words with digits are
-variable fields from the start. In a leaf, a place where no word prevails becomes variable too.
+variable fields from the start. In a leaf, words that few documents have at their place become variable too.
 Lines whose template recurs in many documents are dropped.
 """
 
@@ -26,38 +26,41 @@ def parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
     return lines.where("line <> ''").withColumn("leaf", F.xxhash64(words, F.substring_index("line", " ", depth)))
 
 
-def recurring_lines(docs: DataFrame, least_docs: int = 10, depth: int = 3, prevailing: float = 0.8,
-                    alike: float = 0.6) -> DataFrame:
-    """(doc_id, line_no) of every line whose template occurs in ``least_docs`` documents or more.
+def recurring_lines(docs: DataFrame, least_docs: int = 10, depth: int = 3, alike: float = 0.6) -> DataFrame:
+    """(doc_id, line_no) of every line that, or a template of which, occurs in ``least_docs`` documents or more.
 
-    A word stays in a leaf's template if it fills its place in ``prevailing`` of the leaf's
-    distinct lines, weighted by their documents. A line follows the template if it has all of its
-    words and these make up ``alike`` of the line behind its first ``depth`` words, which all lines of
-    the leaf share; otherwise the line is its own template.
-    Nothing is gathered by leaf but one word for each place, so a leaf may hold any share of the lines.
+    A leaf may hold many templates and prose. A line's templates leave open the words behind its first
+    ``depth`` that few of the leaf's documents have at that place: first the rarest, then also more frequent
+    ones, in steps of a factor of two. A template counts if it keeps a word and ``alike`` of the places behind
+    the first ``depth``, and if more documents follow it than have any of the words that it leaves open. So
+    a name stays variable in a large corpus, where many documents share it.
     """
     lines = parsed_lines(docs, depth)
     keys = staged(lines.select("doc_id", "line_no", "leaf", F.xxhash64("line").alias("line_key")), "line-keys")
     leaves = (keys.select("leaf", "doc_id").distinct().groupBy("leaf").agg(F.count("*").alias("docs"))
               .where(F.col("docs") >= least_docs).select("leaf"))
-    patterns = staged(lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "line").agg(F.count("*").alias("n")), "patterns")
-    total = patterns.groupBy("leaf").agg(F.sum("n").alias("all"))
-    places = (patterns.select("leaf", "n", F.posexplode(F.split("line", " ")).alias("place", "word"))
-              .groupBy("leaf", "place", "word").agg(F.sum("n").alias("n"))
-              .groupBy("leaf", "place").agg(F.max_by("word", "n").alias("word"), F.max("n").alias("n")))
-    template = (places.join(total, "leaf")
-                .select("leaf", F.struct("place", F.when(F.col("n") >= prevailing * F.col("all"), F.col("word")).alias("word")).alias("p"))
-                .groupBy("leaf").agg(F.transform(F.array_sort(F.collect_list("p")), lambda p: p["word"]).alias("template")))
-    fixed = F.size(F.filter("template", lambda w, i: (i >= depth) & w.isNotNull()))
-    named_words = F.exists(F.slice("template", depth + 1, F.size("template")), lambda w: w != FIELD)
-    fits = F.forall(F.arrays_zip(F.split("line", " ").alias("word"), F.col("template").alias("wanted")),
-                    lambda p: p["wanted"].isNull() | (p["word"] == p["wanted"]))
-    named = patterns.join(template, "leaf").select(F.xxhash64("line").alias("line_key"), F.when(
-        fits & named_words & (fixed >= alike * (F.size("template") - depth)), F.col("leaf")).otherwise(F.xxhash64("line")).alias("name"))
-    found = keys.join(named.distinct(), "line_key").select("doc_id", "line_no", "name")
-    often = (found.select("name", "doc_id").distinct().groupBy("name").agg(F.count("*").alias("docs"))
-             .where(F.col("docs") >= least_docs).select("name"))
-    return found.join(often, "name", "left_semi").select("doc_id", "line_no")
+    shared = staged(lines.join(leaves, "leaf", "left_semi").select("doc_id", "leaf", "line").distinct(), "shared-lines")
+    words = F.split("line", " ")
+    later = F.posexplode(F.slice(words, depth + 1, F.size(words))).alias("place", "word")
+    # The documents that a template needs to leave a word open; words of fewer than least_docs documents are not listed.
+    common = (shared.select("doc_id", "leaf", later).distinct().groupBy("leaf", "place", "word").agg(F.count("*").alias("docs"))
+              .where(F.col("docs") >= least_docs)
+              .withColumn("needs", (least_docs * F.pow(2.0, F.floor(F.log2(F.col("docs") / least_docs)) + 1)).cast("long")))
+    places = (shared.select("leaf", "line").distinct().select("leaf", F.xxhash64("line").alias("line_key"), later)
+              .join(common.drop("docs"), ["leaf", "place", "word"], "left")
+              .groupBy("leaf", "line_key").agg(F.array_sort(F.collect_list(F.struct(
+                  "place", "word", F.coalesce("needs", F.lit(least_docs)).alias("needs")))).alias("places")))
+    kept = F.filter("places", lambda p: p["needs"] > F.col("least"))
+    templates = (places.select("leaf", "line_key", "places", F.explode(F.array_distinct("places.needs")).alias("least"))
+                 .where((F.size(kept) >= alike * F.size("places")) & F.exists(kept, lambda p: p["word"] != FIELD))
+                 .select("line_key", "least", F.xxhash64("leaf", kept["place"], kept["word"]).alias("name")))
+    itself = shared.select(F.xxhash64("line").alias("line_key")).distinct().select(
+        "line_key", F.lit(least_docs).cast("long").alias("least"), F.col("line_key").alias("name"))
+    named = staged(templates.unionByName(itself), "templates")
+    often = (shared.select("doc_id", F.xxhash64("line").alias("line_key")).join(named, "line_key").select("name", "doc_id").distinct()
+             .groupBy("name").agg(F.count("*").alias("docs")).where(F.col("docs") >= least_docs))
+    gone = named.join(often, "name").where(F.col("docs") >= F.col("least")).select("line_key")
+    return keys.join(gone, "line_key", "left_semi").select("doc_id", "line_no")
 
 
 def drop_recurring(docs: DataFrame, least_docs: int = 10) -> DataFrame:

@@ -192,6 +192,15 @@ def test_short_lines_with_a_common_opening_stay(spark):
     assert {r.doc_id: r.text for r in left} == {i: t for i, t, *_ in rows}
 
 
+def test_templates_that_share_a_leaf_go(spark):
+    # Two templates and prose with the same opening and length; in the second, both variable words recur in many documents.
+    names, days = "Ann Bob Cid Dan Eve Fay Gus Hal Ida Jon Kim Leo".split(), "Mon Tue Wed Thu Fri Sat Sun".split()
+    rows = [(i, "\n".join([f"Signed in as {prose(i, 1)}{i % 7 * 'q'} since last year ok", f"Signed in as {prose(i + 500, 5)}",
+                           f"Signed in as guest {names[i % 12]} on {days[i % 7]} again"]), "en", "a") for i in range(150)]
+    left = line_templates.drop_recurring(corpus(spark, rows)).collect()
+    assert {r.doc_id: r.text for r in left} == {i: t.split("\n")[1] for i, t, *_ in rows}
+
+
 def test_languages_on_held_out_documents(spark, odd):
     # Made-up languages: each has syllables of its own and shares some with the other.
     kinds = {"aa": "ka lo mi ne su the".split(), "bb": "zug pra öst tle vor the".split()}

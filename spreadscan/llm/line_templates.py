@@ -16,14 +16,22 @@ FIELD = "<*>"
 
 
 def parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
-    """(doc_id, line_no, line, leaf): non-blank lines with their variable fields masked, and their place in the tree."""
+    """(doc_id, line_no, line, leaf): non-blank lines with their variable fields masked, and their place in the tree.
+
+    Lines without a word of letters beside their fields, such as rows of numbers, are content: they stay
+    unmasked, each text in a leaf of its own, so only true repeats recur.
+    """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
     odd = F.contains("raw", F.lit("  ")) | F.contains("raw", F.lit("\t")) | F.contains("raw", F.lit("\r"))
     line = F.trim(F.when(odd, F.regexp_replace("raw", r"\s+", " ")).otherwise(F.col("raw")))
-    lines = lines.select("doc_id", "line_no", F.when(
-        F.col("raw").rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s0-9]*[0-9]\S*", FIELD)).otherwise(line).alias("line"))
+    masked = F.when(F.col("raw").rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s0-9]*[0-9]\S*", FIELD))
+    lines = lines.select("doc_id", "line_no", line.alias("line"), masked.alias("masked")).where("line <> ''")
+    content = F.col("masked").isNotNull() & ~F.col("masked").rlike(r"\p{L}")
+    lines = lines.select("doc_id", "line_no", content.alias("content"), F.when(
+        content, F.col("line")).otherwise(F.coalesce("masked", "line")).alias("line"))
     words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    return lines.where("line <> ''").withColumn("leaf", F.xxhash64(words, F.substring_index("line", " ", depth)))
+    opening = F.when(F.col("content"), F.col("line")).otherwise(F.substring_index("line", " ", depth))
+    return lines.select("doc_id", "line_no", "line", F.xxhash64("content", words, opening).alias("leaf"))
 
 
 def recurring_lines(docs: DataFrame, least_docs: int = 10, depth: int = 3, alike: float = 0.6) -> DataFrame:

@@ -201,6 +201,12 @@ def test_templates_that_share_a_leaf_go(spark):
     assert {r.doc_id: r.text for r in left} == {i: t.split("\n")[1] for i, t, *_ in rows}
 
 
+def test_rows_of_numbers_go_only_if_they_repeat(spark):
+    rows = [(i, f"2019 {i} 33\nv1.{i}\n{i} | {i * 7} | 5 | 6 | 7 | 8\n{i}\n7 8.5 120", "en", "a") for i in range(15)]
+    left = line_templates.drop_recurring(corpus(spark, rows)).collect()
+    assert {r.doc_id: r.text for r in left} == {i: t.removesuffix("\n7 8.5 120") for i, t, *_ in rows}
+
+
 def test_languages_on_held_out_documents(spark, odd):
     # Made-up languages: each has syllables of its own and shares some with the other.
     kinds = {"aa": "ka lo mi ne su the".split(), "bb": "zug pra öst tle vor the".split()}

@@ -2,8 +2,10 @@
 
 Every run of ``WINDOW`` words is looked up. Runs are dealt to shards by the smallest hash among
 their three-word groups, so equal runs meet in one shard wherever they stand, and neighbouring
-runs mostly stay together and travel as one segment. Each shard builds a compressed full-text
-index of its segments and searches it backwards for the runs, last word first.
+runs mostly stay together and travel as one segment. Copies of a segment are found by its hash; only
+the smallest document's goes on. Each shard builds a compressed full-text index of its segments and
+searches it backwards for the runs, last word first. Where very many different segments share a group,
+as around a passage that many documents quote, their runs are compared by hash instead.
 """
 
 from __future__ import annotations
@@ -15,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spreadscan.llm.staging import staged
 from spreadscan.llm.words import Words, mix, pieces, text_bytes
 
 WINDOW = 13
 GROUP = 3
 SAME = np.arange(256, dtype=np.uint8)
+BASE = 0x9E3779B97F4A7C15
 
 
 class WaveletMatrix:
@@ -105,40 +109,63 @@ def _cut(batch: pa.RecordBatch) -> Iterator[tuple]:
         yield slice(lo, hi), words, word, least[begin], begin, end[np.searchsorted(end, begin, "right")], doc[begin]
 
 
+def _range_hashes(word: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the words of each range, the same wherever the range stands."""
+    up, down = (np.cumprod(np.full(len(word), b, np.uint64)) for b in (BASE, pow(BASE, -1, 1 << 64)))
+    total = np.append(np.zeros(1, np.uint64), np.cumsum(word * up))
+    return mix((total[end] - total[begin]) * down[begin]).view(np.int64)
+
+
 def _segment_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The group hash, document and first word of every segment."""
+    """The group hash, own hash, document, first word and number of runs of every segment."""
     for batch in batches:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-        for rows, words, _, key, begin, _, doc in _cut(batch):
+        for rows, words, word, key, begin, end, doc in _cut(batch):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), pa.array(ids[rows][doc]),
-                 pa.array((begin - words.first[doc]).astype(np.int32))], ["key", "doc_id", "at"])
+                [pa.array(key.view(np.int64)), pa.array(_range_hashes(word, begin, end + WINDOW - 1)), pa.array(ids[rows][doc]),
+                 pa.array((begin - words.first[doc]).astype(np.int32)), pa.array((end - begin).astype(np.int32))],
+                ["key", "segment", "doc_id", "at", "runs"])
+
+
+def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The segments that begin at the places in ``wanted``: documents' ids and first words, word hashes, group hash, first run, end."""
+    for batch in batches:
+        batch = batch.filter(batch.column("wanted").is_valid())
+        ids, wanted = batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("wanted")
+        for rows, words, word, key, begin, end, doc in _cut(batch):
+            places = wanted[rows]
+            first = np.repeat(words.first[:-1], places.value_lengths().to_numpy(zero_copy_only=False))
+            chosen = np.isin(begin, first + places.flatten().to_numpy())
+            doc = doc[chosen]
+            yield ids[rows][doc], words.first[doc], word, key[chosen], begin[chosen], end[chosen]
 
 
 def _segments(shards: int):
-    """The words of the segments that begin at the places in ``wanted``."""
+    """The words of the wanted segments."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(batch.column("wanted").is_valid())
-            ids, wanted = batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("wanted")
-            for rows, words, word, key, begin, end, doc in _cut(batch):
-                places = wanted[rows]
-                first = np.repeat(words.first[:-1], places.value_lengths().to_numpy(zero_copy_only=False))
-                chosen = np.isin(begin, first + places.flatten().to_numpy())
-                key, begin, end, doc = key[chosen], begin[chosen], end[chosen], doc[chosen]
-                size = end - begin + WINDOW - 1
-                cuts = np.concatenate([[0], np.cumsum(size)])
-                place = np.arange(cuts[-1]) + np.repeat(begin - cuts[:-1], size)
-                body = (word >> np.uint64(32)).astype("<u4")[place]
-                texts = pa.Array.from_buffers(pa.binary(), len(begin), [
-                    None, pa.py_buffer((4 * cuts).astype(np.int32)), pa.py_buffer(body)])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array((key % np.uint64(shards)).astype(np.int32)), pa.array(ids[rows][doc]),
-                     pa.array((begin - words.first[doc]).astype(np.int32)), texts],
-                    ["shard", "doc_id", "at", "words"])
+        for ids, first, word, key, begin, end in _wanted(batches):
+            size = end - begin + WINDOW - 1
+            cuts = np.concatenate([[0], np.cumsum(size)])
+            place = np.arange(cuts[-1]) + np.repeat(begin - cuts[:-1], size)
+            body = (word >> np.uint64(32)).astype("<u4")[place]
+            texts = pa.Array.from_buffers(pa.binary(), len(begin), [
+                None, pa.py_buffer((4 * cuts).astype(np.int32)), pa.py_buffer(body)])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((key % np.uint64(shards)).astype(np.int32)), pa.array(ids),
+                 pa.array((begin - first).astype(np.int32)), texts], ["shard", "doc_id", "at", "words"])
     return run
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash and first word of every run of the wanted segments."""
+    for ids, first, word, _, begin, end in _wanted(batches):
+        size = end - begin
+        at = np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(_range_hashes(word, at, at + WINDOW)), pa.array(np.repeat(ids, size)),
+             pa.array((at - np.repeat(first, size)).astype(np.int32))], ["run", "doc_id", "at"])
+
+
 def _repeated(ids: np.ndarray, at: np.ndarray, texts: list[bytes]) -> pa.RecordBatch:
     """The word ranges of one shard's segments that a smaller doc_id has too. Equal segments are indexed once."""
     number: dict[bytes, int] = {}
@@ -205,24 +232,41 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
 
-def repeated_passages(docs: DataFrame, shards: int | None = None) -> DataFrame:
+def repeated_passages(docs: DataFrame, shards: int | None = None, crowd: int = 1000) -> DataFrame:
     """(doc_id, begin, end): word ranges, which may overlap, whose every run of 13 words a smaller doc_id has too.
 
-    Words lie between ASCII white space and are compared as they are, by 32-bit hashes: two runs
-    are taken for equal if all 13 hashes are. Null texts have no words; rows without an id
+    Words lie between ASCII white space and are compared as they are, by hashes: 64 bits for a whole
+    segment or for a run, 32 for each word in an index. Null texts have no words; rows without an id
     take no part. More ``shards`` make each index smaller. Equal runs have equal group hashes, so only
-    segments whose hash occurs in two documents are sent to the indexes.
+    segments whose hash occurs in two documents are compared. A segment that a smaller doc_id has too is
+    repeated as a whole and isn't indexed. Groups of over ``crowd`` different segments aren't either; their runs
+    are counted by hash, so no task's memory grows with the copies of a passage.
     """
     shards = shards or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = _texts(docs)
-    keys = rows.where("doc_id IS NOT NULL").mapInArrow(_segment_keys, "key long, doc_id long, at int")
+    keys = rows.where("doc_id IS NOT NULL").mapInArrow(_segment_keys, "key long, segment long, doc_id long, at int, runs int")
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    wanted = keys.join(shared, "key", "left_semi").groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_list("at").alias("wanted"))
-    segments = rows.join(wanted, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "wanted").mapInArrow(
-        _segments(shards), "shard int, doc_id long, at int, words binary")
-    return (segments.repartition("shard").sortWithinPartitions("shard")
-            .mapInArrow(_search, "doc_id long, begin int, end int"))
+    near = staged(keys.join(shared.select("key"), "key", "left_semi"), "shared-segments")
+    owners = near.groupBy("key", "segment").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("most"))
+    copied = owners.where("owner < most").select("segment", "owner")
+    marked = staged(near.join(copied, "segment", "left").select(
+        "key", "doc_id", "at", "runs", F.coalesce(F.col("doc_id") > F.col("owner"), F.lit(False)).alias("copy")), "marked-segments")
+    copies = marked.where("copy").select("doc_id", F.col("at").alias("begin"), (F.col("at") + F.col("runs") + WINDOW - 1).alias("end"))
+    groups = (owners.groupBy("key").agg(F.min("owner").alias("least"), F.max("owner").alias("most"), F.count("*").alias("n"))
+              .where("least < most").select("key", (F.col("n") > crowd).alias("crowded")))
+    first = marked.where("NOT copy").join(groups, "key")
+
+    def chosen(crowded: bool, how: str) -> DataFrame:
+        wanted = first.where(F.col("crowded") == crowded).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("at").alias("wanted"))
+        return rows.join(wanted, F.col("doc_id") == F.col("_id"), how).select("doc_id", "text", "wanted")
+
+    indexed = (chosen(False, "left").mapInArrow(_segments(shards), "shard int, doc_id long, at int, words binary")
+               .repartition("shard").sortWithinPartitions("shard").mapInArrow(_search, "doc_id long, begin int, end int"))
+    runs = staged(chosen(True, "inner").mapInArrow(_runs, "run long, doc_id long, at int"), "crowded-runs")
+    earliest = runs.groupBy("run").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("most")).where("owner < most")
+    counted = runs.join(earliest, "run").where("doc_id > owner").select(
+        "doc_id", F.col("at").alias("begin"), (F.col("at") + WINDOW).alias("end"))
+    return indexed.unionByName(copies).unionByName(counted)
 
 
 def remove_repeated(docs: DataFrame, shards: int | None = None) -> DataFrame:

@@ -172,9 +172,31 @@ def test_repeated_passages_against_brute_force(spark, odd):
         seen.update(dict.fromkeys(runs, r.doc_id))
         want[r.doc_id] = (" ".join(w for j, w in enumerate(words) if j not in gone), len(words), len(gone))
     assert {r.doc_id: (r.text, r.n_words, r.n_removed) for r in passages.remove_repeated(docs, 5).collect()} == want
+    crowded = passages.repeated_passages(docs, 5, crowd=1).collect()
+    assert {(r.doc_id, j) for r in crowded for j in range(r.begin, r.end)} == {
+        (r.doc_id, j) for r in passages.repeated_passages(docs, 5).collect() for j in range(r.begin, r.end)}
     assert passages.remove_repeated(docs.limit(0)).isEmpty()
 
 
+def test_copies_of_a_passage_are_not_gathered(spark, monkeypatch):
+    shared, sizes = prose(70, 40), spark.sparkContext.accumulator(0)
+    search = passages._search
+
+    def counted(batches):
+        def seen():
+            for batch in batches:
+                sizes.add(len(batch))
+                yield batch
+        return search(seen())
+
+    monkeypatch.setattr(passages, "_search", counted)
+    docs = corpus(spark, [(i, f"{prose(80 + i, 5)} {shared} {prose(900 + i, 5)}", "en", "a") for i in range(300)])
+    left = passages.remove_repeated(docs.select("doc_id", "text"), 5).where("n_removed < 40 AND doc_id > 0")
+    assert left.isEmpty() and sizes.value < 300 * 4
+    sizes.value = 0
+    assert passages.repeated_passages(docs, 5, crowd=20).where("doc_id = 0").isEmpty() and sizes.value < 100
+
+
 def test_recurring_lines_go(spark, odd):
     rows = [(100 + i, f"{prose(i, 12)}\nPage {i} of 99\nSigned in as {prose(i + 500, 1)} since last year\n\n{prose(i + 900, 9)}",
              "en", "a") for i in range(15)]

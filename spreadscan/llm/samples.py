@@ -9,15 +9,17 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(True))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int, *columns: str) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int, *columns: str,
+                    part: tuple[float, float] = (0.0, 1.0)) -> DataFrame:
     """About ``limit`` training documents at most, as (doc_id, text, label) and further ``columns`` of ``docs``.
 
-    Ids are chosen by hash, so reruns agree. A repeated id counts once (its highest label);
+    Ids are chosen by hash, so reruns agree; samples from separate parts of the hash range share none. A repeated id counts once (its highest label);
     null ids and null labels take no part. The chosen ids are bounded by ``limit`` and broadcast.
     """
     rows = (labels.select("doc_id", F.col(label).cast("int").alias("label"))
             .where(F.col("label").isNotNull() & ~held_out(F.col("doc_id"))))
-    share = min(1.0, limit / max(1, rows.count()))
-    chosen = (rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    begin, end = part[0], min(part[1], part[0] + limit / max(1, rows.count()))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    chosen = (rows.where((place >= int(begin * (1 << 30))) & (place < int(end * (1 << 30))))
               .groupBy("doc_id").agg(F.max("label").alias("label")))
     return docs.select("doc_id", "text", *columns).join(F.broadcast(chosen), "doc_id")

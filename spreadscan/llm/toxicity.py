@@ -20,6 +20,8 @@ SIZE = 12
 STEMS = (4, 8)
 PARTS = 1 + len(STEMS)
 PAD = PARTS * BUCKETS
+#: Parts of the labelled documents' hash range: a classifier that is to be calibrated learns from the first only.
+LEARNED, CALIBRATED = (0.0, 0.7), (0.7, 1.0)
 
 
 @dataclass
@@ -58,8 +60,8 @@ def _document_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: int = 4000, passes: int = 6,
-          rate: float = 0.05) -> Classifier:
-    """Learn from about ``limit`` labelled documents by AdaGrad on batches of 32.
+          rate: float = 0.05, part: tuple[float, float] = (0.0, 1.0)) -> Classifier:
+    """Learn from about ``limit`` labelled documents of a ``part`` of the hash range by AdaGrad on batches of 32.
 
     Embeddings start near zero, so words that were never seen in training say nothing.
 
@@ -70,7 +72,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: int =
     net = Classifier(rng.normal(0, 0.002, (PAD + 1, SIZE)), [rng.normal(0, 0.3, (w, SIZE, FILTERS)) for w in WIDTHS],
                      np.zeros((len(WIDTHS), FILTERS)), rng.normal(0, 0.3, (len(WIDTHS), FILTERS)), -2.0)
     net.embeddings[PAD] = 0
-    sample = labelled_sample(docs, labels, label, limit)
+    sample = labelled_sample(docs, labels, label, limit, part=part)
     table = sample.select("text", "label").mapInArrow(_document_buckets, "label int, rows array<int>").toArrow()
     target = table["label"].to_numpy()
     texts = [x.values.to_numpy().reshape(-1, PARTS) for x in table["rows"]]
@@ -198,10 +200,11 @@ def calibrate(docs: DataFrame, labels: DataFrame, net: Classifier, label: str =
               precision: float = 0.98, least: int = 20) -> dict:
     """The lowest threshold for each language at which ``precision`` of the rejected documents are toxic.
 
-    Uses about ``limit`` labelled training documents. Languages with fewer than ``least`` toxic
+    Uses about ``limit`` labelled training documents of the part ``CALIBRATED``, which ``net`` must not have
+    learned from: on known texts precision looks better than it is. Languages with fewer than ``least`` toxic
     ones share the threshold of all (key None), as do null languages. Thresholds stay in 0.5 to 0.9.
     """
-    sample = labelled_sample(docs, labels, label, limit, "lang")
+    sample = labelled_sample(docs, labels, label, limit, "lang", part=CALIBRATED)
     table = score(sample, net, "label", "lang").toPandas()
 
     def lowest(part) -> float:

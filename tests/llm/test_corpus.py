@@ -261,3 +261,18 @@ def test_quality_and_toxicity_on_held_out_documents(spark, odd):
     assert kept.where("doc_id % 2 = 1").count() <= 10
     assert quality.score(odd, quality.train(docs.limit(0), marks)).count() == odd.count()
     assert toxicity.score(odd, toxicity.train(docs.limit(0), marks)).count() == odd.count()
+
+
+def test_thresholds_come_from_unseen_documents(spark, tmp_path, monkeypatch):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    samples, sample = [], toxicity.labelled_sample
+
+    def noted(*args, **options):
+        samples.append(sample(*args, **options))
+        return samples[-1]
+
+    monkeypatch.setattr(toxicity, "labelled_sample", noted)
+    labels(spark, range(300)).write.parquet(f"{tmp_path}/labels.parquet")
+    corpus_pipeline.drop_toxic(spark, corpus(spark, [(i, prose(i, 9), "en", "s") for i in range(300)]), str(tmp_path))
+    learned, calibrated = ({r.doc_id for r in s.collect()} for s in samples)
+    assert len(learned) > 100 and len(calibrated) > 40 and not learned & calibrated

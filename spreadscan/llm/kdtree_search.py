@@ -10,17 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadscan.llm.staging import staged
+from spreadscan.llm.vectors import matrix
 
 LEAF = 64
 NONE = -np.inf
 
 
-def scaled(vector: Column, factor: int = 256) -> Column:
-    """Components as whole numbers, floor(factor * x); null if a component or the vector is null or not finite."""
-    whole = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.when(whole, F.transform(vector, lambda x: F.floor(x.cast("double") * factor)))
-
-
 class Tree:
     """Median splits along the widest side, down to leaves of ``LEAF`` rows with tight bounding boxes."""
 
@@ -70,21 +65,12 @@ class Tree:
         return scores, ids
 
 
-def _matrix(lists: pa.Array, width: int) -> np.ndarray:
-    """Rows of numbers; short rows end in zeros."""
-    sizes = np.diff(lists.offsets.to_numpy())
-    values = lists.flatten().to_numpy().astype(np.float64)
-    out = np.zeros((len(sizes), max(width, sizes.max(initial=0))))
-    out[np.arange(out.shape[1]) < sizes[:, None]] = values
-    return out
-
-
 def _search_shards(k: int, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, parts, tree = None, [], None
         for batch in batches:
             keys, query = batch.column("shard").to_numpy(), batch.column("is_query").to_numpy(zero_copy_only=False)
-            ids, vectors = batch.column("vec_id").to_numpy(), _matrix(batch.column("vector"), width)
+            ids, vectors = batch.column("vec_id").to_numpy(), matrix(batch.column("vector"), width)
             floor = batch.column("floor").to_numpy().astype(np.float64)
             cuts = np.flatnonzero((keys[1:] != keys[:-1]) | (query[1:] != query[:-1])) + 1
             for lo, hi in zip([0, *cuts], [*cuts, len(keys)]):

@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spreadscan.llm import (decontamination, kdtree_search, language_id, line_templates, mixing, passages, quality,
-                            simhash, token_files, toxicity)
+from spreadscan.llm import (decontamination, hard_negatives, kdtree_search, language_id, line_templates, mixing,
+                            passages, quality, quality_rules, simhash, token_files, toxicity, whitening)
 from spreadscan.llm.samples import held_out
+from spreadscan.llm.staging import staged
+from spreadscan.llm.vectors import scaled
 from spreadscan.session import work_dir
 
 
@@ -31,7 +33,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products with all other vectors, for every vector whose id is divisible by 50."""
     vectors = _table(spark, data_dir, "embeddings").select(
-        F.col("vec_id").cast("long").alias("vec_id"), kdtree_search.scaled(F.col("embedding")).alias("vector"))
+        F.col("vec_id").cast("long").alias("vec_id"), scaled(F.col("embedding")).alias("vector"))
     return kdtree_search.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
 
 
@@ -97,3 +99,40 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _decided(scores: DataFrame, threshold: float) -> DataFrame:
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector in up to 32 whitened principal components, one row for each component."""
+    x = F.transform(scaled(F.col("embedding"), 64), lambda v: v + 1_000_000)
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", x.alias("vector"))
+    model = whitening.fit(vectors, components=32)
+    rows = staged(whitening.whiten(vectors, model), "whitened")
+    error = whitening.identity_error(rows, model)
+    explained = [] if model is None else [float(v / model.total_variance) for v in model.variances]
+    shares = F.lit(explained).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        F.col("vec_id").cast("long").alias("vec_id"), (F.col("place") + 1).cast("int").alias("component"),
+        F.lit(model.n if model else 0).cast("long").alias("n"), F.col("deviation").cast("long").alias("deviation"),
+        "whitened", F.get(shares, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What simple quality rules count in every document, and whether the document is kept.
+
+    Documents of fewer than 50 words, or with more than half of them in repeated three-word windows, always go.
+    """
+    counts = staged(quality_rules.text_counts(_table(spark, data_dir, "documents")), "text-counts")
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    good = quality_rules.probability(quality_rules.fit(counts))
+    return counts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (~failed & (good >= 0.5)).alias("kept"), good.alias("probability"))
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every vector whose id is divisible by 100. One label in seven is first changed to the next,
+    so that some positives lie far from their anchor."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, data_dir, "embeddings").select(
+        F.col("vec_id").cast("long").alias("vec_id"), label.cast("long").alias("label"),
+        scaled(F.col("embedding")).alias("vector"))
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)

@@ -83,3 +83,25 @@ class Words:
         np.cumsum((fold[self.data].astype(np.uint64) + np.uint64(1)) * _power(BASE, n)[:n], out=sums[1:])
         back = _power(INVERSE, n + 1)[starts]
         return [mix((sums[e] - sums[starts]) * back) for e in ends]
+
+
+def blocks(data: np.ndarray, offsets: np.ndarray, size: int = 1 << 20, separators: np.ndarray = SPACES) -> Iterator[np.ndarray]:
+    """The same offsets clipped to runs of about ``size`` bytes, so that a long text is read in steps.
+
+    No word is cut: a run ends behind a separator or with a text. A longer word stretches its run.
+    """
+    lo, end = int(offsets[0]), int(offsets[-1])
+    while lo < end:
+        hi = min(lo + size, end)
+        if hi < end and hi not in offsets[np.searchsorted(offsets, hi):][:1]:
+            back = np.flatnonzero(separators[data[lo:hi]])
+            edge = int(offsets[np.searchsorted(offsets, hi, "right") - 1])
+            cut = max(edge, lo + int(back[-1]) + 1 if len(back) else lo)
+            if cut <= lo:
+                text_end, cut = int(offsets[np.searchsorted(offsets, hi, "right")]), hi
+                while cut < text_end and not separators[data[cut]]:
+                    ahead = np.flatnonzero(separators[data[cut:min(cut + size, text_end)]])
+                    cut = cut + int(ahead[0]) if len(ahead) else min(cut + size, text_end)
+            hi = cut
+        yield np.clip(offsets, lo, hi)
+        lo = hi

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spreadscan.llm import (decontamination, kdtree_search, language_id, line_templates, mixing, passages, quality,
                             simhash, token_files, toxicity)
+from spreadscan.llm.vectors import scaled
 from spreadscan.session import work_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string"
@@ -103,7 +104,7 @@ def test_nearest_vectors_against_brute_force(spark):
         want += [(q, n + 1, i, -s) for n, (s, i) in enumerate(scores)]
     assert sorted(map(tuple, got)) == want
     raw = spark.createDataFrame([([0.5, float("nan")],), ([0.5, None],), (None,), ([0.5, -0.001],)], "v array<float>")
-    assert [r[0] for r in raw.select(kdtree_search.scaled(F.col("v"))).collect()] == [None, None, None, [128, -1]]
+    assert [r[0] for r in raw.select(scaled(F.col("v"))).collect()] == [None, None, None, [128, -1]]
 
 
 def test_mix_reaches_targets(spark, odd):

@@ -24,7 +24,7 @@ AS_IS = np.arange(256, dtype=np.uint8)
 #: For each rule: the measure, from where on it speaks for the document (None: never), and from where on against it.
 RULES = {
     "letters": (("n_small", "word_chars"), 0.92, 0.80),
-    "repeated_words": (("n_repeat_words", "n_words"), 0.10, 0.30),
+    "repeated_words": (("n_repeat_words", "n_words"), None, 0.30),
     "symbols": (("n_symbols", "n_words"), None, 0.10),
     "capitals": (("n_capitals", "word_chars"), None, 0.30),
     "repeated_lines": (("n_dup_lines", "n_lines"), None, 0.50),
@@ -107,7 +107,8 @@ def fit(counts: DataFrame, rounds: int = 500) -> dict[str, float]:
     No labels are used: a rule that agrees with the others earns trust. Documents enter as counts of their
     vote patterns, of which there are at most 3^6. Before any vote a document is as likely good as bad. At the start
     each rule is right nine times in ten, and ten imaginary votes of that kind keep every estimate
-    inside 0 and 1, also for a rule that never votes and for an empty table.
+    below 1, also for a rule that never votes and for an empty table. A rule that the others contradict
+    can lose its weight, but its votes never count the other way round.
     """
     names = list(RULES)
     patterns = counts.select(*votes().values()).groupBy(*names).count().collect()
@@ -118,7 +119,7 @@ def fit(counts: DataFrame, rounds: int = 500) -> dict[str, float]:
         odds = ((vote == 1) * 1.0 - (vote == 0)) @ np.log(right / (1 - right))
         good = 1 / (1 + np.exp(-odds))
         agreed = (weight * good) @ (vote == 1) + (weight * (1 - good)) @ (vote == 0)
-        before, right = right, (agreed + 9) / (weight @ (vote >= 0) + 10)
+        before, right = right, np.maximum((agreed + 9) / (weight @ (vote >= 0) + 10), 0.5)
         if np.abs(right - before).max(initial=0) < 1e-9:
             break
     return dict(zip(names, right.tolist()))

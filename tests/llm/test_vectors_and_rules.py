@@ -150,7 +150,7 @@ def test_rules_earn_trust_by_agreement(spark):
         rows.append((i, 100, 500, 40 if bad else 0, 10, 300 if bad else 480, 10, 0, int(rng.choice([0, 20, 45]))))
     counts = spark.createDataFrame(rows, "doc_id long, " + ", ".join(f"{c} long" for c in quality_rules.COUNTS))
     right = quality_rules.fit(counts)
-    assert right["letters"] > 0.99 and right["symbols"] > 0.99 and 0.4 < right["repeated_words"] < 0.6
+    assert right["letters"] > 0.99 and right["symbols"] > 0.99 and right["repeated_words"] == 0.5
     kept = counts.where(quality_rules.probability(right) >= 0.5)
     assert kept.count() == 2400 and kept.where("n_symbols > 0").count() == 0
     assert set(quality_rules.fit(counts.limit(0)).values()) == {0.9}

@@ -73,3 +73,17 @@ def match_all_pairs(per_window: DataFrame) -> DataFrame:
     b = per_window.select("symbol", "window_start", F.col("exchange").alias("exchange_b"),
                           F.struct(*cols).alias("b"))
     return a.join(b, ["symbol", "window_start"]).where(F.col("exchange_a") < F.col("exchange_b"))
+
+
+def exchange_pairs(per_window: DataFrame, value: str = "price_base") -> DataFrame:
+    """(symbol, window_start, exchange_a, exchange_b, pa, pb) for every pair, exchange_a < exchange_b, from one shuffle.
+
+    A (symbol, window) group holds at most one entry for each exchange, so its list stays small.
+    """
+    listed = per_window.groupBy("symbol", "window_start").agg(
+        F.array_sort(F.collect_list(F.struct("exchange", F.col(value).alias("v")))).alias("xs"))
+    pairs = F.flatten(F.transform("xs", lambda x, i: F.transform(
+        F.slice("xs", i + 2, F.size("xs")), lambda y: F.struct(x.alias("a"), y.alias("b")))))
+    return listed.select("symbol", "window_start", F.inline(pairs)).select(
+        "symbol", "window_start", F.col("a.exchange").alias("exchange_a"), F.col("b.exchange").alias("exchange_b"),
+        F.col("a.v").alias("pa"), F.col("b.v").alias("pb"))

@@ -18,9 +18,9 @@ from spreadscan.schemas import BASE_TYPE, PRICE_TYPE, RATE_TYPE
 
 
 def _unambiguous(lookup: DataFrame, key: str, values: list[str]) -> DataFrame:
-    """One row per key. A value that differs between the key's rows becomes null, so nothing is
-    converted with a guessed currency or rate; the other values stay."""
-    same = [F.when((F.count(v) == F.count(F.lit(1))) & (F.min(v) == F.max(v)), F.max(v)).alias(v) for v in values]
+    """One row per key. Nulls don't matter. A value that differs between the key's other rows becomes null,
+    so nothing is converted with a guessed currency or rate; the other values stay."""
+    same = [F.when(F.min(v) == F.max(v), F.max(v)).alias(v) for v in values]
     return lookup.groupBy(key).agg(*same)
 
 

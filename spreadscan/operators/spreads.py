@@ -42,13 +42,13 @@ def spreads(matched: DataFrame, exchange_a: str, exchange_b: str, value: str = "
 
 
 def spread_report(spr: DataFrame) -> DataFrame:
-    """The public spread columns, prices as doubles."""
+    """The public spread columns, prices as doubles and the percentage to six decimals."""
     return spr.select(
         "window_start", "symbol",
         F.col("pa_dec").cast("double").alias("price_a"),
         F.col("pb_dec").cast("double").alias("price_b"),
         F.col("spread_dec").cast("double").alias("spread"),
-        F.col("pct_dec").cast("double").alias("spread_pct"),
+        F.round("pct_dec", 6).alias("spread_pct"),
         "buy_exchange",
     )
 
@@ -128,9 +128,9 @@ def episodes(spr: DataFrame, minutes: int = 15) -> DataFrame:
     )
 
 
-def multi_pair_spreads(pairs: DataFrame, value: str = "price_base") -> DataFrame:
-    """Spread columns for :func:`spreadscan.operators.align.match_all_pairs` output."""
-    pa, pb = F.col(f"a.{value}"), F.col(f"b.{value}")
+def multi_pair_spreads(pairs: DataFrame) -> DataFrame:
+    """Spread columns for :func:`spreadscan.operators.align.exchange_pairs` output."""
+    pa, pb = F.col("pa"), F.col("pb")
     return pairs.select(
         "symbol", "window_start", "exchange_a", "exchange_b",
         pa.alias("pa_dec"), pb.alias("pb_dec"), difference(pa, pb).alias("spread_dec"),
@@ -171,7 +171,7 @@ def multi_pair_report(spr: DataFrame) -> DataFrame:
         F.col("pa_dec").cast("double").alias("price_a"),
         F.col("pb_dec").cast("double").alias("price_b"),
         F.col("spread_dec").cast("double").alias("spread"),
-        F.col("pct_dec").cast("double").alias("spread_pct"),
+        F.round("pct_dec", 6).alias("spread_pct"),
     )
 
 

@@ -36,11 +36,11 @@ _FIGURES = _LATEST_EOD + """
   SELECT DISTINCT NULLIF(trim(mic), '') AS mic, NULLIF(trim(country), '') AS country,
          NULLIF(trim(currency), '') AS currency FROM exchange_currencies
 ), cur AS (
-  SELECT mic, CASE WHEN count(*) = 1 THEN max(currency) END AS currency FROM cur0 GROUP BY mic
+  SELECT mic, CASE WHEN count(DISTINCT currency) = 1 THEN max(currency) END AS currency FROM cur0 GROUP BY mic
 ), fx0 AS (
   SELECT DISTINCT NULLIF(trim(currency), '') AS currency, CAST(rate AS DECIMAL(18,6)) AS rate FROM fx_rates
 ), fx AS (
-  SELECT currency, CASE WHEN count(*) = 1 THEN max(rate) END AS rate FROM fx0 GROUP BY currency
+  SELECT currency, CASE WHEN count(DISTINCT rate) = 1 THEN max(rate) END AS rate FROM fx0 GROUP BY currency
 ), conv AS (
   SELECT l.*, f.rate FROM latest l JOIN cur c ON l.exchange = c.mic JOIN fx f ON c.currency = f.currency
   WHERE f.rate > 0

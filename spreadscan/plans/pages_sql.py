@@ -125,9 +125,12 @@ FROM s
 """
 
 # On-time quotes: broker time at most 30 minutes after the end of the quote's window.
+# Streams keep the copy of a message that reached the broker first.
+FIRST_SENT_CTE = QUOTES_CTE.replace("ORDER BY slot, msg_offset) AS rn", "ORDER BY msg_ts, slot, msg_offset) AS rn")
+
 _ON_TIME = "msg_ts <= to_timestamp(floor(epoch(ts) / 900) * 900) + INTERVAL 45 MINUTE"
 
-STREAM_ARBITRAGE_SQL = QUOTES_CTE.replace(
+STREAM_ARBITRAGE_SQL = FIRST_SENT_CTE.replace(
     "FROM quotes q JOIN cur c ON q.exchange = c.mic",
     f"FROM (SELECT * FROM quotes WHERE {_ON_TIME}) q JOIN cur c ON q.exchange = c.mic",
 ) + """
@@ -137,7 +140,7 @@ SELECT window_start, symbol, CAST(pa AS DOUBLE) AS price_a, CAST(pb AS DOUBLE) A
 FROM pair WHERE pa <> pb
 """
 
-STREAM_QUOTES_SQL = QUOTES_CTE + f"""
+STREAM_QUOTES_SQL = FIRST_SENT_CTE + f"""
 SELECT topic, slot, msg_offset, symbol, exchange, ts, price, volume FROM quotes
 WHERE topic IN ('quotes.XKRN', 'quotes.XQAL', 'quotes.XHLD', 'quotes.XFRN') AND {_ON_TIME}
 """
@@ -148,7 +151,7 @@ SELECT topic, CAST(ts AS DATE) AS trade_date, count(*) AS n_late,
 FROM quotes WHERE NOT ({_ON_TIME}) GROUP BY 1, 2
 """
 
-STREAM_INTERVAL_BARS_SQL = QUOTES_CTE + f"""
+STREAM_INTERVAL_BARS_SQL = FIRST_SENT_CTE + f"""
 , w AS (SELECT *, to_timestamp(floor(epoch(ts) / 900) * 900) AS ws FROM quotes WHERE {_ON_TIME})
 SELECT symbol, exchange, ws AS window_start,
        arg_min(price, (ts, -msg_offset, -price)) AS open, max(price) AS high, min(price) AS low,
@@ -157,7 +160,7 @@ SELECT symbol, exchange, ws AS window_start,
 FROM w GROUP BY 1, 2, 3
 """
 
-STREAM_MULTI_PAIR_ARBITRAGE_SQL = QUOTES_CTE.replace(
+STREAM_MULTI_PAIR_ARBITRAGE_SQL = FIRST_SENT_CTE.replace(
     "FROM quotes q JOIN cur c ON q.exchange = c.mic",
     f"FROM (SELECT * FROM quotes WHERE {_ON_TIME}) q JOIN cur c ON q.exchange = c.mic",
 ) + """
@@ -362,7 +365,7 @@ WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.symbol = s.symbol AND f.mic = s.mic)
 """
 
 # Episodes and alerts of the arbitrage stream: on-time quotes only.
-STREAM_SPREAD_ALERTS_SQL = QUOTES_CTE.replace(
+STREAM_SPREAD_ALERTS_SQL = FIRST_SENT_CTE.replace(
     "FROM quotes q JOIN cur c ON q.exchange = c.mic",
     f"FROM (SELECT * FROM quotes WHERE {_ON_TIME}) q JOIN cur c ON q.exchange = c.mic",
 ) + """

@@ -113,7 +113,7 @@ def spread_filter(spark: SparkSession, data_dir: str, min_abs: float = 0.0, **kw
 def multi_pair_match(spark: SparkSession, data_dir: str, minutes: int = WINDOW_MINUTES) -> DataFrame:
     converted, _ = load_converted(spark, data_dir)
     per_window = align.latest_per_window(converted, minutes)
-    return spreads.multi_pair_report(spreads.multi_pair_spreads(align.match_all_pairs(per_window)))
+    return spreads.multi_pair_report(spreads.multi_pair_spreads(align.exchange_pairs(per_window)))
 
 
 def _converted_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,7 +122,7 @@ def topic_scan(spark: SparkSession, data_dir: str, topic: str = "quotes.XKRN") -
                        "msg_offset", "msg_ts")
 
 
-def topic_write(spark: SparkSession, data_dir: str, source: str = "pm.XGRV", target: str = "replay.XGRV",
+def topic_write(spark: SparkSession, data_dir: str, source: str = "quotes.XKRN", target: str = "replay.XKRN",
                 store: str | None = None) -> DataFrame:
     """Copy one topic's records to a new topic and read the new topic back."""
     recs = feed.distinct_records(topics.read_topics(spark, f"{data_dir}/feed_messages.parquet", [source]))

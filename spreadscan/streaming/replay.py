@@ -37,7 +37,7 @@ def compare_feeds(spark: SparkSession, store: str, exchanges: list[str], exchang
     currencies = enrich.currency_lookup(exchange_currencies.where(F.trim("currency") != ""))
     rates = enrich.rate_lookup(fx_rates.where(F.col("rate").isNotNull()))
     pairs = jobs.multi_pair_stream(spark, store, exchanges, currencies, rates, kafka=kafka,
-                                   pick=["ts", "price", "price_base"])
+                                   pick=["ts", "price", "price_base"], digits=None)
 
     def sink(batch: DataFrame, batch_id: int):
         fields = [utc_text("window_start"), F.col("symbol"), F.concat_ws("/", "exchange_a", "exchange_b"),

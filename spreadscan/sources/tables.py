@@ -10,13 +10,15 @@ operations:
   table and one ``MERGE`` statement applies them in the database. On Parquet the
   merged content of the touched partitions is written to a staging folder in the
   shared checkpoint area and then replaces just those partitions (dynamic
-  partition overwrite); without partition columns the whole table is replaced.
+  partition overwrite); without partition columns the whole table is replaced. A journal
+  beside the table names the staged copy, so the next merge finishes an interrupted one.
 * :func:`read` returns the current rows, with filters pushed to the database or
   the Parquet scan.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass, field
 from functools import reduce
@@ -143,7 +145,8 @@ def _execute_jdbc(spark: SparkSession, target: TableTarget, statements: list[str
 
 def merge(df: DataFrame, target: TableTarget, key: list[str], order: list[str]) -> DataFrame:
     """Upsert ``df`` on ``key``: per key the row greatest by ``order`` wins, against both the
-    incoming rows and the stored ones. Returns the table's current rows."""
+    incoming rows and the stored ones. An incoming row also replaces a stored one that it ties with, so
+    without an order it always does. Returns the table's current rows."""
     spark = df.sparkSession
     rows = latest_version(df, key=key, order=order)
     if target.is_jdbc:
@@ -158,6 +161,7 @@ def merge(df: DataFrame, target: TableTarget, key: list[str], order: list[str])
                                       f"DROP TABLE {stage}"])
         return read(spark, target)
 
+    finish_replacing(spark, target.path, target.partition_by)
     try:
         current = spark.read.schema(rows.schema).parquet(target.path)
     except AnalysisException:
@@ -176,15 +180,58 @@ def merge(df: DataFrame, target: TableTarget, key: list[str], order: list[str])
         touched = rows.select(*parts).distinct()
         same = reduce(and_, [current[p].eqNullSafe(touched[f"_{p}"]) for p in target.partition_by])
         current = current.join(touched, same, "left_semi")
-    merged = latest_version(current.select(*rows.columns).unionByName(rows), key=key, order=order)
-    staging = work_dir(spark, "merge-stage")
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(rows.schema).parquet(staging)
-    if target.partition_by:
+    both = current.select(*rows.columns, F.lit(0).alias("_incoming")).unionByName(rows.withColumn("_incoming", F.lit(1)))
+    merged = latest_version(both, key=key, order=[*order, "_incoming"]).drop("_incoming")
+    replace(merged, target.path, target.partition_by)
+    return read(spark, target, schema=rows.schema)
+
+
+def replace(rows: DataFrame, path: str, partition_by: list[str], sort_by: list[str] | None = None) -> None:
+    """Put ``rows``, which may be read from the Parquet folder ``path``, in place of the partitions that they fall into.
+
+    The rows are staged first. If the job ends while it overwrites partitions, stored rows may be missing until
+    :func:`finish_replacing` writes the staged copy again.
+    """
+    spark = rows.sparkSession
+    staging = work_dir(spark, "replacement")
+    rows.write.parquet(staging)
+    plan = staging, sort_by or [], rows.schema.json()
+    _note(spark, path, *plan, done=False)
+    _overwrite(spark, path, partition_by, *plan)
+    _note(spark, path, *plan, done=True)
+
+
+JOURNAL = "staging string, sort_by array<string>, row_schema string, done boolean"
+
+
+def _journal(path: str) -> str:
+    return f"{path.rstrip('/')}_replacements"
+
+
+def _note(spark: SparkSession, path: str, *plan, done: bool) -> None:
+    spark.createDataFrame([(*plan, done)], JOURNAL).coalesce(1).write.mode("append").json(_journal(path))
+
+
+def _overwrite(spark: SparkSession, path: str, partition_by: list[str], staging: str, sort_by: list[str], schema: str) -> None:
+    staged = spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(staging)
+    if partition_by:
         # Few files per partition folder; adaptive execution splits a skewed partition.
-        staged = staged.hint("rebalance", *target.partition_by)
+        staged = staged.hint("rebalance", *partition_by)
+    if sort_by:
+        staged = staged.sortWithinPartitions(*partition_by, *sort_by)
     w = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    if target.partition_by:
-        w = w.partitionBy(*target.partition_by)
-    w.parquet(target.path)
-    return read(spark, target, schema=rows.schema)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+
+
+def finish_replacing(spark: SparkSession, path: str, partition_by: list[str]) -> None:
+    """Write the staged copy of an interrupted :func:`replace` again. Only one job may change a table at a time."""
+    try:
+        journal = spark.read.schema(JOURNAL).json(_journal(path))
+    except AnalysisException:  # nothing was ever replaced
+        return
+    plans = journal.groupBy("staging").agg(F.first("sort_by"), F.first("row_schema"), F.max("done").alias("done"))
+    for *plan, _ in plans.where("NOT done").collect():
+        _overwrite(spark, path, partition_by, *plan)
+        _note(spark, path, *plan, done=True)

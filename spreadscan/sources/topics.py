@@ -24,7 +24,7 @@ def read_topics(spark: SparkSession, store: str, topics=None, kafka: dict | None
             F.col("partition").alias("slot"), F.col("offset").alias("msg_offset"),
             F.col("timestamp").alias("msg_ts"),
         )
-    df = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(store)
+    df = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(store).select(*TOPIC_RECORD_SCHEMA.fieldNames())
     return df.where(F.col("topic").isin(list(topics))) if topics else df
 
 
@@ -63,39 +63,48 @@ def stream_topics(spark: SparkSession, store: str, topics=None, kafka: dict | No
     return out.select(*TOPIC_RECORD_SCHEMA.fieldNames())
 
 
-def as_records(df: DataFrame, n_slots: int = 8, order_col: str | None = None, first_offset: int = 0) -> DataFrame:
+def as_records(df: DataFrame, n_slots: int = 8, order_col: str | list[str] | None = None, first_offset: int = 0) -> DataFrame:
     """Give (topic, key, value[, time]) rows topic-store coordinates, offsets from ``first_offset`` on.
 
     Records of one key land in one slot (hash of the key; null keys spread by value).
-    Offsets grow with ``order_col``, if given: a range shuffle on the time (and on the value, so that
+    Offsets grow with ``order_col`` (the time, and what orders records of one time), if given: a range shuffle on the time (and on the value, so that
     one instant can't fill a task) orders the rows globally, and ``monotonically_increasing_id`` numbers them without a
     single-task pass, so a hot topic or key never funnels through one task.
     """
     key_b = F.col("key").cast("binary")
     val_b = F.col("value").cast("binary")
     slot = F.pmod(F.xxhash64(F.coalesce(key_b, val_b)), F.lit(n_slots)).cast("int")
-    ts = F.col(order_col) if order_col else F.current_timestamp()
+    time, *then = [order_col] if isinstance(order_col, str) else order_col or [None]
+    ts = F.col(time) if time else F.current_timestamp()
     rec = df.select(key_b.alias("msg_key"), val_b.alias("msg_value"), "topic", slot.alias("slot"),
-                    ts.cast("timestamp").alias("msg_ts"))
+                    ts.cast("timestamp").alias("msg_ts"), *[F.col(c).alias(f"_{c}") for c in then])
     if order_col:
-        rec = rec.repartitionByRange("msg_ts", F.xxhash64("msg_value")).sortWithinPartitions("msg_ts")
+        order = ["msg_ts", *[f"_{c}" for c in then]]
+        rec = rec.repartitionByRange(*order, F.xxhash64("msg_value")).sortWithinPartitions(*order)
     return rec.withColumn("msg_offset", F.monotonically_increasing_id() + F.lit(first_offset)).select(
         "msg_key", "msg_value", "topic", "slot", "msg_offset", "msg_ts"
     )
 
 
-def _next_offset(spark: SparkSession, store: str) -> int:
-    """One more than the highest stored offset, from the Parquet statistics; 0 for a new store."""
+def _next_offset(spark: SparkSession, store: str, batch: int | None = None) -> int:
+    """One more than the highest stored offset (of earlier batches), from the Parquet statistics; 0 for a new store."""
     try:
-        last = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(store).agg(F.max("msg_offset")).first()[0]
+        stored = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(store)
+        earlier = stored if batch is None else stored.where(F.col("batch") < batch)
+        last = earlier.agg(F.max("msg_offset")).first()[0]
     except AnalysisException:
         return 0
     return 0 if last is None else last + 1
 
 
 def write_topics(df: DataFrame, store: str, kafka: dict | None = None, n_slots: int = 8,
-                 order_col: str | None = None) -> None:
-    """Send (topic, key, value) rows; within a topic, records go out in ``order_col`` order."""
+                 order_col: str | list[str] | None = None, batch: int | None = None) -> None:
+    """Send (topic, key, value) rows; within a topic, records go out in ``order_col`` order.
+
+    With a ``batch`` number, a file store keeps the rows in a folder of their own. Sending the same batch again after
+    a failure replaces it, so nothing is repeated. Such a store takes only numbered batches.
+    Kafka receives a repeated batch again.
+    """
     if kafka:
         out = df.select("topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
         if order_col:
@@ -105,5 +114,9 @@ def write_topics(df: DataFrame, store: str, kafka: dict | None = None, n_slots:
                 "topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
         out.write.format("kafka").options(**kafka).save()
         return
+    if batch is not None:
+        recs = as_records(df, n_slots, order_col, _next_offset(df.sparkSession, store, batch))
+        recs.write.mode("overwrite").partitionBy("topic").parquet(f"{store.rstrip('/')}/batch={batch}")
+        return
     recs = as_records(df, n_slots, order_col, _next_offset(df.sparkSession, store))
     recs.write.mode("append").partitionBy("topic").parquet(store)

@@ -3,7 +3,7 @@
 Every job takes a checkpoint folder, so a restart resumes where it stopped. Sinks
 are exactly-once where the target allows it: file sinks through the checkpoint,
 tables through a keyed merge per micro-batch (a replayed batch changes nothing),
-topics at least once with the batch id in each message.
+topic stores in files replace a repeated batch, and Kafka gets it again with the same batch id in each message.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def arbitrage_to_sinks(results: DataFrame, checkpoint: str, exchange_a: str, exc
                 rec = msgs.select(F.lit(result_topic).alias("topic"), F.col("ticker").alias("key"),
                                   M.encode_positional(["date", "ticker", "price_diff_srcs", "price_diff_vals",
                                                        "price_diff_prc", "batch_id"]).alias("value"))
-                topics.write_topics(rec, topic_store, kafka=kafka)
+                topics.write_topics(rec, topic_store, kafka=kafka, batch=batch_id)
             if table is not None:
                 # ``day`` lets a Parquet results table be partitioned by day, so a batch
                 # rewrites only the days it touches.
@@ -108,11 +108,13 @@ def arbitrage_stream(spark: SparkSession, store: str, currencies: DataFrame, rat
 
 def multi_pair_stream(spark: SparkSession, store: str, exchanges, currencies: DataFrame, rates: DataFrame,
                       minutes: int = 15, lateness: int = 30, kafka: dict | None = None,
-                      pick: list[str] = A.PICK) -> DataFrame:
-    """Non-zero spreads for every exchange pair quoting a symbol in a window, in one job."""
+                      pick: list[str] = A.PICK, digits: int | None = 6) -> DataFrame:
+    """Non-zero spreads for every exchange pair quoting a symbol in a window, in one job; percentages have
+    ``digits`` decimals (None: all)."""
     q = clean_quotes(spark, store, exchanges, kafka, lateness, minutes)
     per = A.exchange_windows(A.convert(q, currencies, rates), pick)
-    return A.pair_report(A.all_pairs(per))
+    pairs = A.pair_report(A.all_pairs(per))
+    return pairs if digits is None else pairs.withColumn("spread_pct", F.round("spread_pct", digits))
 
 
 def interval_bar_stream(spark: SparkSession, store: str, exchanges, minutes: int = 15, lateness: int = 30,

@@ -28,6 +28,8 @@ LONGEST = 18
 BLOCK, GROUP = 1 << 16, 1 << 20
 #: How byte-level vocabularies write a space and those bytes from 127 on that Latin-1 can't print.
 SPACE = "\u0120"
+#: ASCII marks that are cut off behind a word; an apostrophe may open an ending of its own.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 UNPRINTED = {b: 0x121 + i for i, b in enumerate([*range(127, 161), 173])}
 
 
@@ -36,51 +38,74 @@ def id_type(vocabulary: int) -> np.dtype:
     return np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
 
 
+class Ends(dict):
+    """The token ids of marks behind a word, found when they are first looked up."""
+
+    def __init__(self, whole):
+        super().__init__({"": b""})
+        self.whole = whole
+
+    def __missing__(self, marks: str) -> bytes:
+        ids = self.whole(marks)
+        if len(marks) <= 3:  # a bounded number of them
+            self[marks] = ids
+        return ids
+
+
 class WordIds(dict):
     """The token ids of each word with the space or line break before it, found when it is first looked up.
 
-    Words behind a space are named without it. Latin letters, with a full stop or comma behind or none,
-    are never cut before the tokenizer's model sees them, so it gets them directly. An empty word, or one
+    Words behind a space are named without it. Tokenizers of this kind cut between letters and the marks
+    behind them and never inside Latin letters, so letters go directly to the tokenizer's model. An empty word, or one
     that begins or ends with white space, has no ids of its own: it raises KeyError.
+
+    Once ``most`` words are kept, they are dropped and collected anew, which bounds the memory.
     """
 
-    def __init__(self, tokenizer: Tokenizer, kind: np.dtype):
+    def __init__(self, tokenizer: Tokenizer, kind: np.dtype, most: int):
         super().__init__()
-        self.tokenizer, self.kind, self.merge = tokenizer, kind, tokenizer.model.tokenize
-        self.ends = {c: self.whole(c) for c in ".,"}
+        self.tokenizer, self.kind, self.merge, self.most = tokenizer, kind.char, tokenizer.model.tokenize, most
+        self.ends = Ends(self.whole)
         self.line_break = self.whole("\n")
 
     def whole(self, text: str) -> bytes:
-        return array(self.kind.char, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, name: str) -> bytes:
+        ids = self.found(name)
+        if len(self) >= self.most:
+            self.clear()
+        self[name] = ids
+        return ids
+
+    def found(self, name: str) -> bytes:
         opens = name.startswith("\n")
-        word = name[opens:]
-        end = self.ends.get(word[-1:], b"")
-        letters = word[:-1] if end else word
-        if letters.isalpha() and (letters.isascii() or max(letters) < "\u0250"):
-            if not letters.isascii():
-                letters = letters.encode().decode("latin-1").translate(UNPRINTED)
-            ids = array(self.kind.char, [t.id for t in self.merge(letters if opens else SPACE + letters)]).tobytes() + end
-            ids = self.line_break + ids if opens else ids
+        word = name[1:] if opens else name
+        letters = word.rstrip(MARKS)
+        if letters.isascii() and letters.isalpha():
+            pass
+        elif letters.isalpha() and max(letters) < "\u0250":
+            letters = letters.encode().decode("latin-1").translate(UNPRINTED)
         elif not word or word[0].isspace() or word[-1].isspace():
             raise KeyError(name)
         else:
-            ids = self.whole(name if opens else f" {name}")
-        self[name] = ids
-        return ids
+            return self.whole(name if opens else f" {name}")
+        ids = array(self.kind, [t.id for t in self.merge(letters if opens else SPACE + letters)]).tobytes()
+        if len(word) > len(letters) or word[-1] in MARKS:
+            ids += self.ends[word[len(word.rstrip(MARKS)):]]
+        return self.line_break + ids if opens else ids
 
 
 class WordEncoder:
     """Token ids of texts. A byte-level tokenizer cuts before each single space or line break, so words are encoded once and kept.
 
-    Once over ``most`` words are kept, they are dropped and collected anew, which bounds the memory.
+    See :class:`WordIds` for ``most``.
     """
 
-    def __init__(self, definition: str, most: int = 1_000_000):
+    def __init__(self, definition: str, most: int = 800_000):
         tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
-        self.most, self.type = most, id_type(tokenizer.get_vocab_size())
-        self.words = WordIds(tokenizer, self.type)
+        self.type = id_type(tokenizer.get_vocab_size())
+        self.words = WordIds(tokenizer, self.type, most)
         cutter = settings.get("pre_tokenizer") or {}
         added = [t["content"] for t in settings.get("added_tokens") or []]
         self.by_word = (cutter.get("type") == "ByteLevel" and cutter.get("use_regex", True) and not settings.get("normalizer")
@@ -92,8 +117,6 @@ class WordEncoder:
         first, *words = text.replace("\n", " \n").replace(" \n \n", "\n\n").split(" ")
         if not self.by_word or first[-1:].isspace():
             return self.words.whole(text)
-        if len(self.words) > self.most:
-            self.words.clear()
         try:
             return self.words.whole(first) + b"".join(map(self.words.__getitem__, words))
         except KeyError:  # several spaces in a row are cut together
@@ -102,7 +125,7 @@ class WordEncoder:
 
 @lru_cache(1)
 def _encoder(definition: str) -> WordEncoder:
-    """The tasks of one Python worker share the words that they have met."""
+    """The tasks of one Python worker share the words that they have met, until :func:`write_corpus` has all ids."""
     return WordEncoder(definition)
 
 
@@ -245,10 +268,12 @@ def write_corpus(docs: DataFrame, path: str, definition: str, end_id: int = 2) -
     rows = staged(tokenized(docs, definition, end_id), "token-ids")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _encoder.cache_clear()  # all texts are encoded; the words would only fill the worker's memory
         total = np.zeros(vocabulary, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                total += np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=vocabulary)
+            _, offsets, data = batch.column("ids").buffers()
+            lo, hi = np.frombuffer(offsets, np.int32)[[batch.column("ids").offset, batch.column("ids").offset + batch.num_rows]]
+            total += np.bincount(np.frombuffer(data or b"", np.uint8)[lo:hi].view(kind), minlength=vocabulary)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 

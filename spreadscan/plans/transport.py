@@ -20,7 +20,7 @@ from spreadscan.schemas import (EOD_FIELDS, EOD_SCHEMA, EOD_TABLE_SCHEMA, INTRAD
                                 INTRADAY_PRICE_FIELDS, INTRADAY_TABLE_SCHEMA, PRICE_MESSAGE_FIELDS,
                                 RESULT_MESSAGE_FIELDS)
 from spreadscan.session import work_dir
-from spreadscan.sources import lake, tables, topics
+from spreadscan.sources import lake, progress, tables, topics
 from spreadscan.sources.inputs import read_table
 from spreadscan.streaming.jobs import run_stream
 
@@ -300,6 +300,22 @@ def transfer(spark: SparkSession, data_dir: str, target: tables.TableTarget | No
     return tables.read(spark, target, schema=INTRADAY_TABLE_SCHEMA)
 
 
+def transfer_new(src: DataFrame, target: tables.TableTarget, log_path: str) -> int | None:
+    """Copy only the rows of ``src`` loaded since the last run, as noted in ``log_path``; returns the new part's number.
+
+    A run that broke off is repeated in full and replaces what it had copied. Rows without a load time can't be
+    told apart later, so only the first run copies them. Returns None if nothing is new.
+    """
+    batch = progress.next_range(src, log_path)
+    if batch is None:
+        return None
+    number, after, _ = batch
+    fresh = progress.within(F.col("loaded_at"), batch)
+    tables.write_part(src.where(fresh | F.col("loaded_at").isNull() if after is None else fresh), target, number)
+    progress.close(src.sparkSession, log_path, batch)
+    return number
+
+
 def result_writer(spark: SparkSession, data_dir: str, target: tables.TableTarget | None = None) -> DataFrame:
     """Result-topic messages upserted into the results table on (date, ticker, price_diff_srcs)."""
     target = target or tables.TableTarget(path=work_dir(spark, "results-table"))

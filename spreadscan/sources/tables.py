@@ -10,8 +10,10 @@ operations:
   table and one ``MERGE`` statement applies them in the database. On Parquet the
   merged content of the touched partitions is written to a staging folder in the
   shared checkpoint area and then replaces just those partitions (dynamic
-  partition overwrite); without partition columns the whole table is replaced. A journal
-  beside the table names the staged copy, so the next merge finishes an interrupted one.
+  partition overwrite); without partition columns the whole table is replaced. With
+  ``buckets``, keys are also dealt to that many folders by hash, and a merge reads and rewrites
+  only those that its keys fall into. A journal beside the table names the staged copy, so the
+  next merge finishes an interrupted one.
 * :func:`read` returns the current rows, with filters pushed to the database or
   the Parquet scan.
 """
@@ -35,7 +37,8 @@ from spreadscan.session import work_dir
 
 @dataclass
 class TableTarget:
-    """Where a table lives: a JDBC table, or a Parquet folder (optionally partitioned)."""
+    """Where a table lives: a JDBC table, or a Parquet folder, optionally partitioned and with hash buckets
+    of its merge key. A table keeps its number of buckets for good."""
 
     url: str | None = None
     table: str | None = None
@@ -43,11 +46,22 @@ class TableTarget:
     path: str | None = None
     partition_by: list[str] = field(default_factory=list)
     column_types: str | None = None
+    buckets: int = 0
 
     @property
     def is_jdbc(self) -> bool:
         return self.url is not None
 
+    @property
+    def bucket_column(self) -> str:
+        """The folder level of the buckets. Its name holds their number, so that a merge notices another one."""
+        return f"bucket_of_{self.buckets}"
+
+    @property
+    def folders(self) -> list[str]:
+        """The columns that name a row's folder."""
+        return [*self.partition_by, self.bucket_column] if self.buckets else self.partition_by
+
 
 def _jdbc_props(t: TableTarget) -> dict:
     return {k: str(v) for k, v in t.properties.items()}
@@ -74,7 +88,7 @@ def read(spark: SparkSession, target: TableTarget, schema: StructType | None = N
     if schema is not None:
         r = r.schema(schema)
     try:
-        return r.parquet(target.path)
+        return r.parquet(target.path).drop(target.bucket_column)
     except AnalysisException:
         # A table that has never been written reads as empty.
         if schema is None:
@@ -161,19 +175,27 @@ def merge(df: DataFrame, target: TableTarget, key: list[str], order: list[str])
                                       f"DROP TABLE {stage}"])
         return read(spark, target)
 
-    finish_replacing(spark, target.path, target.partition_by)
+    finish_replacing(spark, target.path, target.folders)
+    if target.buckets:
+        rows = rows.withColumn(target.bucket_column, F.pmod(F.xxhash64(*key), F.lit(target.buckets)).cast("int"))
     try:
         current = spark.read.schema(rows.schema).parquet(target.path)
     except AnalysisException:
         current = None
     if current is None:
         # First load: nothing stored yet, so the reduced rows are the table.
-        first = rows.hint("rebalance", *target.partition_by) if target.partition_by else rows
+        first = rows.hint("rebalance", *target.folders) if target.folders else rows
         w = first.write.mode("errorifexists")
-        if target.partition_by:
-            w = w.partitionBy(*target.partition_by)
+        if target.folders:
+            w = w.partitionBy(*target.folders)
         w.parquet(target.path)
         return read(spark, target, schema=rows.schema)
+    if target.buckets:
+        if target.bucket_column not in spark.read.parquet(target.path).columns:
+            raise ValueError(f"{target.path} wasn't written with {target.buckets} buckets")
+        # At most one number for each bucket; as plain values they keep the other folders out of the scan.
+        buckets = [r[0] for r in rows.select(target.bucket_column).distinct().collect()]
+        current = current.where(F.col(target.bucket_column).isin(buckets))
     if target.partition_by:
         # Parquet stores an empty partition value as null.
         parts = [F.when(F.col(p).cast("string") != "", F.col(p)).alias(f"_{p}") for p in target.partition_by]
@@ -182,10 +204,24 @@ def merge(df: DataFrame, target: TableTarget, key: list[str], order: list[str])
         current = current.join(touched, same, "left_semi")
     both = current.select(*rows.columns, F.lit(0).alias("_incoming")).unionByName(rows.withColumn("_incoming", F.lit(1)))
     merged = latest_version(both, key=key, order=[*order, "_incoming"]).drop("_incoming")
-    replace(merged, target.path, target.partition_by)
+    replace(merged, target.path, target.folders)
     return read(spark, target, schema=rows.schema)
 
 
+def write_part(df: DataFrame, target: TableTarget, part: int) -> None:
+    """Store ``df`` as part number ``part`` of a table that is filled this way only; a repeated part replaces itself.
+
+    The number is stored in the column ``part``: a folder level on Parquet, a plain column on JDBC.
+    """
+    if target.is_jdbc:
+        rows = df.withColumn("part", F.lit(part))
+        append(rows.limit(0), target)  # creates a missing table
+        _execute_jdbc(df.sparkSession, target, [f"DELETE FROM {target.table} WHERE part = {part}"])
+        append(rows, target)
+    else:
+        df.write.mode("overwrite").parquet(f"{target.path}/part={part}")
+
+
 def replace(rows: DataFrame, path: str, partition_by: list[str], sort_by: list[str] | None = None) -> None:
     """Put ``rows``, which may be read from the Parquet folder ``path``, in place of the partitions that they fall into.
 

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadscan.llm.staging import staged
@@ -22,6 +22,8 @@ from spreadscan.llm.words import Words, mix, pieces, text_bytes
 
 WINDOW = 13
 GROUP = 3
+#: What names a row: ids may repeat with different texts.
+ROW, ROW_TYPE = ("doc_id", "text_hash"), "doc_id long, text_hash int"
 SAME = np.arange(256, dtype=np.uint8)
 BASE = 0x9E3779B97F4A7C15
 
@@ -119,31 +121,32 @@ def _range_hashes(word: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.nd
 def _segment_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The group hash, own hash, document, first word and number of runs of every segment."""
     for batch in batches:
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+        ids, prints = (batch.column(c).to_numpy(zero_copy_only=False) for c in ROW)
         for rows, words, word, key, begin, end, doc in _cut(batch):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), pa.array(_range_hashes(word, begin, end + WINDOW - 1)), pa.array(ids[rows][doc]),
+                [pa.array(key.view(np.int64)), pa.array(_range_hashes(word, begin, end + WINDOW - 1)), pa.array(ids[rows][doc]), pa.array(prints[rows][doc]),
                  pa.array((begin - words.first[doc]).astype(np.int32)), pa.array((end - begin).astype(np.int32))],
-                ["key", "segment", "doc_id", "at", "runs"])
+                ["key", "segment", *ROW, "at", "runs"])
 
 
 def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """The segments that begin at the places in ``wanted``: documents' ids and first words, word hashes, group hash, first run, end."""
+    """The segments that begin at the places in ``wanted``: documents' ids, text hashes and first words, word hashes, group hash, first run, end."""
     for batch in batches:
         batch = batch.filter(batch.column("wanted").is_valid())
-        ids, wanted = batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("wanted")
+        ids, prints = (batch.column(c).to_numpy(zero_copy_only=False) for c in ROW)
+        wanted = batch.column("wanted")
         for rows, words, word, key, begin, end, doc in _cut(batch):
             places = wanted[rows]
             first = np.repeat(words.first[:-1], places.value_lengths().to_numpy(zero_copy_only=False))
             chosen = np.isin(begin, first + places.flatten().to_numpy())
             doc = doc[chosen]
-            yield ids[rows][doc], words.first[doc], word, key[chosen], begin[chosen], end[chosen]
+            yield ids[rows][doc], prints[rows][doc], words.first[doc], word, key[chosen], begin[chosen], end[chosen]
 
 
 def _segments(shards: int):
     """The words of the wanted segments."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, first, word, key, begin, end in _wanted(batches):
+        for ids, prints, first, word, key, begin, end in _wanted(batches):
             size = end - begin + WINDOW - 1
             cuts = np.concatenate([[0], np.cumsum(size)])
             place = np.arange(cuts[-1]) + np.repeat(begin - cuts[:-1], size)
@@ -151,22 +154,22 @@ def _segments(shards: int):
             texts = pa.Array.from_buffers(pa.binary(), len(begin), [
                 None, pa.py_buffer((4 * cuts).astype(np.int32)), pa.py_buffer(body)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array((key % np.uint64(shards)).astype(np.int32)), pa.array(ids),
-                 pa.array((begin - first).astype(np.int32)), texts], ["shard", "doc_id", "at", "words"])
+                [pa.array((key % np.uint64(shards)).astype(np.int32)), pa.array(ids), pa.array(prints),
+                 pa.array((begin - first).astype(np.int32)), texts], ["shard", *ROW, "at", "words"])
     return run
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hash and first word of every run of the wanted segments."""
-    for ids, first, word, _, begin, end in _wanted(batches):
+    for ids, prints, first, word, _, begin, end in _wanted(batches):
         size = end - begin
         at = np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
         yield pa.RecordBatch.from_arrays(
             [pa.array(_range_hashes(word, at, at + WINDOW)), pa.array(np.repeat(ids, size)),
-             pa.array((at - np.repeat(first, size)).astype(np.int32))], ["run", "doc_id", "at"])
+             pa.array(np.repeat(prints, size)), pa.array((at - np.repeat(first, size)).astype(np.int32))], ["run", *ROW, "at"])
 
 
-def _repeated(ids: np.ndarray, at: np.ndarray, texts: list[bytes]) -> pa.RecordBatch:
+def _repeated(ids: np.ndarray, prints: np.ndarray, at: np.ndarray, texts: list[bytes]) -> pa.RecordBatch:
     """The word ranges of one shard's segments that a smaller doc_id has too. Equal segments are indexed once."""
     number: dict[bytes, int] = {}
     segment = np.fromiter((number.setdefault(t, len(number)) for t in texts), np.int64, len(texts))
@@ -200,16 +203,15 @@ def _repeated(ids: np.ndarray, at: np.ndarray, texts: list[bytes]) -> pa.RecordB
     opens[1:] = (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)
     last = np.append(opens[1:], True) if len(row) else opens
     return pa.RecordBatch.from_arrays(
-        [pa.array(ids[row[opens]]), pa.array(start[opens].astype(np.int32)),
-         pa.array((start[last] + WINDOW).astype(np.int32))], ["doc_id", "begin", "end"])
+        [pa.array(ids[row[opens]]), pa.array(prints[row[opens]]), pa.array(start[opens].astype(np.int32)),
+         pa.array((start[last] + WINDOW).astype(np.int32))], [*ROW, "begin", "end"])
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shard, parts = None, []
 
     def done() -> pa.RecordBatch:
-        return _repeated(np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]),
-                         [t for p in parts for t in p[2]])
+        return _repeated(*(np.concatenate([p[i] for p in parts]) for i in range(3)), [t for p in parts for t in p[3]])
 
     for batch in batches:
         keys = batch.column("shard").to_numpy()
@@ -222,57 +224,67 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 parts = []
             shard = keys[lo]
             rows = batch.slice(lo, hi - lo)
-            parts.append((rows.column("doc_id").to_numpy(), rows.column("at").to_numpy(), rows.column("words").to_pylist()))
+            parts.append((*(rows.column(c).to_numpy() for c in (*ROW, "at")), rows.column("words").to_pylist()))
     if parts:
         yield done()
 
 
 def _texts(docs: DataFrame) -> DataFrame:
     """What both joins by document read, so that Spark shuffles the texts once for the two."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_hash"), "text")
+
+
+def _of_row(ranges: DataFrame, *collected: str) -> DataFrame:
+    """The values of each row, under names that a join with the texts keeps apart."""
+    return ranges.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
+        *(F.collect_list(c).alias(c) for c in collected))
+
+
+def _same_row() -> Column:
+    return (F.col("doc_id") == F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
 
 
 def repeated_passages(docs: DataFrame, shards: int | None = None, crowd: int = 1000) -> DataFrame:
-    """(doc_id, begin, end): word ranges, which may overlap, whose every run of 13 words a smaller doc_id has too.
+    """(doc_id, text_hash, begin, end): word ranges, which may overlap, whose every run of 13 words a smaller doc_id has too.
 
     Words lie between ASCII white space and are compared as they are, by hashes: 64 bits for a whole
     segment or for a run, 32 for each word in an index. Null texts have no words; rows without an id
-    take no part. More ``shards`` make each index smaller. Equal runs have equal group hashes, so only
+    take no part. Rows that share an id but not the text are told apart by ``text_hash``, Spark's ``hash`` of the text. More ``shards`` make each index smaller. Equal runs have equal group hashes, so only
     segments whose hash occurs in two documents are compared. A segment that a smaller doc_id has too is
     repeated as a whole and isn't indexed. Groups of over ``crowd`` different segments aren't either; their runs
     are counted by hash, so no task's memory grows with the copies of a passage.
     """
     shards = shards or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = _texts(docs)
-    keys = rows.where("doc_id IS NOT NULL").mapInArrow(_segment_keys, "key long, segment long, doc_id long, at int, runs int")
+    keys = rows.where("doc_id IS NOT NULL").mapInArrow(_segment_keys, f"key long, segment long, {ROW_TYPE}, at int, runs int")
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
     near = staged(keys.join(shared.select("key"), "key", "left_semi"), "shared-segments")
     owners = near.groupBy("key", "segment").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("most"))
     copied = owners.where("owner < most").select("segment", "owner")
     marked = staged(near.join(copied, "segment", "left").select(
-        "key", "doc_id", "at", "runs", F.coalesce(F.col("doc_id") > F.col("owner"), F.lit(False)).alias("copy")), "marked-segments")
-    copies = marked.where("copy").select("doc_id", F.col("at").alias("begin"), (F.col("at") + F.col("runs") + WINDOW - 1).alias("end"))
+        "key", *ROW, "at", "runs", F.coalesce(F.col("doc_id") > F.col("owner"), F.lit(False)).alias("copy")), "marked-segments")
+    copies = marked.where("copy").select(*ROW, F.col("at").alias("begin"), (F.col("at") + F.col("runs") + WINDOW - 1).alias("end"))
     groups = (owners.groupBy("key").agg(F.min("owner").alias("least"), F.max("owner").alias("most"), F.count("*").alias("n"))
               .where("least < most").select("key", (F.col("n") > crowd).alias("crowded")))
     first = marked.where("NOT copy").join(groups, "key")
 
     def chosen(crowded: bool, how: str) -> DataFrame:
-        wanted = first.where(F.col("crowded") == crowded).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("at").alias("wanted"))
-        return rows.join(wanted, F.col("doc_id") == F.col("_id"), how).select("doc_id", "text", "wanted")
+        wanted = _of_row(first.where(F.col("crowded") == crowded), "at").withColumnRenamed("at", "wanted")
+        return rows.join(wanted, _same_row(), how).select(*ROW, "text", "wanted")
 
-    indexed = (chosen(False, "left").mapInArrow(_segments(shards), "shard int, doc_id long, at int, words binary")
-               .repartition("shard").sortWithinPartitions("shard").mapInArrow(_search, "doc_id long, begin int, end int"))
-    runs = staged(chosen(True, "inner").mapInArrow(_runs, "run long, doc_id long, at int"), "crowded-runs")
+    indexed = (chosen(False, "left").mapInArrow(_segments(shards), f"shard int, {ROW_TYPE}, at int, words binary")
+               .repartition("shard").sortWithinPartitions("shard").mapInArrow(_search, f"{ROW_TYPE}, begin int, end int"))
+    runs = staged(chosen(True, "inner").mapInArrow(_runs, f"run long, {ROW_TYPE}, at int"), "crowded-runs")
     earliest = runs.groupBy("run").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("most")).where("owner < most")
     counted = runs.join(earliest, "run").where("doc_id > owner").select(
-        "doc_id", F.col("at").alias("begin"), (F.col("at") + WINDOW).alias("end"))
+        *ROW, F.col("at").alias("begin"), (F.col("at") + WINDOW).alias("end"))
     return indexed.unionByName(copies).unionByName(counted)
 
 
 def remove_repeated(docs: DataFrame, shards: int | None = None) -> DataFrame:
     """(doc_id, text, n_words, n_removed) for every row: the words that are left, joined by single spaces."""
-    ranges = repeated_passages(docs, shards).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_list("begin").alias("begin"), F.collect_list("end").alias("end"))
+    ranges = _of_row(repeated_passages(docs, shards).select(*ROW, F.struct("begin", "end").alias("range")), "range").select(
+        "_id", "_hash", F.col("range.begin").alias("begin"), F.col("range.end").alias("end"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -295,5 +307,5 @@ def remove_repeated(docs: DataFrame, shards: int | None = None) -> DataFrame:
                 [batch.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(total, pa.int64()),
                  pa.array(removed, pa.int64())], ["doc_id", "text", "n_words", "n_removed"])
 
-    return _texts(docs).join(ranges, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "begin", "end").mapInArrow(
+    return _texts(docs).join(ranges, _same_row(), "left").select("doc_id", "text", "begin", "end").mapInArrow(
         run, "doc_id long, text string, n_words long, n_removed long")

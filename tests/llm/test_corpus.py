@@ -163,19 +163,25 @@ def test_code_lengths_are_optimal_and_limited():
 
 def test_repeated_passages_against_brute_force(spark, odd):
     shared = prose(70, 20)
-    docs = odd.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(corpus(spark, [
-        (30 + i, f"{prose(80 + i, 30)} {shared} {prose(90 + i, i)}", "en", "a") for i in range(12)]))
-    seen, want = {}, {}
-    for r in docs.orderBy("doc_id").collect():
-        words = (r.text or "").split()
-        runs = [tuple(words[k:k + 13]) for k in range(len(words) - 12)]
-        gone = {j for k, run in enumerate(runs) if run in seen for j in range(k, k + 13)}
-        seen.update(dict.fromkeys(runs, r.doc_id))
-        want[r.doc_id] = (" ".join(w for j, w in enumerate(words) if j not in gone), len(words), len(gone))
-    assert {r.doc_id: (r.text, r.n_words, r.n_removed) for r in passages.remove_repeated(docs, 5).collect()} == want
+    docs = odd.where("doc_id IS NOT NULL").unionByName(corpus(spark, [
+        (30 + i, f"{prose(80 + i, 30)} {shared} {prose(90 + i, i)}", "en", "a") for i in range(12)] + [
+        # Ids that come again: with a longer text, a short one, none, and the same one twice.
+        (35, f"{prose(60, 200)} {shared}", "en", "a"), (36, shared, "en", "a"), (37, None, "en", "a"),
+        (38, f"{shared} {prose(61, 9)}", "en", "a"), (38, f"{shared} {prose(61, 9)}", "en", "a")]))
+    rows = [(r.doc_id, (r.text or "").split()) for r in docs.collect()]
+    runs = lambda words: [tuple(words[k:k + 13]) for k in range(len(words) - 12)]
+    least, want = {}, []
+    for doc, words in rows:
+        for run in runs(words):
+            least[run] = min(doc, least.get(run, doc))
+    for doc, words in rows:
+        gone = {j for k, run in enumerate(runs(words)) if least[run] < doc for j in range(k, k + 13)}
+        want.append((doc, " ".join(w for j, w in enumerate(words) if j not in gone), len(words), len(gone)))
+    found = passages.remove_repeated(docs, 5).select("doc_id", "text", "n_words", "n_removed").collect()
+    assert sorted(tuple(r) for r in found) == sorted(want)
     crowded = passages.repeated_passages(docs, 5, crowd=1).collect()
-    assert {(r.doc_id, j) for r in crowded for j in range(r.begin, r.end)} == {
-        (r.doc_id, j) for r in passages.repeated_passages(docs, 5).collect() for j in range(r.begin, r.end)}
+    assert {(r.doc_id, r.text_hash, j) for r in crowded for j in range(r.begin, r.end)} == {
+        (r.doc_id, r.text_hash, j) for r in passages.repeated_passages(docs, 5).collect() for j in range(r.begin, r.end)}
     assert passages.remove_repeated(docs.limit(0)).isEmpty()
 
 

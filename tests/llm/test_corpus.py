@@ -107,6 +107,34 @@ def test_nearest_vectors_against_brute_force(spark):
     assert [r[0] for r in raw.select(scaled(F.col("v"))).collect()] == [None, None, None, [128, -1]]
 
 
+def test_queries_reach_only_shards_that_can_matter(spark, monkeypatch):
+    """Twenty far clusters, one of them many copies of a vector: the result is exact, and few queries are copied."""
+    rng, sent = np.random.default_rng(6), spark.sparkContext.accumulator(0)
+    centres = rng.integers(-9, 10, (20, 8)) * 100
+    rows = [(i, (centres[i % 20] + (rng.integers(-3, 4, 8) if i % 20 else 0)).tolist()) for i in range(2000)]
+    reachable = kdtree_search._reachable
+
+    def counted(*boxes):
+        def run(batches):
+            for batch in reachable(*boxes)(batches):
+                sent.add(len(batch))
+                yield batch
+        return run
+
+    monkeypatch.setattr(kdtree_search, "_reachable", counted)
+    frame = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = kdtree_search.top_k(frame, F.col("vec_id") % 13 == 0, k=5, shard_rows=60).collect()
+    x = np.array([v for _, v in rows])
+    want = []
+    for q in range(0, 2000, 13):
+        scores = x @ x[q]
+        order = [int(i) for i in np.lexsort((np.arange(2000), -scores)) if i != q][:5]
+        want += [(q, n + 1, i, int(scores[i])) for n, i in enumerate(order)]
+    assert sorted(map(tuple, got)) == want
+    assert 0 < sent.value < 154 * (2000 // 60) / 3
+    assert kdtree_search.top_k(frame.limit(0), F.lit(True)).isEmpty()
+
+
 def test_mix_reaches_targets(spark, odd):
     docs = corpus(spark, [(i, prose(i, 5 + i % 90), "en", "abc"[i % 3] if i % 7 else None) for i in range(900)])
     weights = spark.createDataFrame([("a", 9.0), ("b", 1.0), ("c", 1.0), (None, 1.0)], "source string, weight double")

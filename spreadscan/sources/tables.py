@@ -191,7 +191,8 @@ def merge(df: DataFrame, target: TableTarget, key: list[str], order: list[str])
         w.parquet(target.path)
         return read(spark, target, schema=rows.schema)
     if target.buckets:
-        if target.bucket_column not in spark.read.parquet(target.path).columns:
+        stored = spark.read.schema(df.schema).parquet(target.path)  # adds the folder levels that it finds
+        if target.bucket_column not in stored.columns and not stored.isEmpty():
             raise ValueError(f"{target.path} wasn't written with {target.buckets} buckets")
         # At most one number for each bucket; as plain values they keep the other folders out of the scan.
         buckets = [r[0] for r in rows.select(target.bucket_column).distinct().collect()]

@@ -16,6 +16,7 @@ def _files(spark, target):
 def test_a_merge_rewrites_only_the_buckets_of_its_keys(spark, partition_by):
     target = tables.TableTarget(path=work_dir(spark, "t-buckets"), partition_by=partition_by, buckets=8)
     rows = lambda pairs: spark.createDataFrame([(k, "d1", v) for k, v in pairs], "k int, day string, v int")
+    assert tables.merge(rows([]), target, key=["k"], order=[]).isEmpty()  # a stream's first batch may be empty
     tables.merge(rows([(i, i) for i in range(100)] + [(None, 1)]), target, key=["k"], order=[])
     before = _files(spark, target)
     merged = tables.merge(rows([(3, -1), (None, -2)]), target, key=["k"], order=[])

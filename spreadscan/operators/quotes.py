@@ -107,3 +107,12 @@ def quotes_from_feed(feed: DataFrame) -> DataFrame:
     fields (an exchange pair, a time range) are applied before any row is shuffled.
     """
     return distinct_messages(usable_quotes(quote_records(feed)))
+
+
+def all_quotes_from_feed(feed: DataFrame) -> DataFrame:
+    """The same quotes for reports on every exchange, where no later filter could spare the shuffle a row.
+
+    Only the raw records are shuffled. Each message is then parsed once, however often it was sent, and
+    in as many tasks as the shuffle has partitions.
+    """
+    return usable_quotes(distinct_messages(quote_records(feed)))

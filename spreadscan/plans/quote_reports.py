@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spreadscan.functions.columns import utc_day
 from spreadscan.operators import align, enrich, feed, spreads
-from spreadscan.operators.quotes import quotes_from_feed
+from spreadscan.operators.quotes import all_quotes_from_feed, quotes_from_feed
 from spreadscan.session import work_dir
 from spreadscan.sources import tables
 from spreadscan.sources.inputs import read_table
@@ -26,20 +26,22 @@ def _lookups(spark, data_dir):
     return cur, rates
 
 
-def load_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable quotes of all quote topics, each message once."""
-    return quotes_from_feed(read_table(spark, data_dir, "feed_messages"))
+def load_quotes(spark: SparkSession, data_dir: str, few_exchanges: bool = False) -> DataFrame:
+    """Usable quotes of all quote topics, each message once. With ``few_exchanges`` they are read in the order that
+    suits reports which go on to filter them by exchange; the rows are the same."""
+    read = quotes_from_feed if few_exchanges else all_quotes_from_feed
+    return read(read_table(spark, data_dir, "feed_messages"))
 
 
-def load_converted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def load_converted(spark: SparkSession, data_dir: str, few_exchanges: bool = False) -> tuple[DataFrame, DataFrame]:
     """(converted quotes with price_base, rejected quotes with reason)."""
     cur, rates = _lookups(spark, data_dir)
-    return enrich.convert(load_quotes(spark, data_dir), cur, rates)
+    return enrich.convert(load_quotes(spark, data_dir, few_exchanges), cur, rates)
 
 
 def pair_spreads(spark: SparkSession, data_dir: str, exchange_a: str = EXCHANGE_A,
                  exchange_b: str = EXCHANGE_B, minutes: int = WINDOW_MINUTES) -> DataFrame:
-    converted, _ = load_converted(spark, data_dir)
+    converted, _ = load_converted(spark, data_dir, few_exchanges=True)
     matched = align.match_pair(converted, exchange_a, exchange_b, minutes)
     return spreads.spreads(matched, exchange_a, exchange_b)
 
@@ -94,7 +96,7 @@ def price_normalize_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_exchange_match(spark: SparkSession, data_dir: str, exchange_a: str = EXCHANGE_A,
                          exchange_b: str = EXCHANGE_B, minutes: int = WINDOW_MINUTES) -> DataFrame:
-    m = align.match_pair(load_quotes(spark, data_dir), exchange_a, exchange_b, minutes, carry=())
+    m = align.match_pair(load_quotes(spark, data_dir, few_exchanges=True), exchange_a, exchange_b, minutes, carry=())
     return m.select(
         "symbol", "window_start",
         F.col("a.price").alias("price_a_local"), F.col("b.price").alias("price_b_local"),
@@ -120,7 +122,7 @@ def _converted_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes with ``price_base`` at the rate of their own UTC day; quotes without one are left out."""
     rates = enrich.daily_conversion(read_table(spark, data_dir, "exchange_currencies"),
                                     read_table(spark, data_dir, "fx_rate_history"))
-    quotes = enrich.with_daily_rate(load_quotes(spark, data_dir), rates, utc_day("ts"))
+    quotes = enrich.with_daily_rate(load_quotes(spark, data_dir, few_exchanges=True), rates, utc_day("ts"))
     return quotes.withColumn("price_base", enrich.base_price())
 
 

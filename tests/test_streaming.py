@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from spreadscan.operators import align, enrich, spreads
@@ -148,3 +149,18 @@ def test_one_watermarked_source_per_exchange(spark):
     plan = s._jdf.queryExecution().analyzed().toString()
     assert plan.count("EventTimeWatermark") == 3
     assert plan.count("30 minutes") == 3
+
+
+@pytest.mark.parametrize("job", ["arbitrage", "multi_pair", "alerts"])
+def test_quotes_released_from_state_are_not_broadcast(spark, capsys, job):
+    """The last batch reads no new files, yet it compares the quotes of every window that closes."""
+    ex = ["XNAS", "XLON"]
+    store, out = _store(spark, hand_case(spark), ex), work_dir(spark, "t-broadcast")
+    cur, rates = lookups(spark)
+    cur, rates = enrich.currency_lookup(cur), enrich.rate_lookup(rates)
+    s = {"arbitrage": lambda: jobs.arbitrage_stream(spark, store, cur, rates, *ex),
+         "multi_pair": lambda: jobs.multi_pair_stream(spark, store, ex, cur, rates),
+         "alerts": lambda: jobs.spread_alert_stream(spark, store, cur, rates, *ex)}[job]()
+    jobs.write_files(s, f"{out}/data", f"{out}/cp").explain()
+    plan = capsys.readouterr().out
+    assert "Inner, BuildRight" in plan and "BuildLeft" not in plan

@@ -3,6 +3,8 @@
 import pytest
 
 from spreadscan.operators import quotes
+from spreadscan.session import work_dir
+from spreadscan.streaming import jobs
 from tests.fixtures import feed, quote_json
 
 
@@ -18,3 +20,13 @@ def test_longer_feeds_are_compared_in_more_partitions(spark, monkeypatch, read):
     found = read(_feed(spark))
     assert found.rdd.getNumPartitions() == 20
     assert sorted(r.msg_offset for r in found.collect()) == list(range(0, 40, 2))
+
+
+def test_archive_deals_a_batch_by_its_size(spark, monkeypatch):
+    dealt, by_message = [], getattr(quotes, "by_message", None)
+    monkeypatch.setattr(quotes, "by_message", lambda records, n: dealt.append(n) or by_message(records, n), raising=False)
+    store, out = work_dir(spark, "t-long"), work_dir(spark, "t-long-archive")
+    _feed(spark).write.partitionBy("topic").parquet(store)
+    jobs.archive_quotes(spark, store, ["XNAS"], f"{out}/lake", f"{out}/cp")
+    assert dealt == [40]
+    assert spark.read.parquet(f"{out}/lake").count() == 20

@@ -1,10 +1,11 @@
 """What a task holds must not grow with the feed. Quotes are made up for the tests."""
 
+import pandas as pd
 import pytest
 
 from spreadscan.operators import quotes
 from spreadscan.session import work_dir
-from spreadscan.streaming import jobs
+from spreadscan.streaming import jobs, live
 from tests.fixtures import feed, quote_json
 
 
@@ -30,3 +31,17 @@ def test_archive_deals_a_batch_by_its_size(spark, monkeypatch):
     jobs.archive_quotes(spark, store, ["XNAS"], f"{out}/lake", f"{out}/cp")
     assert dealt == [40]
     assert spark.read.parquet(f"{out}/lake").count() == 20
+
+
+def test_quotes_that_came_together_wait_as_one_value():
+    class State(list):
+        appendValue = list.append
+        appendList = list.extend
+        registerTimer = getListState = getMapState = lambda self, *_: self
+
+    state, job = State(), live.CurrentPrices(15)
+    job.init(state)
+    names = [c.split()[0] for c in live.PRICED.split(", ")]
+    rows = pd.DataFrame([("quotes.XNAS", 0, i, i, "AAA", "XNAS", i, i, "1.5") for i in range(100)], columns=names)
+    list(job.handleInputRows(("AAA",), iter([rows]), None))
+    assert len(state) == 1

@@ -7,8 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spreadscan.llm.samples import labelled_sample
+from spreadscan.llm.samples import labelled_sample, learned_together, place
 from spreadscan.llm.words import Words, pieces, text_bytes
 
 #: Letters as "a" or "A", digits as "0", other characters as they are.
@@ -47,29 +48,44 @@ def _document_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", limit: int = 3000, passes: int = 4,
           rate: float = 0.3, l1: float = 0.002, l2: float = 0.1) -> np.ndarray:
-    """Weights by bucket, the intercept last, learned from about ``limit`` labelled documents.
+    """Weights by bucket, the intercept last, learned from all labelled documents.
 
-    Only the sample's bucket numbers reach the Spark driver. Without a labelled document all
-    weights are zero and every score is 0.5.
+    The Spark driver begins with several passes over about ``limit`` documents, of which it gets the bucket numbers.
+    Spark tasks then go on over all other documents, each over its own, and their results are averaged.
+    Without a labelled document all weights are zero and every score is 0.5.
     """
-    sample = labelled_sample(docs, labels, label, limit)
-    rows = sample.select("text", "label").mapInArrow(_document_ngrams, "label int, grams array<int>").toArrow()
-    target = rows["label"].to_numpy()
-    vectors = []
-    for grams in rows["grams"]:
+    def vector(grams: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
         ids, n = np.unique(grams.values.to_numpy(), return_counts=True)
-        vectors.append((np.append(ids, BUCKETS), np.append(SCALE * n / max(1, n.sum()), 1.0)))
-    total, square, weights = (np.zeros(BUCKETS + 1) for _ in range(3))
+        return np.append(ids, BUCKETS), np.append(SCALE * n / max(1, n.sum()), 1.0)
+
+    def step(state: np.ndarray, ids: np.ndarray, x: np.ndarray, target: int) -> None:
+        z, n = state[ids].T
+        w = np.where(np.abs(z) <= l1, 0.0, (np.sign(z) * l1 - z) / ((1 + np.sqrt(n)) / rate + l2))
+        gradient = (_sigmoid(w @ x) - target) * x
+        grown = n + gradient**2
+        state[ids] = np.stack([z + gradient - (np.sqrt(grown) - np.sqrt(n)) / rate * w, grown], 1)
+
+    def go_on(batches: Iterator[pa.RecordBatch], state: np.ndarray) -> int:
+        seen = 0
+        for batch in _document_ngrams(batches):
+            for grams, target in zip(batch.column("grams"), batch.column("label").to_numpy()):
+                step(state, *vector(grams), target)
+            seen += batch.num_rows
+        return seen
+
+    sample = labelled_sample(docs, labels, label)
+    n_docs = sample.count()
+    first = place(F.col("doc_id")) < min(1.0, limit / max(1, n_docs))
+    rows = sample.where(first).select("text", "label").mapInArrow(_document_ngrams, "label int, grams array<int>").toArrow()
+    target, vectors = rows["label"].to_numpy(), [vector(grams) for grams in rows["grams"]]
+    state, weights = np.zeros((BUCKETS + 1, 2)), np.zeros(BUCKETS + 1)
     order = np.random.default_rng(7)
     for _ in range(passes):
         for i in order.permutation(len(vectors)):
-            ids, x = vectors[i]
-            z, n = total[ids], square[ids]
-            w = np.where(np.abs(z) <= l1, 0.0, (np.sign(z) * l1 - z) / ((1 + np.sqrt(n)) / rate + l2))
-            gradient = (_sigmoid(w @ x) - target[i]) * x
-            grown = n + gradient**2
-            total[ids] += gradient - (np.sqrt(grown) - np.sqrt(n)) / rate * w
-            square[ids] = grown
+            step(state, *vectors[i], target[i])
+    if n_docs > limit:
+        state = learned_together(sample.where(~first).select("text", "label"), state, go_on)
+    total, square = state.T
     used = np.abs(total) > l1
     weights[used] = (np.sign(total) * l1 - total)[used] / ((1 + np.sqrt(square[used])) / rate + l2)
     return weights.astype(np.float32)

@@ -1,5 +1,11 @@
-"""Held-out folds and bounded samples of labelled documents."""
+"""Held-out folds, labelled documents, and models that Spark tasks learn together."""
 
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,17 +15,44 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(True))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int, *columns: str,
+def place(doc_id: Column) -> Column:
+    """A fixed place from 0 to 1 for every id, by its hash."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(1 << 30)) / (1 << 30)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, *columns: str,
                     part: tuple[float, float] = (0.0, 1.0)) -> DataFrame:
-    """About ``limit`` training documents at most, as (doc_id, text, label) and further ``columns`` of ``docs``.
+    """All training documents whose :func:`place` lies in ``part``, as (doc_id, text, label) and further ``columns`` of ``docs``.
 
-    Ids are chosen by hash, so reruns agree; samples from separate parts of the hash range share none. A repeated id counts once (its highest label);
-    null ids and null labels take no part. The chosen ids are bounded by ``limit`` and broadcast.
+    Separate parts share no document. A repeated id counts once (its highest label); null ids and null labels take no part.
     """
-    rows = (labels.select("doc_id", F.col(label).cast("int").alias("label"))
-            .where(F.col("label").isNotNull() & ~held_out(F.col("doc_id"))))
-    begin, end = part[0], min(part[1], part[0] + limit / max(1, rows.count()))
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
-    chosen = (rows.where((place >= int(begin * (1 << 30))) & (place < int(end * (1 << 30))))
+    at = place(F.col("doc_id"))
+    chosen = (labels.select("doc_id", F.col(label).cast("int").alias("label"))
+              .where(F.col("label").isNotNull() & ~held_out(F.col("doc_id")) & (at >= part[0]) & (at < part[1]))
               .groupBy("doc_id").agg(F.max("label").alias("label")))
-    return docs.select("doc_id", "text", *columns).join(F.broadcast(chosen), "doc_id")
+    return docs.select("doc_id", "text", *columns).join(chosen, "doc_id")
+
+
+def learned_together(rows: DataFrame, start: np.ndarray,
+                     learn: Callable[[Iterator[pa.RecordBatch], np.ndarray], int]) -> np.ndarray:
+    """The parameters ``start``, a matrix, after every task has learned from its own share of ``rows``.
+
+    ``learn`` changes a task's copy of the matrix and returns how many documents it saw. Each matrix row becomes the
+    mean over the tasks that changed it, weighted by their documents. Spark adds them up, so the Spark driver gets one
+    matrix, however many tasks there are.
+    """
+    names = [f"v{k}" for k in range(start.shape[1])]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = start.copy()
+        n = learn(batches, own)
+        ids = np.flatnonzero((own != start).any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.full(len(ids), n, np.int64)),
+                                          *(pa.array(v) for v in own[ids].T.astype(np.float32))], ["id", "n", *names])
+
+    sums = [(F.sum(F.col(v) * F.col("n").cast("double")) / F.sum("n")).alias(v) for v in names]
+    found = rows.mapInArrow(run, "id long, n long, " + ", ".join(f"{v} float" for v in names)).groupBy("id").agg(*sums).toArrow()
+    learned = start.copy()
+    # Sums of doubles depend on their order in the last digits, which single precision leaves out.
+    learned[found["id"].to_numpy()] = np.stack([found[v].to_numpy() for v in names], 1).astype(np.float32)
+    return learned

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spreadscan.llm.samples import labelled_sample
+from spreadscan.llm.samples import labelled_sample, learned_together, place
 from spreadscan.llm.words import NOT_LETTERS, Words, pieces, text_bytes
 
 BUCKETS = 1 << 14
@@ -61,30 +63,63 @@ def _document_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: int = 4000, passes: int = 6,
           rate: float = 0.05, part: tuple[float, float] = (0.0, 1.0)) -> Classifier:
-    """Learn from about ``limit`` labelled documents of a ``part`` of the hash range by AdaGrad on batches of 32.
+    """Learn from all labelled documents of a ``part`` of the hash range by AdaGrad on batches of 32.
 
-    Embeddings start near zero, so words that were never seen in training say nothing.
+    The Spark driver makes a first classifier in several passes over about ``limit`` documents, of which it gets the
+    embedding row numbers. Spark tasks then go on with it over all other documents, each over its own, and their
+    results are averaged. Embeddings start near zero, so words that were never seen in training say nothing.
 
-    Only the sample's embedding row numbers reach the Spark driver. Without labelled documents
-    the classifier gives every text the same low score.
+    Without labelled documents the classifier gives every text the same low score.
     """
     rng = np.random.default_rng(11)
     net = Classifier(rng.normal(0, 0.002, (PAD + 1, SIZE)), [rng.normal(0, 0.3, (w, SIZE, FILTERS)) for w in WIDTHS],
                      np.zeros((len(WIDTHS), FILTERS)), rng.normal(0, 0.3, (len(WIDTHS), FILTERS)), -2.0)
     net.embeddings[PAD] = 0
-    sample = labelled_sample(docs, labels, label, limit, part=part)
-    table = sample.select("text", "label").mapInArrow(_document_buckets, "label int, rows array<int>").toArrow()
+    rows = labelled_sample(docs, labels, label, part=part)
+    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    n, toxic = sum(sizes.values()), sizes.get(1, 0)
+    first = place(F.col("doc_id")) < part[0] + (part[1] - part[0]) * min(1.0, limit / max(1, n))
+    table = rows.where(first).select("text", "label").mapInArrow(_document_buckets, "label int, rows array<int>").toArrow()
     target = table["label"].to_numpy()
     texts = [x.values.to_numpy().reshape(-1, PARTS) for x in table["rows"]]
     squares = [np.full_like(net.embeddings, 1e-2), [np.full_like(b, 1e-2) for b in net.banks],
                np.full_like(net.biases, 1e-2), np.full_like(net.output, 1e-2), 1e-2]
-    weight = np.where(target == 1, max(1.0, (target == 0).sum() / max(1, target.sum()) / 3), 1.0)
+    toxic_weight = max(1.0, sizes.get(0, 0) / max(1, toxic) / 3)
+    weight = np.where(target == 1, toxic_weight, 1.0)
     for _ in range(passes):
         order = rng.permutation(len(texts))
         for at in range(0, len(order), 32):
             _step(net, squares, [texts[i] for i in order[at:at + 32]], target[order[at:at + 32]],
                   weight[order[at:at + 32]], rate)
-    return net
+    if n <= limit:
+        return net
+
+    def go_on(batches: Iterator[pa.RecordBatch], matrix: np.ndarray) -> int:
+        own, steps, seen = _from_matrix(matrix), copy.deepcopy(squares), 0
+        for batch in _document_buckets(batches):
+            target = batch.column("label").to_numpy()
+            texts = [x.values.to_numpy().reshape(-1, PARTS) for x in batch.column("rows")]
+            for at in range(0, len(texts), 32):
+                goal = target[at:at + 32]
+                _step(own, steps, texts[at:at + 32], goal, np.where(goal == 1, toxic_weight, 1.0), rate)
+            seen += len(texts)
+        matrix[:] = _to_matrix(own)
+        return seen
+
+    return _from_matrix(learned_together(rows.where(~first).select("text", "label"), _to_matrix(net), go_on))
+
+
+def _to_matrix(net: Classifier) -> np.ndarray:
+    """All parameters in rows of ``SIZE``, the embeddings first."""
+    others = np.concatenate([*(b.ravel() for b in net.banks), net.biases.ravel(), net.output.ravel(), [net.intercept]])
+    return np.concatenate([net.embeddings, np.pad(others, (0, -len(others) % SIZE)).reshape(-1, SIZE)])
+
+
+def _from_matrix(matrix: np.ndarray) -> Classifier:
+    shapes = [*((w, SIZE, FILTERS) for w in WIDTHS), (len(WIDTHS), FILTERS), (len(WIDTHS), FILTERS), (1,)]
+    ends = np.cumsum([np.prod(s) for s in shapes])
+    *banks, biases, output, intercept = (v.reshape(s).copy() for v, s in zip(np.split(matrix[PAD + 1:].ravel(), ends), shapes))
+    return Classifier(matrix[:PAD + 1].copy(), banks, biases, output, float(intercept[0]))
 
 
 def _step(net: Classifier, squares: list, texts: list[np.ndarray], target: np.ndarray, weight: np.ndarray,
@@ -196,22 +231,22 @@ def remove_toxic(docs: DataFrame, net: Classifier) -> DataFrame:
     return docs.mapInArrow(run, docs.schema)
 
 
-def calibrate(docs: DataFrame, labels: DataFrame, net: Classifier, label: str = "toxic", limit: int = 6000,
-              precision: float = 0.98, least: int = 20) -> dict:
+def calibrate(docs: DataFrame, labels: DataFrame, net: Classifier, label: str = "toxic", precision: float = 0.98,
+              least: int = 20) -> dict:
     """The lowest threshold for each language at which ``precision`` of the rejected documents are toxic.
 
-    Uses about ``limit`` labelled training documents of the part ``CALIBRATED``, which ``net`` must not have
+    Uses all labelled training documents of the part ``CALIBRATED``, which ``net`` must not have
     learned from: on known texts precision looks better than it is. Languages with fewer than ``least`` toxic
-    ones share the threshold of all (key None), as do null languages. Thresholds stay in 0.5 to 0.9.
+    ones share the threshold of all (key None), as do null languages. Thresholds are multiples of 0.0001 from 0.5 to 0.9.
     """
-    sample = labelled_sample(docs, labels, label, limit, "lang", part=CALIBRATED)
-    table = score(sample, net, "label", "lang").toPandas()
+    rows = score(labelled_sample(docs, labels, label, "lang", part=CALIBRATED), net, "label", "lang")
+    table = rows.groupBy("lang", F.floor(F.col("score") * 10_000).alias("score")).agg(
+        F.sum("label").alias("toxic"), F.count("*").alias("n")).toPandas()
 
     def lowest(part) -> float:
-        part = part.sort_values("score", ascending=False)
-        right = part["label"].cumsum().to_numpy() / np.arange(1, len(part) + 1)
-        good = np.flatnonzero(right >= precision)
-        return float(np.clip(part["score"].iloc[good[-1]] if len(good) else 0.9, 0.5, 0.9))
+        part = part.groupby("score")[["toxic", "n"]].sum().sort_index(ascending=False)
+        good = part.index[part["toxic"].cumsum() >= precision * part["n"].cumsum()]
+        return float(np.clip(good[-1] / 10_000 if len(good) else 0.9, 0.5, 0.9))
 
-    found = {lang: lowest(part) for lang, part in table.groupby("lang") if part["label"].sum() >= least}
+    found = {lang: lowest(part) for lang, part in table.groupby("lang") if part["toxic"].sum() >= least}
     return {None: lowest(table) if len(table) else 0.7} | found

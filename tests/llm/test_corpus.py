@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from spreadscan.llm import (decontamination, kdtree_search, language_id, line_templates, mixing, passages, quality,
-                            simhash, token_files, toxicity)
+                            samples, simhash, token_files, toxicity)
 from spreadscan.llm.vectors import scaled
 from spreadscan.session import work_dir
 
@@ -311,3 +311,18 @@ def test_thresholds_come_from_unseen_documents(spark, tmp_path, monkeypatch):
     corpus_pipeline.drop_toxic(spark, corpus(spark, [(i, prose(i, 9), "en", "s") for i in range(300)]), str(tmp_path))
     learned, calibrated = ({r.doc_id for r in s.collect()} for s in samples)
     assert len(learned) > 100 and len(calibrated) > 40 and not learned & calibrated
+
+
+def test_classifiers_learn_from_documents_behind_the_first_ones(spark):
+    """Only documents that the first pass on the Spark driver leaves out tell the labels apart."""
+    def text(i, late):
+        return prose(i, 20) + (" vile" if i % 2 else " kind") * 3 * late
+
+    ids = spark.range(1200).select("id", samples.place(F.col("id")).alias("place")).collect()
+    docs = corpus(spark, [(i, text(i, place > 0.2), "en", "s") for i, place in ids])
+    unseen = corpus(spark, [(i, text(i, True), "en", "s") for i in range(5000, 5100)])
+    marks = labels(spark, range(1200))
+    for scores in (quality.score(unseen, quality.train(docs, marks, limit=100)),
+                   toxicity.score(unseen, toxicity.train(docs, marks, limit=100))):
+        mean = {r.odd: r.mean for r in scores.groupBy((F.col("doc_id") % 2).alias("odd")).agg(F.mean("score").alias("mean")).collect()}
+        assert mean[1] > mean[0] + 0.1

@@ -59,13 +59,17 @@ class WordIds(dict):
     behind them and never inside Latin letters, so letters go directly to the tokenizer's model. An empty word, or one
     that begins or ends with white space, has no ids of its own: it raises KeyError.
 
-    Once ``most`` words are kept, they are dropped and collected anew, which bounds the memory.
+    The ids of letters are kept apart from the marks behind them, so a word is cheap to find again with other marks.
+    Once ``most`` words are kept, they are dropped and collected anew, which bounds the memory. Of the letters, those
+    that were looked up since stay for another turn.
     """
 
     def __init__(self, tokenizer: Tokenizer, kind: np.dtype, most: int):
         super().__init__()
         self.tokenizer, self.kind, self.merge, self.most = tokenizer, kind.char, tokenizer.model.tokenize, most
         self.ends = Ends(self.whole)
+        self.letters: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.line_break = self.whole("\n")
 
     def whole(self, text: str) -> bytes:
@@ -79,20 +83,29 @@ class WordIds(dict):
         return ids
 
     def found(self, name: str) -> bytes:
-        opens = name.startswith("\n")
-        word = name[1:] if opens else name
-        letters = word.rstrip(MARKS)
-        if letters.isascii() and letters.isalpha():
-            pass
-        elif letters.isalpha() and max(letters) < "\u0250":
+        start = name.rstrip(MARKS)
+        ids = self.letters.get(start)
+        if ids is None:
+            ids = self.older.get(start) or self.merged(start)
+            if ids is None:
+                word = name.removeprefix("\n")
+                if not word or word[0].isspace() or word[-1].isspace():
+                    raise KeyError(name)
+                return self.whole(name if name.startswith("\n") else f" {name}")
+            if len(self.letters) >= self.most:
+                self.older, self.letters = self.letters, {}
+            self.letters[start] = ids
+        return ids + self.ends[name[len(start):]] if len(name) > len(start) else ids
+
+    def merged(self, start: str) -> bytes | None:
+        """The ids of Latin letters, or None for anything else."""
+        opens = start.startswith("\n")
+        letters = start[1:] if opens else start
+        if not letters.isalpha() or max(letters) >= "\u0250":
+            return None
+        if not letters.isascii():
             letters = letters.encode().decode("latin-1").translate(UNPRINTED)
-        elif not word or word[0].isspace() or word[-1].isspace():
-            raise KeyError(name)
-        else:
-            return self.whole(name if opens else f" {name}")
         ids = array(self.kind, [t.id for t in self.merge(letters if opens else SPACE + letters)]).tobytes()
-        if len(word) > len(letters) or word[-1] in MARKS:
-            ids += self.ends[word[len(word.rstrip(MARKS)):]]
         return self.line_break + ids if opens else ids
 
 
@@ -102,7 +115,7 @@ class WordEncoder:
     See :class:`WordIds` for ``most``.
     """
 
-    def __init__(self, definition: str, most: int = 800_000):
+    def __init__(self, definition: str, most: int = 200_000):
         tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
         self.type = id_type(tokenizer.get_vocab_size())
         self.words = WordIds(tokenizer, self.type, most)

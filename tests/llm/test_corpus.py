@@ -181,6 +181,15 @@ def test_kept_words_do_not_change_tokens():
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_letters_are_merged_once_for_all_marks():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        words, merged = token_files.WordEncoder(f.read()).words, []
+    merge = words.merge
+    words.merge = lambda letters: merged.append(letters) or merge(letters)
+    assert len({words[w] for w in ("house", "house,", "house.", "house!")}) == 4
+    assert len(merged) == 1
+
+
 def test_code_lengths_are_optimal_and_limited():
     assert token_files.code_lengths(np.array([5, 0, 1, 1, 9])).tolist() == [2, 0, 3, 3, 1]
     counts = 2 ** np.arange(40)

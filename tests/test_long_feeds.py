@@ -23,6 +23,16 @@ def test_longer_feeds_are_compared_in_more_partitions(spark, monkeypatch, read):
     assert sorted(r.msg_offset for r in found.collect()) == list(range(0, 40, 2))
 
 
+def test_partitions_are_not_joined_into_larger_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quotes, "PARTITION_RECORDS", 2)
+    n, usual = spark.sparkContext.defaultParallelism + 1, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 10 * n)
+    try:
+        assert quotes.all_quotes_from_feed(_feed(spark, 2 * n)).rdd.getNumPartitions() == n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def test_archive_deals_a_batch_by_its_size(spark, monkeypatch):
     dealt, by_message = [], getattr(quotes, "by_message", None)
     monkeypatch.setattr(quotes, "by_message", lambda records, n: dealt.append(n) or by_message(records, n), raising=False)

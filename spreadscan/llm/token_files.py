@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spreadscan.llm.staging import staged
+from spreadscan.llm.words import pieces, text_bytes
 
 STEP = 256
 LONGEST = 18
@@ -38,6 +39,11 @@ def id_type(vocabulary: int) -> np.dtype:
     return np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
 
 
+def text_encoder(tokenizer: Tokenizer, kind: str) -> Callable[[str], bytes]:
+    """A function that gives the token ids of a text as the bytes of an array of ``kind``."""
+    return lambda text: array(kind, tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
 class Ends(dict):
     """The token ids of marks behind a word, found when they are first looked up."""
 
@@ -66,15 +72,13 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer, kind: np.dtype, most: int):
         super().__init__()
-        self.tokenizer, self.kind, self.merge, self.most = tokenizer, kind.char, tokenizer.model.tokenize, most
+        self.kind, self.merge, self.most = kind.char, tokenizer.model.tokenize, most
+        self.whole = text_encoder(tokenizer, self.kind)  # refers to no words, so these are freed with their last user
         self.ends = Ends(self.whole)
         self.letters: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.line_break = self.whole("\n")
 
-    def whole(self, text: str) -> bytes:
-        return array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
     def __missing__(self, name: str) -> bytes:
         ids = self.found(name)
         if len(self) >= self.most:
@@ -148,8 +152,9 @@ def tokenized(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
         encoder = _encoder(definition)
         end = np.array([end_id], encoder.type).tobytes()
         for batch in batches:
-            ids = [encoder.encode(t.as_py() or "") + end for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            for lo, hi in pieces(text_bytes(batch.column("text"))[1]):
+                ids = [encoder.encode(t.as_py() or "") + end for t in batch.column("text")[lo:hi]]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[lo:hi], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids binary")
 
@@ -286,7 +291,9 @@ def write_corpus(docs: DataFrame, path: str, definition: str, end_id: int = 2) -
         for batch in batches:
             _, offsets, data = batch.column("ids").buffers()
             lo, hi = np.frombuffer(offsets, np.int32)[[batch.column("ids").offset, batch.column("ids").offset + batch.num_rows]]
-            total += np.bincount(np.frombuffer(data or b"", np.uint8)[lo:hi].view(kind), minlength=vocabulary)
+            ids = np.frombuffer(data or b"", np.uint8)[lo:hi].view(kind)
+            for at in range(0, len(ids), GROUP):  # counting widens ids to eight bytes each
+                total += np.bincount(ids[at:at + GROUP], minlength=vocabulary)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 

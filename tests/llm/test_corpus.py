@@ -1,7 +1,9 @@
 """Small corpora made up for the tests, with nulls, empty and repeated rows and an extra column."""
 
+import gc
 import os
 import random
+import weakref
 
 import numpy as np
 import pytest
@@ -181,6 +183,18 @@ def test_kept_words_do_not_change_tokens():
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_are_freed_with_their_encoder():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = token_files.WordEncoder(f.read())
+    words = weakref.ref(encoder.words)
+    gc.disable()  # which may take long to notice objects that refer to each other
+    try:
+        del encoder
+        assert words() is None
+    finally:
+        gc.enable()
+
+
 def test_letters_are_merged_once_for_all_marks():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         words, merged = token_files.WordEncoder(f.read()).words, []

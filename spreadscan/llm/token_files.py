@@ -16,9 +16,11 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from spreadscan.llm.staging import staged
 from spreadscan.llm.words import pieces, text_bytes
@@ -27,10 +29,14 @@ STEP = 256
 LONGEST = 18
 #: Tokens in a block at least, and in a group of blocks that is decoded side by side.
 BLOCK, GROUP = 1 << 16, 1 << 20
-#: How byte-level vocabularies write a space and those bytes from 127 on that Latin-1 can't print.
-SPACE = "\u0120"
+#: Bytes of text whose words are looked up together, and new words that go to the tokenizer's model at once.
+PIECE, MERGED = 1 << 23, 1 << 14
+#: How byte-level vocabularies write a space, a line break and those bytes from 127 on that Latin-1 can't print.
+SPACE, LINE_BREAK = "\u0120", "\u010a"
 #: ASCII marks that are cut off behind a word; an apostrophe may open an ending of its own.
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: A word of Latin letters, which may begin with a line break.
+LATIN = "^\n?[" + "".join(chr(c) for c in range(0x250) if chr(c).isalpha()) + "]+$"
 UNPRINTED = {b: 0x121 + i for i, b in enumerate([*range(127, 161), 173])}
 
 
@@ -58,59 +64,91 @@ class Ends(dict):
         return ids
 
 
-class WordIds(dict):
-    """The token ids of each word with the space or line break before it, found when it is first looked up.
+def letter_merger(tokenizer: Tokenizer, kind: np.dtype) -> Callable[[pa.Array], pa.Array]:
+    """A function that gives the token ids of Latin words behind a space or line break, with few calls of the tokenizer's model.
+
+    Only the first token of a word has the space in its name, which tells the words' tokens apart. With a line break
+    the space is a token of its own, in the place of the line break's.
+    """
+    model = Tokenizer(tokenizer.model)
+    model.pre_tokenizer = WhitespaceSplit()
+    opens = np.zeros(tokenizer.get_vocab_size(), bool)
+    opens[[i for token, i in tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
+    line_break = tokenizer.token_to_id(LINE_BREAK)
+    names = np.arange(256, dtype="<u2")
+    names[list(UNPRINTED)] = list(UNPRINTED.values())
+    names[32] = ord(SPACE)
+
+    def merge(words: pa.Array) -> pa.Array:
+        ids = []
+        for at in range(0, len(words), MERGED):
+            text = " " + "\n ".join(words[at:at + MERGED].to_numpy(zero_copy_only=False))
+            text = names[np.frombuffer(text.encode(), np.uint8)].tobytes().decode("utf-16-le")
+            ids.append(np.array(model.encode_batch_fast([text], add_special_tokens=False)[0].ids, kind))
+        ids = np.concatenate(ids)
+        first = np.flatnonzero(opens[ids])
+        ids[first[pc.starts_with(words, "\n").to_numpy(zero_copy_only=False)]] = line_break
+        return _binary(np.append(first, len(ids)) * kind.itemsize, pa.py_buffer(ids))
+    return merge
+
+
+def _binary(offsets: np.ndarray, data: pa.Buffer) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), data])
+
+
+class WordIds:
+    """The token ids of words with the space or line break before them, kept from when they are first looked up.
 
     Words behind a space are named without it. Tokenizers of this kind cut between letters and the marks
     behind them and never inside Latin letters, so letters go directly to the tokenizer's model. An empty word, or one
-    that begins or ends with white space, has no ids of its own: it raises KeyError.
+    that begins or ends with white space, has no ids of its own.
 
     The ids of letters are kept apart from the marks behind them, so a word is cheap to find again with other marks.
-    Once ``most`` words are kept, they are dropped and collected anew, which bounds the memory. Of the letters, those
-    that were looked up since stay for another turn.
+    Once ``most`` words are kept, all but those of the last look-up are dropped, which bounds the memory.
     """
 
     def __init__(self, tokenizer: Tokenizer, kind: np.dtype, most: int):
-        super().__init__()
-        self.kind, self.merge, self.most = kind.char, tokenizer.model.tokenize, most
-        self.whole = text_encoder(tokenizer, self.kind)  # refers to no words, so these are freed with their last user
+        self.merge, self.most = letter_merger(tokenizer, kind), most
+        self.whole = text_encoder(tokenizer, kind.char)  # refers to no words, so these are freed with their last user
         self.ends = Ends(self.whole)
-        self.letters: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.line_break = self.whole("\n")
-
-    def __missing__(self, name: str) -> bytes:
-        ids = self.found(name)
-        if len(self) >= self.most:
-            self.clear()
-        self[name] = ids
-        return ids
-
-    def found(self, name: str) -> bytes:
-        start = name.rstrip(MARKS)
-        ids = self.letters.get(start)
-        if ids is None:
-            ids = self.older.get(start) or self.merged(start)
-            if ids is None:
-                word = name.removeprefix("\n")
-                if not word or word[0].isspace() or word[-1].isspace():
-                    raise KeyError(name)
-                return self.whole(name if name.startswith("\n") else f" {name}")
-            if len(self.letters) >= self.most:
-                self.older, self.letters = self.letters, {}
-            self.letters[start] = ids
-        return ids + self.ends[name[len(start):]] if len(name) > len(start) else ids
-
-    def merged(self, start: str) -> bytes | None:
-        """The ids of Latin letters, or None for anything else."""
-        opens = start.startswith("\n")
-        letters = start[1:] if opens else start
-        if not letters.isalpha() or max(letters) >= "\u0250":
+        self.names, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def __getitem__(self, name: str) -> bytes | None:
+        return self.find(pa.array([name]))[0].as_py()
+
+    def find(self, names: pa.Array) -> pa.Array:
+        """The ids of each word, null if it has none of its own."""
+        letters = pc.utf8_rtrim(names, MARKS)
+        latin = pc.match_substring_regex(letters, LATIN)
+        parts = pc.if_else(latin, letters, names).dictionary_encode()
+        ids = self.kept(parts.dictionary).take(parts.indices)
+        marked = pc.and_(latin, pc.not_equal(pc.binary_length(letters), pc.binary_length(names)))
+        if not pc.any(marked).as_py():
+            return ids
+        ends = [self.ends[name[len(start):]] for name, start in zip(names.filter(marked).to_pylist(), letters.filter(marked).to_pylist())]
+        return pc.replace_with_mask(ids, marked, pc.binary_join_element_wise(ids.filter(marked), pa.array(ends, pa.binary()), b""))
+
+    def kept(self, parts: pa.Array) -> pa.Array:
+        """The same for different words, Latin letters or others; new ones are added to those that are kept."""
+        places = pc.index_in(parts, self.names)
+        new = parts.filter(places.is_null())
+        if not len(new):
+            return self.ids.take(places)
+        latin = pc.match_substring_regex(new, LATIN)
+        letters, others = new.filter(latin), new.filter(pc.invert(latin))
+        found = [self.ids, self.merge(letters)] if len(letters) else [self.ids]
+        names, ids = pa.concat_arrays([self.names, letters, others]), pa.concat_arrays(
+            [*found, pa.array(map(self.other, others.to_pylist()), pa.binary())])
+        result = ids.take(pc.index_in(parts, names))
+        self.names, self.ids = (names, ids) if len(names) <= self.most else (parts, result)
+        return result
+
+    def other(self, name: str) -> bytes | None:
+        """The ids of a word that isn't made of Latin letters."""
+        word = name.removeprefix("\n")
+        if not word or word[0].isspace() or word[-1].isspace():
             return None
-        if not letters.isascii():
-            letters = letters.encode().decode("latin-1").translate(UNPRINTED)
-        ids = array(self.kind, [t.id for t in self.merge(letters if opens else SPACE + letters)]).tobytes()
-        return self.line_break + ids if opens else ids
+        return self.whole(name if name.startswith("\n") else f" {name}")
 
 
 class WordEncoder:
@@ -119,25 +157,49 @@ class WordEncoder:
     See :class:`WordIds` for ``most``.
     """
 
-    def __init__(self, definition: str, most: int = 200_000):
+    def __init__(self, definition: str, most: int = 1_000_000):
         tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
         self.type = id_type(tokenizer.get_vocab_size())
         self.words = WordIds(tokenizer, self.type, most)
         cutter = settings.get("pre_tokenizer") or {}
         added = [t["content"] for t in settings.get("added_tokens") or []]
         self.by_word = (cutter.get("type") == "ByteLevel" and cutter.get("use_regex", True) and not settings.get("normalizer")
+                        and None not in map(tokenizer.token_to_id, (SPACE, LINE_BREAK))
                         and not any(t.isalpha() or " " in t for t in added))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as bytes of :func:`id_type`."""
+        return self.encode_all(pa.array([text], pa.string()))[0].as_py()
+
+    def encode_all(self, texts: pa.Array, end: bytes = b"") -> pa.Array:
+        """The same for a column of texts, each with ``end`` behind; null counts as empty.
+
+        Every different word is looked up once, however often it occurs in the column.
+        """
+        texts, whole = texts.fill_null("").cast(pa.string()), self.words.whole
+        if not self.by_word or not len(texts):
+            return pa.array([whole(t) + end for t in texts.to_pylist()], pa.binary())
         # A line break opens a word as a space does; several in a row stay inside one.
-        first, *words = text.replace("\n", " \n").replace(" \n \n", "\n\n").split(" ")
-        if not self.by_word or first[-1:].isspace():
-            return self.words.whole(text)
-        try:
-            return self.words.whole(first) + b"".join(map(self.words.__getitem__, words))
-        except KeyError:  # several spaces in a row are cut together
-            return self.words.whole(text)
+        opened = pc.replace_substring(pc.replace_substring(texts, "\n", " \n"), " \n \n", "\n\n")
+        words = pc.split_pattern(opened, " ")
+        begins = words.offsets.to_numpy()
+        coded = words.values.dictionary_encode()
+        # No space stands before a text's first word, so it has ids of its own.
+        firsts = words.values.take(pa.array(begins[:-1])).dictionary_encode()
+        places = coded.indices.to_numpy().copy()
+        places[begins[:-1]] = firsts.indices.to_numpy() + len(coded.dictionary)
+        opening = [None if first[-1:].isspace() else whole(first) for first in firsts.dictionary.to_pylist()]
+        ids = pa.concat_arrays([self.words.find(coded.dictionary), pa.array(opening, pa.binary())])
+
+        # Several spaces in a row are cut together: such a text is encoded whole, in the place of its first word.
+        more, unknown = [end, b""], ids.is_null().to_numpy(zero_copy_only=False)
+        for text in np.flatnonzero(np.logical_or.reduceat(unknown[places], begins[:-1])).tolist():
+            places[begins[text]:begins[text + 1]] = len(ids) + 1
+            places[begins[text]] = len(ids) + len(more)
+            more.append(whole(texts[text].as_py()))
+        places = np.insert(places, begins[1:], len(ids))
+        _, offsets, data = pa.concat_arrays([ids, pa.array(more, pa.binary())]).take(pa.array(places)).buffers()
+        return _binary(np.frombuffer(offsets, np.int32)[begins + np.arange(len(begins))], data)
 
 
 @lru_cache(1)
@@ -152,9 +214,9 @@ def tokenized(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
         encoder = _encoder(definition)
         end = np.array([end_id], encoder.type).tobytes()
         for batch in batches:
-            for lo, hi in pieces(text_bytes(batch.column("text"))[1]):
-                ids = [encoder.encode(t.as_py() or "") + end for t in batch.column("text")[lo:hi]]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[lo:hi], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            for lo, hi in pieces(text_bytes(batch.column("text"))[1], PIECE):
+                ids = encoder.encode_all(batch.column("text")[lo:hi], end)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[lo:hi], ids], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids binary")
 

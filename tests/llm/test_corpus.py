@@ -6,6 +6,7 @@ import random
 import weakref
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -204,6 +205,22 @@ def test_letters_are_merged_once_for_all_marks():
     assert len(merged) == 1
 
 
+def test_a_column_of_texts_merges_its_words_together():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    tokenizer, encoder, calls = Tokenizer.from_str(definition), token_files.WordEncoder(definition), []
+    merge = encoder.words.merge
+    encoder.words.merge = lambda letters: calls.append(len(letters)) or merge(letters)
+    texts = [*(prose(i, 50) + ".\n\u00c9t\u00e9 12,5" for i in range(20)), None, "", "two  spaces", "\u6f22\u5b57 ok"]
+    for _ in range(2):
+        found = encoder.encode_all(pa.array(texts), end=b"\2\0").to_pylist()
+        assert [np.frombuffer(ids, encoder.type).tolist() for ids in found] == [
+            tokenizer.encode(text or "", add_special_tokens=False).ids + [2] for text in texts]
+    assert len(calls) == 1 and calls[0] > 100
+
+
 def test_code_lengths_are_optimal_and_limited():
     assert token_files.code_lengths(np.array([5, 0, 1, 1, 9])).tolist() == [2, 0, 3, 3, 1]
     counts = 2 ** np.arange(40)

@@ -353,6 +353,35 @@ def test_thresholds_come_from_unseen_documents(spark, tmp_path, monkeypatch):
     assert len(learned) > 100 and len(calibrated) > 40 and not learned & calibrated
 
 
+def test_few_texts_without_a_label_meet_the_labels(spark):
+    docs = corpus(spark, [(i, f"text {i}", "en", "s") for i in [*range(3000), 5, None]])
+    marks = labels(spark, range(0, 3000, 10))
+    met = [r.doc_id for r in samples.maybe_among(docs, marks, 8 * 300).collect()]
+    assert set(range(0, 3000, 10)) <= set(met) and met.count(5) in (0, 2) and len(met) < 1000
+    wanted = marks.where(~samples.held_out(F.col("doc_id"))).count()
+    for kind in ("long", "int", "string"):
+        sample = samples.labelled_sample(docs, marks.withColumn("doc_id", F.col("doc_id").cast(kind)), "toxic")
+        assert sample.count() == wanted
+
+
+def test_tasks_send_changed_parameters_only(spark):
+    """Means over the tasks, weighted by their documents; what no task changed stays."""
+    start = np.arange(2000.0).reshape(1000, 2)
+
+    def learn(batches, own):
+        ids = [i for batch in batches for i in batch.column("id").to_pylist()]
+        own[[7, 300]] += [len(ids), 1]
+        own[ids] = -1
+        return len(ids)
+
+    learned = samples.learned_together(spark.range(600, 612).repartition(3), start, learn)
+    sizes = [r["count"] for r in spark.range(600, 612).repartition(3).groupBy(F.spark_partition_id()).count().collect()]
+    want = start.copy()
+    want[[7, 300]] += [sum(n * n for n in sizes) / 12, 1]
+    want[600:612] = -1
+    assert np.allclose(learned, want)
+
+
 def test_classifiers_learn_from_documents_behind_the_first_ones(spark):
     """Only documents that the first pass on the Spark driver leaves out tell the labels apart."""
     def text(i, late):

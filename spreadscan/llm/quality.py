@@ -84,7 +84,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", limit: int
         for i in order.permutation(len(vectors)):
             step(state, *vectors[i], target[i])
     if n_docs > limit:
-        state = learned_together(sample.where(~first).select("text", "label"), state, go_on)
+        others = labelled_sample(docs, labels, label, dealt=True).where(~first)
+        state = learned_together(others.select("text", "label"), state, go_on)
     total, square = state.T
     used = np.abs(total) > l1
     weights[used] = (np.sign(total) * l1 - total)[used] / ((1 + np.sqrt(square[used])) / rate + l2)

@@ -26,10 +26,11 @@ def place(doc_id: Column) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, *columns: str,
-                    part: tuple[float, float] = (0.0, 1.0)) -> DataFrame:
+                    part: tuple[float, float] = (0.0, 1.0), dealt: bool = False) -> DataFrame:
     """All training documents whose :func:`place` lies in ``part``, as (doc_id, text, label) and further ``columns`` of ``docs``.
 
     Separate parts share no document. A repeated id counts once (its highest label); null ids and null labels take no part.
+    If ``dealt``, documents form even shares by id, whatever files they lie in and however Spark joins them.
     """
     at = place(F.col("doc_id"))
     marked = (labels.select("doc_id", F.col(label).cast("int").alias("label"))
@@ -38,8 +39,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, *columns: st
     docs = docs.select("doc_id", "text", *columns)
     if docs.schema["doc_id"].dataType == labels.schema["doc_id"].dataType:  # else equal ids have different hashes
         docs = maybe_among(docs, marked, 8 * labels.count())
-    # Dealt out by id, documents form even shares to learn from, whatever files they lie in and however Spark joins them.
-    return docs.repartition("doc_id").join(chosen, "doc_id")
+    return (docs.repartition("doc_id") if dealt else docs).join(chosen, "doc_id")
 
 
 def maybe_among(docs: DataFrame, ids: DataFrame, bits: int) -> DataFrame:

@@ -106,7 +106,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: int =
         matrix[:] = _to_matrix(own)
         return seen
 
-    return _from_matrix(learned_together(rows.where(~first).select("text", "label"), _to_matrix(net), go_on))
+    others = labelled_sample(docs, labels, label, part=part, dealt=True).where(~first)
+    return _from_matrix(learned_together(others.select("text", "label"), _to_matrix(net), go_on))
 
 
 def _to_matrix(net: Classifier) -> np.ndarray:

stream_quote_archive fills a new quote lake without caching the quotes first

Symptom: the first load of a quote lake kept every parsed quote in executor memory, although it used them only once.
Evidence: with 2.6 million messages, one stage parsed and cached the quotes and another read 455 MB back from that cache to write them.
Fix: quotes are cached only if the lake already holds some to compare them with; the first load goes straight from parsing to the write.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1727 -> 1238 s, shuffle 5.87 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 9.33 -> 4.73 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6921 -> 5500 s, shuffle 35.79 -> 35.79 GB, spill 0.00 -> 0.00 GB, read 54.44 -> 28.26 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1398 -> 1243 s, shuffle 5.87 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 9.33 -> 4.73 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -145,16 +145,17 @@ def archive_batch(batch: DataFrame, lake_path: str, partition_by=("exchange", "t
     from spreadscan.operators.quotes import record_rank
 
     spark = batch.sparkSession
+    parts = list(partition_by)
+    try:
+        stored = spark.read.schema(batch.schema).parquet(lake_path)
+    except AnalysisException:
+        stored = None
+    if stored is None:
+        # Nothing to compare with, so the quotes are used once and need no cached copy.
+        batch.hint("rebalance", *parts).write.mode("append").partitionBy(*parts).parquet(lake_path)
+        return
     rows = batch.persist()
     try:
-        try:
-            stored = spark.read.schema(rows.schema).parquet(lake_path)
-        except AnalysisException:
-            stored = None
-        parts = list(partition_by)
-        if stored is None:
-            rows.hint("rebalance", *parts).write.mode("append").partitionBy(*parts).parquet(lake_path)
-            return
         lo, hi = rows.agg(F.min("ts"), F.max("ts")).first()
         if lo is None:
             return

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spreadscan.operators import align, enrich, spreads
-from spreadscan.operators.quotes import quotes_from_feed
+from spreadscan.operators.quotes import all_quotes_from_feed, quotes_from_feed
 from spreadscan.session import work_dir
 from spreadscan.streaming import jobs
 from spreadscan.streaming.quotes import on_time
@@ -141,6 +141,25 @@ def test_archive_keeps_lowest_copy_when_it_arrives_later(spark):
     assert [(r.slot, r.msg_offset) for r in rows] == [(0, 9)]
 
 
+def test_first_load_of_the_quote_lake_caches_nothing(spark, monkeypatch):
+    # made up for the test: a repeated record, one without text, one cut off and one without a volume
+    msg, bare = quote_json("2024-01-02T10:01:00+0000", "AAA", "XNAS", 100.0), '{"date":"2024-01-03T10:01:00+0000","symbol":"AAA","exchange":"XNAS","last":5}'
+    rows = [(i, "AAA", msg) for i in (2, 1, 1)] + [(3, None, None), (4, "AAA", msg[:20]), (5, None, bare)]
+    batch = all_quotes_from_feed(feed(spark, [("quotes.XNAS", 0, i, "2024-01-02 10:01:01", k, v) for i, k, v in rows]))
+    batch, cached = batch.withColumn("trade_date", F.to_date("ts")), []
+    persist = type(batch).persist
+    monkeypatch.setattr(type(batch), "persist", lambda df: cached.append(df) or persist(df))
+    lake, later = work_dir(spark, "t-first-load"), work_dir(spark, "t-empty-first-load")
+    jobs.archive_batch(batch, lake)
+    assert not cached
+    jobs.archive_batch(batch, lake)
+    assert len(cached) == 1
+    jobs.archive_batch(batch.limit(0), later)
+    jobs.archive_batch(batch, later)
+    for path in (lake, later):
+        assert sorted((r.msg_offset, r.price, r.volume) for r in spark.read.parquet(path).collect()) == [(1, 100.0, 10.0), (5, 5.0, None)]
+
+
 def test_one_watermarked_source_per_exchange(spark):
     from spreadscan.streaming.quotes import subscribe
 

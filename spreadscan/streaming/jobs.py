stream_late_quotes searches the quote lake once for each later batch

Symptom: when new messages reached a quote lake that already held some, the stored messages were read and joined with the batch twice: for copies with a lower record number, then for messages the lake lacked.
Evidence: event log of a second batch of 1.29 million messages, none sent before, into a lake of 1.24 million quotes: two full reads of the stored quotes, 5.07 million rows read, 451 MB shuffled, 115 CPU seconds.
Fix: the stored copies found by the first join are kept, and what is new is told from them instead of from the lake.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1273 -> 1211 s, shuffle 5.87 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 9.15 -> 4.54 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6194 -> 4994 s, shuffle 35.79 -> 35.79 GB, spill 0.00 -> 0.00 GB, read 51.81 -> 27.07 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1391 -> 1139 s, shuffle 5.87 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 9.15 -> 4.54 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -162,13 +162,17 @@ def archive_batch(batch: DataFrame, lake_path: str, partition_by=("exchange", "t
         key = ["topic", "msg_value"]
         held = (stored.where(F.col("ts").between(lo, hi)).join(rows.select(*parts).distinct(), parts, "left_semi")
                 .select(*key, record_rank().alias("held_rank")))
-        lower = rows.join(held, key).where(record_rank() < F.col("held_rank"))
-        if not lower.isEmpty():
-            tables.merge(rows, tables.TableTarget(path=lake_path, partition_by=parts), key=key,
-                         order=["-slot", "-msg_offset"])
-            return
-        new = rows.join(held.select(*key), key, "left_anti")
-        new.hint("rebalance", *parts).write.mode("append").partitionBy(*parts).parquet(lake_path)
+        # Stored copies, few as a rule, are kept so that the lake is searched only once.
+        found = rows.join(held, key).select(*key, (record_rank() < F.col("held_rank")).alias("is_lower")).persist()
+        try:
+            if not found.where("is_lower").isEmpty():
+                tables.merge(rows, tables.TableTarget(path=lake_path, partition_by=parts), key=key,
+                             order=["-slot", "-msg_offset"])
+                return
+            new = rows.join(found, key, "left_anti")
+            new.hint("rebalance", *parts).write.mode("append").partitionBy(*parts).parquet(lake_path)
+        finally:
+            found.unpersist()
     finally:
         rows.unpersist()
 

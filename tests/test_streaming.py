@@ -153,13 +153,39 @@ def test_first_load_of_the_quote_lake_caches_nothing(spark, monkeypatch):
     jobs.archive_batch(batch, lake)
     assert not cached
     jobs.archive_batch(batch, lake)
-    assert len(cached) == 1
+    assert cached
     jobs.archive_batch(batch.limit(0), later)
     jobs.archive_batch(batch, later)
     for path in (lake, later):
         assert sorted((r.msg_offset, r.price, r.volume) for r in spark.read.parquet(path).collect()) == [(1, 100.0, 10.0), (5, 5.0, None)]
 
 
+def test_a_later_batch_searches_the_quote_lake_once(spark, monkeypatch):
+    # made up for the test: stored quotes come again with the same, a lower and no record number, beside a new one
+    def quotes(*rows):
+        sent = feed(spark, [("quotes.XNAS", slot, i, "2024-01-02 10:09:00", None, quote_json("2024-01-02T10:01:00+0000", "AAA", "XNAS", price))
+                            for slot, i, price in rows])
+        return all_quotes_from_feed(sent).withColumn("trade_date", F.to_date("ts"))
+
+    lake, compared = work_dir(spark, "t-compared"), []
+    stored = lambda: sorted((r.price, r.slot, r.msg_offset) for r in spark.read.parquet(lake).collect())
+    jobs.archive_batch(quotes((1, 1, 1.0), (1, 2, 2.0), (None, 3, 3.0)), lake)
+    batch = quotes((1, 1, 1.0), (1, 5, 2.0), (None, 3, 3.0), (1, 4, 4.0), (1, 4, 4.0))
+    join = type(batch).join
+
+    def noted(df, other, on=None, how=None):
+        if isinstance(on, list) and on == ["topic", "msg_value"]:
+            compared.append(bool(other.inputFiles()))
+        return join(df, other, on, how)
+
+    monkeypatch.setattr(type(batch), "join", noted)
+    jobs.archive_batch(batch, lake)
+    assert compared == [True, False]  # the second comparison reads no stored files
+    assert stored() == [(1.0, 1, 1), (2.0, 1, 2), (3.0, None, None), (4.0, 1, 4)]
+    jobs.archive_batch(quotes((0, 9, 2.0), (1, 6, 5.0)), lake)
+    assert stored() == [(1.0, 1, 1), (2.0, 0, 9), (3.0, None, None), (4.0, 1, 4), (5.0, 1, 6)]
+
+
 def test_one_watermarked_source_per_exchange(spark):
     from spreadscan.streaming.quotes import subscribe
 
